@@ -159,7 +159,7 @@ def normalize_country(df: DataFrame, raw: str, countries: DataFrame, aliases: Da
     c1 = codes.select(F.col("_code").alias("_exact"))
     c2 = codes.select(F.col("_code").alias("_upper"))
     keyed = df.withColumns(
-        {"_v": v, "_vu": F.upper(v), "_vl": F.lower(v), "_va": F.lower(F.regexp_replace(v, r"^\\s+|\\s+$", ""))}
+        {"_v": v, "_vu": F.upper(v), "_vl": F.lower(v), "_va": F.lower(F.regexp_replace(v, r"^\s+|\s+$", ""))}
     )
     joined = (
         keyed.join(c1, F.col("_v") == F.col("_exact"), "left")
