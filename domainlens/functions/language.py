@@ -4,20 +4,24 @@ Each language has a profile of letters that are distinctive for it and a
 few very common function words. A text scores one point per distinctive
 letter and per function word; the best-scoring language wins and a text
 with no evidence is English. Japanese is recognised by its kana. All of it
-runs inside Spark's generated code on the text column.
+runs inside Spark's generated code on the text column: letters are counted
+with ``translate`` (a character map, no regular expression) and function
+words with one regular-expression pass shared by all languages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hiragana and katakana, generated from their Unicode block.
+KANA = "".join(chr(c) for c in range(0x3041, 0x3100))
 # Letters that mark each language (both cases where there are two).
 LANGUAGE_LETTERS = {
-    "ja": "\u3040-\u30ff",  # hiragana and katakana
+    "ja": KANA,
     "de": "äöüßÄÖÜ",
     "fr": "éèêàâçëîïôûùœÉÈÊÀÂÇËÎÏÔÛÙŒ",
-    "es": "ñáíóúüÑÁÍÓÚ¿¡",
+    "es": "ñáíóúÑÁÍÓÚ¿¡",
 }
 # Frequent function words of each language.
 LANGUAGE_WORDS = {
@@ -26,32 +30,66 @@ LANGUAGE_WORDS = {
     "fr": ["le", "la", "les", "et", "des", "est", "pour", "une", "vous"],
     "es": ["el", "los", "las", "y", "que", "para", "una", "por", "con"],
 }
+LANGUAGES = ("de", "en", "es", "fr", "ja")
 DEFAULT_LANGUAGE = "en"
 
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
+def letter_count(text: Column, letters: str) -> Column:
+    """How many characters of ``text`` are among ``letters``."""
+    return F.length(text) - F.length(F.translate(text, letters, ""))
 
 
-def language_scores(text: Column) -> Column:
-    """A map from language code to its evidence count."""
+def _member_of(words: Column):
+    return lambda w: F.array_contains(words, w)
+
+
+def function_words(text: Column) -> Column:
+    """All function words of every profile found in the text, lower-cased, in one regex pass."""
+    all_words = sorted({w for ws in LANGUAGE_WORDS.values() for w in ws})
+    pattern = rf"(?<![\p{{L}}])(?:{'|'.join(all_words)})(?![\p{{L}}])"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+
+
+def language_scores(text: Column, found: Column | None = None) -> list[tuple[str, Column]]:
+    """(language, evidence count) pairs; ``found`` may be a precomputed ``function_words`` column."""
     t = F.coalesce(text, F.lit(""))
-    lowered = F.lower(t)
-    scores = {}
-    for lang in ("en", "de", "fr", "es", "ja"):
+    if found is None:
+        found = function_words(text)
+    out = []
+    for lang in LANGUAGES:
         score = F.lit(0)
         if lang in LANGUAGE_LETTERS:
-            score = score + _count(t, f"[{LANGUAGE_LETTERS[lang]}]")
+            score = score + letter_count(t, LANGUAGE_LETTERS[lang])
         if lang in LANGUAGE_WORDS:
-            words = "|".join(LANGUAGE_WORDS[lang])
-            score = score + _count(lowered, rf"(?<![\p{{L}}])(?:{words})(?![\p{{L}}])")
-        scores[lang] = score
-    return F.create_map(*[x for lang, s in scores.items() for x in (F.lit(lang), s)])
+            words = F.array(*[F.lit(w) for w in LANGUAGE_WORDS[lang]])
+            score = score + F.size(F.filter(found, _member_of(words)))
+        out.append((lang, score))
+    return out
+
+
+def _best(scores: list[tuple[str, Column]]) -> Column:
+    return F.array_max(F.array(*[F.struct(s.alias("score"), F.lit(lang).alias("lang")) for lang, s in scores]))
+
+
+def _pick(best: Column) -> Column:
+    return F.when(best["score"] > 0, best["lang"]).otherwise(F.lit(DEFAULT_LANGUAGE))
 
 
 def detect_language(text: Column) -> Column:
-    """Two-letter code of the best-scoring language; ``en`` when there is no evidence."""
-    scores = language_scores(text)
-    best = F.array_max(F.map_values(scores))
-    winner = F.get(F.filter(F.map_entries(scores), lambda e: e["value"] == best), 0)["key"]
-    return F.when(best > 0, winner).otherwise(F.lit(DEFAULT_LANGUAGE))
+    """Two-letter code of the best-scoring language; ``en`` when there is no evidence.
+
+    Ties go to the alphabetically later code. For whole tables prefer
+    ``with_language``, which evaluates the shared pieces once per row.
+    """
+    return _pick(_best(language_scores(text)))
+
+
+def with_language(df: DataFrame, text: str, out: str = "lang") -> DataFrame:
+    """Add the detected language of column ``text`` as ``out``.
+
+    The function-word matches and the winning score are materialised as
+    intermediate columns, so each regular expression runs once per row.
+    """
+    staged = df.withColumn("_lang_words", function_words(F.col(text)))
+    staged = staged.withColumn("_lang_best", _best(language_scores(F.col(text), F.col("_lang_words"))))
+    return staged.withColumn(out, _pick(F.col("_lang_best"))).drop("_lang_words", "_lang_best")

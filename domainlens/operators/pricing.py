@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from domainlens.functions.domains import domain_id
 from domainlens.functions.html import parse_pages
-from domainlens.functions.language import detect_language
+from domainlens.functions.language import with_language
 
 # Keywords of price links, in the order they are looked for.
 PRICE_LINK_KEYWORDS = ("price", "pricing", "purchase", "premium", "upgrade")
@@ -244,7 +244,7 @@ def pricing_row_id(domain: Column, currency: Column, fetched_at: Column) -> Colu
 def pricing_records(endpoints: DataFrame, countries: DataFrame) -> DataFrame:
     """Pricing rows from chosen endpoint pages: id, domain, url, fetched_at, lang, lang_name, currency, links, prices, price_plans."""
     parsed = parse_pages(endpoints.select("domain", "url", "fetched_at", "html"), body="html")
-    with_lang = parsed.withColumn("lang", detect_language(F.col("main_text")))
+    with_lang = with_language(parsed, "main_text", "lang")
     located = page_locale(with_lang, countries)
     return located.select(
         pricing_row_id(F.col("domain"), F.col("currency"), F.col("fetched_at")).alias("id"),
