@@ -306,9 +306,10 @@ def dnssec_distribution(master: DataFrame) -> DataFrame:
 
 
 def dnssec_status_lists(results: DataFrame, n: int = 100) -> DataFrame:
-    top = results.orderBy("rank", "domain").limit(n)
+    top = results.orderBy(F.asc_nulls_last("rank"), "domain").limit(n)
+    key = F.struct(F.col("rank").isNull().alias("no_rank"), "rank", "domain")
     return top.groupBy("dnssec_status").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "domain"))), lambda x: x["domain"]).alias("domains")
+        F.transform(F.array_sort(F.collect_list(key)), lambda x: x["domain"]).alias("domains")
     )
 
 

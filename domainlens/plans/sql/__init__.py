@@ -8,26 +8,52 @@ shared history definition prepended as a common table expression.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_SHARED = "rank_history"
+# Shared statements, in dependency order; a query that names one gets it (and
+# what it needs) prepended as a common table expression.
+_SHARED = [
+    "rank_history",
+    "probe_results",
+    "whois_lookups",
+    "coded_lookups",
+    "whois_by_domain",
+    "typed_list",
+    "resolved_rows",
+    "census_master_rows",
+    "category_sites",
+]
 
 
 def _body(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _text(name: str) -> str:
+    return _body((_HERE / f"{name}.sql").read_text())
+
+
+def _needs(text: str) -> set[str]:
+    return {name for name in _SHARED if re.search(rf"\b{name}\b", text)}
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != _SHARED)
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)
 
 
 def reference_sql(name: str) -> str:
     """The complete statement for ``name``."""
-    body = _body((_HERE / f"{name}.sql").read_text())
-    if _SHARED not in body:
+    body = _text(name)
+    needed: set[str] = set()
+    frontier = _needs(body)
+    while frontier:
+        needed |= frontier
+        frontier = set().union(*(_needs(_text(n)) for n in frontier)) - needed
+    if not needed:
         return body
-    shared = f"{_SHARED} AS (\n{_body((_HERE / f'{_SHARED}.sql').read_text())}\n)"
+    ctes = ",\n".join(f"{n} AS (\n{_text(n)}\n)" for n in _SHARED if n in needed)
     if body[:4].upper() == "WITH":
-        return f"WITH {shared},\n{body[4:].lstrip()}"
-    return f"WITH {shared}\n{body}"
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"

@@ -1,8 +1 @@
-WITH lookups AS (
-    SELECT domain, source,
-        nullif(regexp_replace(regexp_extract(list_filter(list_transform(string_split(arg_max(body, seq), chr(10)),
-            lambda l: regexp_replace(l, '\r$', '')), lambda l: contains(l, 'Registrant Country'))[-1], '[^:]*$', 0),
-            '^[ \t]+|[ \t]+$', '', 'g'), '') AS country_raw
-    FROM whois_responses GROUP BY domain, source
-)
-SELECT country_raw, count(*) AS n_rows FROM lookups WHERE country_raw IS NOT NULL GROUP BY country_raw
+SELECT country_raw, count(*) AS n_rows FROM whois_lookups WHERE country_raw IS NOT NULL GROUP BY country_raw
