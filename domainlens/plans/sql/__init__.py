@@ -24,6 +24,8 @@ _SHARED = [
     "resolved_rows",
     "census_master_rows",
     "category_sites",
+    "domain_category_rows",
+    "taxonomy_nodes",
 ]
 
 
@@ -54,6 +56,8 @@ def reference_sql(name: str) -> str:
     if not needed:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_text(n)}\n)" for n in _SHARED if n in needed)
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
