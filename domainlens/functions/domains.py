@@ -102,3 +102,9 @@ def week_period(d: Column | str) -> Column:
 def month_period(d: Column | str) -> Column:
     """``yyyy-MM`` of a date."""
     return F.date_format(_col(d), "yyyy-MM")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

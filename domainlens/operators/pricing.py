@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.functions.domains import domain_id
+from domainlens.functions.domains import domain_id, utc_date
 from domainlens.functions.html import parse_pages
 from domainlens.functions.language import with_language
 
@@ -28,11 +28,10 @@ CANDIDATE_ENDPOINTS = (
 
 
 def latest_by_url(responses: DataFrame) -> DataFrame:
-    """The latest capture of each URL: url, capture_id, domain, status, body, error, fetched_at."""
-    w = F.max(F.struct("fetched_at", "capture_id", "domain", "status", "body", "error")).alias("c")
-    return responses.groupBy("url").agg(w).select(
-        "url", "c.capture_id", "c.domain", "c.status", "c.body", "c.error", "c.fetched_at"
-    )
+    """The latest capture of each URL (latest fetched_at, then highest capture_id), with the columns it has."""
+    rest = [c for c in ("domain", "status", "body", "error") if c in responses.columns]
+    w = F.max(F.struct("fetched_at", "capture_id", *rest)).alias("c")
+    return responses.groupBy("url").agg(w).select("url", "c.capture_id", *[f"c.{c}" for c in rest], "c.fetched_at")
 
 
 def candidate_urls(domains: DataFrame, purpose: str | None = None) -> DataFrame:
@@ -89,18 +88,38 @@ def fallback_status(cap: DataFrame) -> Column:
     )
 
 
+def _url_is(*paths: tuple[str, str]) -> Column:
+    """The capture's URL is one of ``scheme + domain + path`` for its own domain."""
+    cond = F.lit(False)
+    for scheme, path in paths:
+        cond = cond | (F.col("url") == F.concat(F.lit(scheme), F.col("domain"), F.lit(path)))
+    return cond
+
+
+def _url_shaped(scheme: str, *paths: str) -> Column:
+    """Cheap pre-filter: the URL starts with ``scheme`` and ends with one of ``paths``."""
+    ends = F.lit(False)
+    for path in paths:
+        ends = ends | F.col("url").endswith(path)
+    return F.col("url").startswith(scheme) & ends
+
+
 def discover_price_links(responses: DataFrame) -> DataFrame:
-    """One row per domain with a robots capture: found_price_urls and, when none, checked_urls."""
-    latest = latest_by_url(responses)
-    robots_domains = (
-        responses.filter(F.col("url") == F.concat(F.lit("http://"), F.col("domain"), F.lit("/robots.txt")))
-        .select("domain")
-        .distinct()
-    )
-    robots = candidate_urls(robots_domains, "robots").join(latest.drop("domain"), "url")
+    """One row per domain with a robots capture: found_price_urls and, when none, checked_urls.
+
+    Only the captures the rules can use are reduced to their latest version:
+    robots files and fallback URLs are picked out by a row filter, sitemaps by a
+    semi-join on the URLs the robots files name, so the large page bodies of
+    other captures never enter a shuffle.
+    """
+    robots_caps = responses.filter(_url_is(("http://", "/robots.txt")))
+    robots_domains = robots_caps.select("domain").distinct()
+    robots = latest_by_url(robots_caps)
     sitemap_refs = robots_sitemaps(robots)
+    wanted = sitemap_refs.select(F.col("sitemap_url").alias("url")).distinct()
+    sitemap_latest = latest_by_url(responses.join(wanted, "url", "left_semi"))
     sitemaps = sitemap_refs.join(
-        latest.select(F.col("url").alias("sitemap_url"), "status", "body"), "sitemap_url"
+        sitemap_latest.select(F.col("url").alias("sitemap_url"), "status", "body"), "sitemap_url"
     )
     found = (
         sitemap_price_urls(sitemaps)
@@ -112,10 +131,11 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
         "found_price_urls", F.coalesce("found_price_urls", F.array().cast("array<string>"))
     )
     needs_check = base.filter(F.size("found_price_urls") == 0).select("domain")
+    fallback = latest_by_url(responses.filter(_url_shaped("http://", "/price", "/price-plan")).drop("body"))
     checks = (
         candidate_urls(needs_check, "fallback")
-        .join(latest.drop("domain"), "url")
-        .select("domain", "priority", fallback_status(latest).alias("msg"))
+        .join(fallback.drop("domain"), "url")
+        .select("domain", "priority", fallback_status(fallback).alias("msg"))
         .groupBy("domain")
         .agg(F.array_sort(F.collect_list(F.struct("priority", "msg"))).alias("c"))
         .select("domain", F.transform("c", lambda x: x["msg"]).alias("checked_urls"))
@@ -158,7 +178,7 @@ def pick_pricing_endpoint(responses: DataFrame) -> DataFrame:
 
     Returns domain, url, capture_id, status, fetched_at and html (the body, only when status is 200).
     """
-    latest = latest_by_url(responses)
+    latest = latest_by_url(responses.filter(_url_shaped("https://", "/pricing", "/price-plan")))
     domains = responses.select("domain").distinct()
     cands = candidate_urls(domains, "pricing").join(latest.drop("domain"), "url")
     ok = cands.filter(F.col("status").between(200, 299))
@@ -238,7 +258,7 @@ def plan_blocks(blocks: Column, currency: Column) -> Column:
 
 def pricing_row_id(domain: Column, currency: Column, fetched_at: Column) -> Column:
     """SHA-256 of ``domain-currency-yyyy-MM-dd`` of the capture time."""
-    return domain_id(F.concat_ws("-", domain, currency, F.date_format(fetched_at, "yyyy-MM-dd")))
+    return domain_id(F.concat_ws("-", domain, currency, F.date_format(utc_date(fetched_at), "yyyy-MM-dd")))
 
 
 def pricing_records(endpoints: DataFrame, countries: DataFrame) -> DataFrame:

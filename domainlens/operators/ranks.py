@@ -21,6 +21,7 @@ from domainlens.functions.domains import (
     month_period,
     strict_int,
     trim_ws,
+    utc_date,
     week_period,
 )
 
@@ -200,7 +201,7 @@ def rank_list_quality(
         "n_blank_domain",
         "n_bad_rank",
         (F.col("n_distinct") - F.col("n_blank_domain") - F.col("n_bad_rank")).alias("n_kept"),
-        F.date_diff(F.to_date("first_landed_at"), data_date).cast("int").alias("days_late"),
+        F.date_diff(utc_date("first_landed_at"), data_date).cast("int").alias("days_late"),
     )
 
 

@@ -67,3 +67,16 @@ def test_domain_ids(spark):
     names = ["a.com", "bücher.de", "x" * 80]
     assert _one(spark, domain_id, names) == [hashlib.sha256(n.encode()).hexdigest() for n in names]
     assert _one(spark, domain_id_base64, names) == [base64.b64encode(n.encode()).decode() for n in names]
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from domainlens.functions.domains import utc_date
+
+    df = spark.createDataFrame([("2025-01-01 23:30:00",)], "t string").select(F.to_timestamp("t").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        want = df.select(utc_date("t")).first()[0]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("t")).first()[0] == want == datetime.date(2025, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
