@@ -58,6 +58,22 @@ def rank_lines(rank_rows: DataFrame, majestic_rows: DataFrame | None = None) ->
     return lines
 
 
+def unify_rankings(lists: dict[str, DataFrame]) -> DataFrame:
+    """Stack per-provider typed lists into the long table: provider, domain, rank, data_date, version.
+
+    A list may name its rank ``global_rank`` (Majestic); ``version`` defaults
+    to the list date. Columns one provider lacks are NULL for it.
+    """
+    out = None
+    for provider, df in lists.items():
+        d = df.withColumnRenamed("global_rank", "rank") if "global_rank" in df.columns and "rank" not in df.columns else df
+        if "version" not in d.columns:
+            d = d.withColumn("version", F.date_format("data_date", "yyyy-MM-dd"))
+        d = d.withColumn("provider", F.lit(provider))
+        out = d if out is None else out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
 def classify_lines(lines: DataFrame, default_date: str = DEFAULT_LIST_DATE) -> DataFrame:
     """Add provider, data_date, cleaned domain, parsed rank and a drop reason (NULL when kept)."""
     domain = trim_ws("domain_raw")

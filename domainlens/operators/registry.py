@@ -56,6 +56,11 @@ def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[st
     return kept.unionByName(incoming.select(*existing.columns))
 
 
+def attach_domain_ids(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the registry's domain_id to rows by exact domain; rows without a registry entry keep a NULL id."""
+    return rows.join(registry.select("domain", "domain_id"), "domain", "left")
+
+
 # --- source profiles -------------------------------------------------------------------
 
 

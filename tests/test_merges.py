@@ -61,3 +61,18 @@ def test_csv_round_trip_encodes_arrays(spark, scratch):
     back = spark.read.option("header", True).csv(f"{scratch}/csv")
     parsed = back.select("domain", F.from_json("links", "array<string>").alias("links"))
     assert sorted(map(tuple, parsed.collect())) == [("a", ["x", "ü"]), ("b", [])]
+
+
+def test_unify_rankings_and_attach_ids(spark):
+    from domainlens.operators.ranks import unify_rankings
+
+    d = datetime.date(2025, 1, 1)
+    tranco = spark.createDataFrame([("a.com", 1, d)], "domain string, rank int, data_date date")
+    majestic = spark.createDataFrame([("a.com", 5, 3, d)], "domain string, global_rank int, ref_subnets int, data_date date")
+    long = unify_rankings({"tranco": tranco, "majestic": majestic})
+    got = sorted((r.provider, r.rank, r.ref_subnets, r.version) for r in long.collect())
+    assert got == [("majestic", 5, 3, "2025-01-01"), ("tranco", 1, None, "2025-01-01")]
+    registry = G.registry_state(None, spark.createDataFrame([("a.com",)], "domain string"), "2025-03-01T00:00:00Z")
+    rows = spark.createDataFrame([("a.com", 1), ("zz", 2)], "domain string, rank int")
+    got_ids = {r.domain: r.domain_id for r in G.attach_domain_ids(rows, registry).collect()}
+    assert got_ids["zz"] is None and got_ids["a.com"] == registry.first().domain_id
