@@ -62,7 +62,12 @@ def read_landed_lines(spark: SparkSession, path: str, glob: str | None = None, e
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    files = reader.load(path).select(
+    return lines_of_files(reader.load(path), encoding)
+
+
+def lines_of_files(binary_files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """Split rows of the ``binaryFile`` source (path, modificationTime, content) into numbered lines."""
+    files = binary_files.select(
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.decode("content", encoding).alias("text"),
         F.col("modificationTime").alias("landed_at"),
@@ -81,16 +86,20 @@ def _fields(line: Column, names: list[str]) -> Column:
     return F.from_csv(line, _strings(names), {"mode": "PERMISSIVE"})
 
 
+def rank_list_fields(lines: DataFrame, header: bool = False) -> DataFrame:
+    """Parse numbered lines of ``rank,domain`` files into file_name, line_no, rank, domain, landed_at."""
+    if header:
+        lines = lines.filter(F.col("line_no") > 1)
+    parsed = lines.withColumn("f", _fields(F.col("line"), ["rank", "domain"]))
+    return parsed.select("file_name", "line_no", F.col("f.rank").alias("rank"), F.col("f.domain").alias("domain"), "landed_at")
+
+
 def read_rank_list(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Two-column ``rank,domain`` lists: file_name, line_no, rank, domain (raw text), landed_at.
 
     ``header=True`` skips each file's first line.
     """
-    lines = read_landed_lines(spark, path)
-    if header:
-        lines = lines.filter(F.col("line_no") > 1)
-    parsed = lines.withColumn("f", _fields(F.col("line"), ["rank", "domain"]))
-    return parsed.select("file_name", "line_no", F.col("f.rank").alias("rank"), F.col("f.domain").alias("domain"), "landed_at")
+    return rank_list_fields(read_landed_lines(spark, path), header)
 
 
 def typed_rank_list(raw: DataFrame, keep_null_rank: bool = False) -> DataFrame:

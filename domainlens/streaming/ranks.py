@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from domainlens.functions.domains import domain_id
 from domainlens.operators import ranks as R
-from domainlens.sources import sinks
+from domainlens.sources import files, sinks
 
 # Shape of a landed list line (both providers' files are normalised to it on landing).
 LANDED_LINE = T.StructType(
@@ -36,6 +36,15 @@ LANDED_LINE = T.StructType(
         T.StructField("landed_at", T.TimestampType()),
     ]
 )
+# Schema of the binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
 # Ordering columns kept beside the history so later merges pick the same winner.
 ORDER_COLUMNS = ["landed_at", "line_no", "file_name"]
 
@@ -150,3 +159,38 @@ def start_new_domains(
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def start_rank_file_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    history_path: str,
+    quarantine_path: str,
+    checkpoint_dir: str,
+    default_date: str = R.DEFAULT_LIST_DATE,
+    glob: str = "*.csv",
+    max_files_per_trigger: int = 16,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Ingest headerless ``rank,domain`` CSV files as they land, each file once.
+
+    The ``binaryFile`` stream hands whole files to each micro-batch, which
+    numbers their lines and merges them exactly like landed-line files.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lines = files.rank_list_fields(files.lines_of_files(batch)).withColumn("open_page_rank", F.lit(None).cast("string"))
+        rows, dropped = _batch_history(lines.select(*LANDED_LINE.fieldNames()), default_date)
+        merge_history(batch.sparkSession, rows, history_path)
+        sinks.append_new_keys(batch.sparkSession, dropped, quarantine_path, ["file_name", "line_no"])
+
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing_dir)
+    )
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
