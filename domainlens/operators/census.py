@@ -84,6 +84,24 @@ def dnssec_status(score: Column) -> Column:
     return expr
 
 
+# Outcome names of the label-producing probe variant, per score.
+PROBE_OUTCOME_NAMES = {1: "fully_validated", 0: "partially_validated", -1: "not_supported", -2: "weird"}
+
+
+def classify_dnssec(probes: DataFrame, use_stderr: bool = False, labels: dict[int, str] | None = None) -> DataFrame:
+    """Add dnssec_score and dnssec_status to probe rows.
+
+    ``use_stderr`` also looks for failures on stderr; ``labels`` replaces the
+    status names (``PROBE_OUTCOME_NAMES`` gives the label-producing variant).
+    """
+    score = dnssec_score(F.col("stdout"), F.col("stderr") if use_stderr else None)
+    names = labels or DNSSEC_STATUS
+    status = F.lit(None).cast("string")
+    for s, name in names.items():
+        status = F.when(F.col("dnssec_score") == s, name).otherwise(status)
+    return probes.withColumn("dnssec_score", score).withColumn("dnssec_status", status)
+
+
 def score_probes(probes: DataFrame) -> DataFrame:
     """Each probe row with its dnssec_score (stdout only)."""
     return probes.withColumn("dnssec_score", dnssec_score(F.col("stdout")))

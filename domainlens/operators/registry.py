@@ -157,6 +157,23 @@ def resume_batches(numbered: DataFrame, last_no: int = 0, size: int = 10000) ->
     )
 
 
+def resume_after_log(numbered: DataFrame, log: DataFrame | None, size: int = 10000) -> DataFrame:
+    """Rows after the largest number in a progress log (0 without one), in numbered batches.
+
+    The log's maximum is a one-row aggregate joined back by broadcast, so the
+    driver never collects it.
+    """
+    if log is None:
+        return resume_batches(numbered, 0, size)
+    last = F.broadcast(log.agg(F.coalesce(F.max("no"), F.lit(0)).cast("bigint").alias("_last")).withColumn("_k", F.lit(1)))
+    rest = numbered.withColumn("_k", F.lit(1)).join(last, "_k").filter(F.col("no") > F.col("_last"))
+    return rest.select(
+        F.col("no").cast("bigint").alias("no"),
+        "url",
+        F.floor((F.col("no") - F.col("_last") - 1) / F.lit(size)).cast("bigint").alias("batch_no"),
+    )
+
+
 # --- captured rank API ----------------------------------------------------------------------
 
 RANK_PAYLOAD_SCHEMA = "struct<domain: string, ranks: array<struct<date: string, rank: int>>>"

@@ -116,3 +116,12 @@ def test_rank_bands_and_shares(spark):
         ("1-100", 1): (1, 0.5), ("1-100", 0): (1, 0.5), ("101-1000", None): (1, 0.5), ("101-1000", 1): (1, 0.5),
         ("1001-10000", -1): (1, 1.0), ("100001+", 1): (1, 1.0),
     }
+
+
+def test_classify_dnssec_variant_reads_stderr(spark):
+    rows = [("", ";; resolution failed: SERVFAIL"), ("; unsigned answer", None), ("", None)]
+    df = spark.createDataFrame(rows, "stdout string, stderr string")
+    plain = [r.dnssec_status for r in C.classify_dnssec(df).collect()]
+    variant = [r.dnssec_status for r in C.classify_dnssec(df, use_stderr=True, labels=C.PROBE_OUTCOME_NAMES).collect()]
+    assert plain == ["unknown", "unsigned", "unknown"]
+    assert variant == ["not_supported", "partially_validated", "weird"]

@@ -76,3 +76,13 @@ def test_unify_rankings_and_attach_ids(spark):
     rows = spark.createDataFrame([("a.com", 1), ("zz", 2)], "domain string, rank int")
     got_ids = {r.domain: r.domain_id for r in G.attach_domain_ids(rows, registry).collect()}
     assert got_ids["zz"] is None and got_ids["a.com"] == registry.first().domain_id
+
+
+def test_resume_after_log(spark):
+    numbered = spark.createDataFrame([(i, f"u{i}") for i in range(1, 8)], "no long, url string")
+    log = spark.createDataFrame([(1,), (3,)], "no long")
+    got = sorted((r.no, r.batch_no) for r in G.resume_after_log(numbered, log, size=2).collect())
+    assert got == [(4, 0), (5, 0), (6, 1), (7, 1)]
+    empty_log = spark.createDataFrame([], "no long")
+    assert G.resume_after_log(numbered, empty_log, size=2).count() == 7
+    assert G.resume_after_log(numbered, None, size=2).count() == 7
