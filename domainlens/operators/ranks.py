@@ -74,6 +74,16 @@ def unify_rankings(lists: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def provider_lines(landed: DataFrame, provider: str) -> DataFrame:
+    """Landed rows of one provider's files.
+
+    The provider is the file name up to its first '-', so this is a prefix
+    test on ``file_name`` that Parquet can push into the scan and use to skip
+    row groups of other providers.
+    """
+    return landed.filter(F.col("file_name").startswith(f"{provider}-"))
+
+
 def classify_lines(lines: DataFrame, default_date: str = DEFAULT_LIST_DATE) -> DataFrame:
     """Add provider, data_date, cleaned domain, parsed rank and a drop reason (NULL when kept)."""
     domain = trim_ws("domain_raw")

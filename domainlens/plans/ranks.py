@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from domainlens.functions.domains import clean_domain, full_tld_of, tld_of, trim_ws
 from domainlens.operators import ranks as R
+from domainlens.operators import registry as G
 from domainlens.operators.census import registration_dates
 from domainlens.sources.tables import Tables
 
@@ -18,9 +19,13 @@ LIST_DATE = "2025-02-16"
 LIST_FILE = "tranco-top-1m-2025-02-16.csv"
 
 
-def history(spark: SparkSession, tables_dir: str, default_date: str = R.DEFAULT_LIST_DATE) -> DataFrame:
+def history(spark: SparkSession, tables_dir: str, default_date: str = R.DEFAULT_LIST_DATE, provider: str | None = None) -> DataFrame:
+    """The validated rank history; with ``provider``, only that provider's files are read."""
     t = Tables(spark, tables_dir)
-    return R.ingest_rank_lists(t.rank_rows, t.majestic_rows, default_date)
+    rank_rows, majestic_rows = t.rank_rows, t.majestic_rows
+    if provider is not None:
+        rank_rows, majestic_rows = R.provider_lines(rank_rows, provider), R.provider_lines(majestic_rows, provider)
+    return R.ingest_rank_lists(rank_rows, majestic_rows, default_date)
 
 
 def rank_list_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def rank_list_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_n_domains(
     spark: SparkSession, tables_dir: str, provider: str = "tranco", n: int = 100, list_date: str | None = None
 ) -> DataFrame:
-    return R.top_n_domains(history(spark, tables_dir), provider, n, list_date)
+    return R.top_n_domains(history(spark, tables_dir, provider=provider), provider, n, list_date)
 
 
 def composite_rank_30d(spark: SparkSession, tables_dir: str, as_of: str = LIST_DATE, n: int = 1000) -> DataFrame:
@@ -118,8 +123,6 @@ def domain_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_batches(
     spark: SparkSession, tables_dir: str, list_file: str = LIST_FILE, last_no: int = 0, size: int = 10000
 ) -> DataFrame:
-    from domainlens.operators.registry import resume_batches as resume
-
     rows = Tables(spark, tables_dir).rank_rows.filter(F.col("file_name") == list_file)
     numbered = rows.select(F.col("line_no").alias("no"), trim_ws("domain").alias("url")).dropDuplicates(["no"])
-    return resume(numbered, last_no, size)
+    return G.resume_batches(numbered, last_no, size)
