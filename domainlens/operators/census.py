@@ -108,20 +108,24 @@ def score_probes(probes: DataFrame) -> DataFrame:
 
 
 def probe_results(probes: DataFrame) -> DataFrame:
-    """One result per domain: the highest pass wins, then its lowest score; rank is the pass's smallest rank."""
-    scored = score_probes(probes).select("domain", "pass_no", "rank", "dnssec_score")
-    per_pass = (
-        scored.repartition("domain")
-        .groupBy("domain", "pass_no")
-        .agg(F.min("dnssec_score").alias("dnssec_score"), F.min("rank").alias("rank"))
+    """One result per domain: the highest pass wins, then its lowest score; rank is the pass's smallest rank.
+
+    Both choices are maxima over (pass, negated value) pairs, so a single
+    aggregation with map-side partial results does it: a domain probed very
+    often never sends all its rows to one task.
+    """
+    scored = score_probes(probes)
+    best = scored.groupBy("domain").agg(
+        F.max(F.struct(F.col("pass_no"), (-F.col("dnssec_score")).alias("neg_score"))).alias("s"),
+        F.max(F.struct(F.col("pass_no"), (-F.col("rank")).alias("neg_rank"))).alias("r"),
     )
-    best = per_pass.groupBy("domain").agg(F.max(F.struct("pass_no", "dnssec_score", "rank")).alias("b"))
+    score = (-F.col("s.neg_score")).cast("int")
     return best.select(
-        F.col("b.rank").alias("rank"),
+        (-F.col("r.neg_rank")).cast("int").alias("rank"),
         "domain",
-        F.col("b.pass_no").alias("pass_no"),
-        F.col("b.dnssec_score").alias("dnssec_score"),
-        dnssec_status(F.col("b.dnssec_score")).alias("dnssec_status"),
+        F.col("s.pass_no").alias("pass_no"),
+        score.alias("dnssec_score"),
+        dnssec_status(score).alias("dnssec_status"),
     )
 
 
