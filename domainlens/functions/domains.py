@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped from both ends of raw text fields: space, tab, CR, LF.
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,8 +16,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Trim spaces, tabs, CRs and LFs at both ends (Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Trim spaces, tabs, CRs and LFs at both ends (plain ``trim`` only removes spaces)."""
+    return F.trim(_col(c), F.lit(" \t\r\n"))
 
 
 def trim_spaces(c: Column | str) -> Column:
