@@ -73,8 +73,3 @@ def shard_of(position: Column | str, size: int) -> Column:
     """Fixed-size shard number of a 1-based position."""
     p = F.col(position) if isinstance(position, str) else position
     return F.floor((p - 1) / F.lit(size)).cast("bigint")
-
-
-def share(count: Column | str, total: Column) -> Column:
-    c = F.col(count) if isinstance(count, str) else count
-    return (c / total).cast("double")

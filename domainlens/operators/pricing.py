@@ -79,7 +79,7 @@ def sitemap_price_urls(sitemaps: DataFrame, keyword: str = "price") -> DataFrame
     return locs.filter(F.col("loc").contains(keyword))
 
 
-def fallback_status(cap: DataFrame) -> Column:
+def fallback_status() -> Column:
     """Message for a fallback URL check: not found, transport error, or found with its status."""
     return (
         F.when(F.col("status") == 404, F.format_string("404 Not Found: %s", F.col("url")))
@@ -135,7 +135,7 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
     checks = (
         candidate_urls(needs_check, "fallback")
         .join(fallback.drop("domain"), "url")
-        .select("domain", "priority", fallback_status(fallback).alias("msg"))
+        .select("domain", "priority", fallback_status().alias("msg"))
         .groupBy("domain")
         .agg(F.array_sort(F.collect_list(F.struct("priority", "msg"))).alias("c"))
         .select("domain", F.transform("c", lambda x: x["msg"]).alias("checked_urls"))
@@ -285,14 +285,6 @@ def price_links(endpoints: DataFrame) -> DataFrame:
     return parsed.select("domain", "url", first_links(F.col("hrefs")).alias("links"))
 
 
-def append_new_ids(existing: DataFrame | None, incoming: DataFrame, key: str = "id") -> DataFrame:
-    """Rows of ``incoming`` whose key is not yet stored (deduplicated on the key)."""
-    fresh = incoming.dropDuplicates([key])
-    if existing is None:
-        return fresh
-    return fresh.join(existing.select(key), key, "left_anti")
-
-
 def first_pricing_captures(responses: DataFrame) -> DataFrame:
     """Earliest status-200 capture of each domain's pricing endpoints: domain, capture_id, url, fetched_at, html."""
     urls = F.concat(F.lit("https://"), F.col("domain"), F.lit("/pricing"))

@@ -22,8 +22,3 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for key, value in session_defaults().items():
         spark.conf.set(key, value)
     return spark
-
-
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

@@ -63,13 +63,6 @@ def write_shards(df: DataFrame, path: str, shard: str = "shard", order: list[str
     out.write.mode("overwrite").option("header", True).partitionBy(shard).csv(path)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
@@ -175,7 +168,3 @@ def export_master(master: DataFrame, table_path: str, csv_path: str) -> None:
     master.write.mode("overwrite").parquet(table_path)
     stored = master.sparkSession.read.parquet(table_path)
     write_csv_table(stored, csv_path)
-
-
-def touched_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    return df.select(*partition_by).distinct().orderBy(*[F.col(c) for c in partition_by])

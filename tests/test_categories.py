@@ -43,3 +43,10 @@ def test_domain_categories_skip_bad_payloads(spark):
     df = spark.createDataFrame(rows, "request_id long, domain string, requested_at string, payload string").withColumn("requested_at", F.to_timestamp("requested_at"))
     got = sorted(map(tuple, K.domain_categories(df).collect()))
     assert got == [("a.com", 5, None, "A"), ("a.com", 6, 1, "B")]
+
+
+def test_union_categories_keeps_duplicates(spark):
+    a = spark.createDataFrame([("x.com", 1), ("x.com", 1)], "domain string, is_valid int")
+    b = spark.createDataFrame([("y.com",)], "domain string")
+    got = sorted((r.category, r.domain, r.is_valid) for r in K.union_categories({"Finance": a, "Health": b}).collect())
+    assert got == [("Finance", "x.com", 1), ("Finance", "x.com", 1), ("Health", "y.com", None)]

@@ -125,3 +125,8 @@ def test_classify_dnssec_variant_reads_stderr(spark):
     variant = [r.dnssec_status for r in C.classify_dnssec(df, use_stderr=True, labels=C.PROBE_OUTCOME_NAMES).collect()]
     assert plain == ["unknown", "unsigned", "unknown"]
     assert variant == ["not_supported", "partially_validated", "weird"]
+
+
+def test_valid_flag(spark):
+    df = spark.createDataFrame([(1,), (0,), (-2,), (None,)], "s int")
+    assert [r[0] for r in df.select(C.valid_flag(F.col("s"))).collect()] == [1, 0, 0, 0]

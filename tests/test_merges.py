@@ -86,3 +86,14 @@ def test_resume_after_log(spark):
     empty_log = spark.createDataFrame([], "no long")
     assert G.resume_after_log(numbered, empty_log, size=2).count() == 7
     assert G.resume_after_log(numbered, None, size=2).count() == 7
+
+
+def test_upsert_by_key_replaces_whole_rows(spark):
+    cols = "provider string, data_date date, domain string, rank int"
+    d = datetime.date(2025, 1, 1)
+    old = spark.createDataFrame([("t", d, "a", 1), ("t", d, "b", 2)], cols)
+    new = spark.createDataFrame([("t", d, "a", 9)], cols)
+    merged = G.upsert_by_key(old, new, ["provider", "data_date", "domain"])
+    assert sorted((r.domain, r.rank) for r in merged.collect()) == [("a", 9), ("b", 2)]
+    again = G.upsert_by_key(merged, new, ["provider", "data_date", "domain"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
