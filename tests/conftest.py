@@ -1,14 +1,10 @@
 import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from domainlens.session import session_defaults  # noqa: E402
+from domainlens.session import session_defaults
 
 
 @pytest.fixture(scope="session")
