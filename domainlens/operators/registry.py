@@ -52,7 +52,7 @@ def upsert_by_key(existing: DataFrame | None, incoming: DataFrame, keys: list[st
     """Replace whole rows of ``existing`` that share ``keys`` with ``incoming``; keep all others."""
     if existing is None:
         return incoming
-    kept = existing.join(incoming.select(*keys).distinct(), keys, "left_anti")
+    kept = existing.join(incoming.select(*keys).distinct(), keys, "left_anti").select(*existing.columns)
     return kept.unionByName(incoming.select(*existing.columns))
 
 
