@@ -83,7 +83,7 @@ def fallback_status() -> Column:
     """Message for a fallback URL check: not found, transport error, or found with its status."""
     return (
         F.when(F.col("status") == 404, F.format_string("404 Not Found: %s", F.col("url")))
-        .when(F.col("status").isNull(), F.format_string("Error: %s - %s", F.col("url"), F.col("error")))
+        .when(F.col("status").isNull(), F.format_string("Error: %s - %s", F.col("url"), F.coalesce(F.col("error"), F.lit(""))))
         .otherwise(F.format_string("Found: %s (Status: %d)", F.col("url"), F.col("status")))
     )
 

@@ -7,35 +7,41 @@ import re
 import xml.etree.ElementTree as ET
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from domainlens.plans import pricing, ranks, registry
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 def _table(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
-    hist = ranks.rank_list_ingest(spark, sf001)
+def test_approx_distinct_within_five_percent(spark, tables):
+    hist = ranks.rank_list_ingest(spark, tables)
     exact = {
         (r.provider, r.month): r.n
         for r in hist.groupBy("provider", F.date_format("data_date", "yyyy-MM").alias("month")).agg(F.count_distinct("domain").alias("n")).collect()
     }
-    approx = {(r.provider, r.month): r.n_domains_approx for r in ranks.approx_distinct_domains(spark, sf001).collect()}
+    approx = {(r.provider, r.month): r.n_domains_approx for r in ranks.approx_distinct_domains(spark, tables).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_rank_change_quantiles_positions(spark, sf001):
-    report = ranks.weekly_rank_report(spark, sf001).collect()
+def test_rank_change_quantiles_positions(spark, tables):
+    report = ranks.weekly_rank_report(spark, tables).collect()
     groups = {}
     for r in report:
         for p in ("tranco", "domcop", "majestic", "umbrella"):
             c = r[f"{p}_rank_change"]
             if c is not None:
                 groups.setdefault((p, r.period), []).append(abs(c))
-    got = {(r.provider, r.period): r for r in ranks.approx_rank_change_quantiles(spark, sf001).collect()}
+    got = {(r.provider, r.period): r for r in ranks.approx_rank_change_quantiles(spark, tables).collect()}
     assert set(got) == set(groups)
     for key, values in groups.items():
         values.sort()
@@ -73,8 +79,8 @@ def _locs(body):
     return out
 
 
-def test_price_link_discovery_brute_force(spark, sf001):
-    caps = _table(sf001, "http_responses")
+def test_price_link_discovery_brute_force(spark, tables):
+    caps = _table(tables, "http_responses")
     latest = _latest_by_url(caps)
     want = {}
     for d in {c["domain"] for c in caps if c["url"] == f"http://{c['domain']}/robots.txt"}:
@@ -96,16 +102,16 @@ def test_price_link_discovery_brute_force(spark, sf001):
                 if c["status"] == 404:
                     checked.append(f"404 Not Found: {u}")
                 elif c["status"] is None:
-                    checked.append(f"Error: {u} - {c['error']}")
+                    checked.append(f"Error: {u} - {c['error'] or ''}")
                 else:
                     checked.append(f"Found: {u} (Status: {c['status']})")
         want[d] = (found, checked)
-    got = {r.domain: (r.found_price_urls, r.checked_urls) for r in pricing.price_link_discovery(spark, sf001).collect()}
+    got = {r.domain: (r.found_price_urls, r.checked_urls) for r in pricing.price_link_discovery(spark, tables).collect()}
     assert got == want
 
 
-def test_source_profiles_brute_force(spark, sf001):
-    lines = sorted(_table(sf001, "source_profiles"), key=lambda r: r["line_no"])
+def test_source_profiles_brute_force(spark, tables):
+    lines = sorted(_table(tables, "source_profiles"), key=lambda r: r["line_no"])
     state = {}
     for r in lines:
         d = (r["domain"] or "").strip(" \t\r\n")
@@ -130,15 +136,15 @@ def test_source_profiles_brute_force(spark, sf001):
         return [raw]
 
     want = {d: (s["index_date"], parse(s["about_raw"]), s["own_words"]) for d, s in state.items()}
-    got = {r.domain: (r.index_date, r.about_the_source, r.in_their_own_words) for r in registry.source_profile_import(spark, sf001).collect()}
+    got = {r.domain: (r.index_date, r.about_the_source, r.in_their_own_words) for r in registry.source_profile_import(spark, tables).collect()}
     assert got == want
 
 
-def test_price_links_brute_force(spark, sf001):
-    got = {r.domain: r.links for r in pricing.price_links(spark, sf001).collect()}
-    pages = {r.domain: r.html for r in pricing.archive_pages(spark, sf001).collect()}
-    chosen = {r.domain: r.url for r in pricing.price_links(spark, sf001).collect()}
-    latest = _latest_by_url(_table(sf001, "http_responses"))
+def test_price_links_brute_force(spark, tables):
+    got = {r.domain: r.links for r in pricing.price_links(spark, tables).collect()}
+    pages = {r.domain: r.html for r in pricing.archive_pages(spark, tables).collect()}
+    chosen = {r.domain: r.url for r in pricing.price_links(spark, tables).collect()}
+    latest = _latest_by_url(_table(tables, "http_responses"))
     for d, url in chosen.items():
         cap = latest[url]
         body = cap["body"] if cap["status"] == 200 else ""
@@ -152,3 +158,61 @@ def test_price_links_brute_force(spark, sf001):
                 want.append(first)
         assert got[d] == want, d
     assert pages
+
+
+def test_discovery_summary_counts(spark, tables):
+    rows = pricing.price_link_discovery(spark, tables).collect()
+    s = pricing.price_discovery_summary(spark, tables).first()
+    assert s.n_domains == len(rows)
+    assert s.n_sitemap_hits == sum(1 for r in rows if r.found_price_urls)
+    assert s.n_fallback_checked == sum(1 for r in rows if r.checked_urls)
+    assert s.n_fallback_found == sum(1 for r in rows if any(m.startswith("Found:") for m in r.checked_urls))
+    assert s.n_nothing == sum(1 for r in rows if not r.found_price_urls and not r.checked_urls)
+
+
+def _first_text(body, tag):
+    m = re.search(rf"<{tag}\b[^>]*>(.*?)</{tag}\s*>", body, flags=re.S | re.I)
+    if not m:
+        return None
+    import html as htmlmod
+
+    text = re.sub(r"<[^>]+>", "", m.group(1))
+    text = re.sub(r"\s+", " ", htmlmod.unescape(text)).strip()
+    return text or None
+
+
+def test_page_metadata_brute_force(spark, tables):
+    got = {r.capture_id: r for r in pricing.page_metadata(spark, tables).collect()}
+    pages = [c for c in _table(tables, "http_responses") if c["status"] == 200 and c["body"] and "<html" in c["body"].lower()]
+    assert set(got) == {c["capture_id"] for c in pages}
+    for c in pages:
+        body = re.sub(r"<!--.*?-->", "", c["body"], flags=re.S)
+        body = re.sub(r"<script\b.*?</script\s*>", "", body, flags=re.S | re.I)
+        row = got[c["capture_id"]]
+        assert row.page_title == _first_text(body, "title"), c["capture_id"]
+        assert row.h1_title == _first_text(body, "h1"), c["capture_id"]
+
+
+def test_pricing_endpoint_currency_and_ids(spark, tables):
+    import hashlib
+
+    latest = _latest_by_url(_table(tables, "http_responses"))
+    countries = sorted(_table(tables, "countries"), key=lambda r: r["line_no"])
+    names = {r["lang_code"]: r["lang_name"] for r in countries if r["lang_code"]}
+    symbols = {r["country_code"]: r["currency_symbol"] for r in countries}
+    domains = {c["domain"] for c in _table(tables, "http_responses")}
+    want = {}
+    for d in domains:
+        for url in (f"https://{d}/pricing", f"https://{d}/price-plan"):
+            c = latest.get(url)
+            if c and c["status"] is not None and 200 <= c["status"] <= 299:
+                want[d] = (url, c["fetched_at"].replace(tzinfo=None))
+                break
+    rows = pricing.pricing_extraction(spark, tables).collect()
+    assert {r.domain: (r.url, r.fetched_at) for r in rows} == want
+    for r in rows:
+        assert r.lang_name == names.get(r.lang, "English")
+        assert r.currency == (symbols.get(r.lang.upper()) or "$")
+        day = want[r.domain][1].strftime("%Y-%m-%d")
+        assert r.id == hashlib.sha256(f"{r.domain}-{r.currency}-{day}".encode()).hexdigest()
+        assert r.prices is None or all(r.currency in line for line in r.prices)
