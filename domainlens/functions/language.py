@@ -50,16 +50,31 @@ def function_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 
-def language_scores(text: Column, found: Column | None = None) -> list[tuple[str, Column]]:
-    """(language, evidence count) pairs; ``found`` may be a precomputed ``function_words`` column."""
-    t = F.coalesce(text, F.lit(""))
+def marked_letters(text: Column) -> Column:
+    """Only the characters that belong to some language's letter profile, in one pass.
+
+    Counting per language then runs over this short string instead of the
+    whole text.
+    """
+    others = "".join(v for k, v in LANGUAGE_LETTERS.items() if k != "ja")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), f"[^\u3041-\u30ff{others}]", "")
+
+
+def language_scores(text: Column, found: Column | None = None, marks: Column | None = None) -> list[tuple[str, Column]]:
+    """(language, evidence count) pairs.
+
+    ``found`` and ``marks`` may be precomputed ``function_words`` and
+    ``marked_letters`` columns.
+    """
     if found is None:
         found = function_words(text)
+    if marks is None:
+        marks = marked_letters(text)
     out = []
     for lang in LANGUAGES:
         score = F.lit(0)
         if lang in LANGUAGE_LETTERS:
-            score = score + letter_count(t, LANGUAGE_LETTERS[lang])
+            score = score + letter_count(marks, LANGUAGE_LETTERS[lang])
         if lang in LANGUAGE_WORDS:
             words = F.array(*[F.lit(w) for w in LANGUAGE_WORDS[lang]])
             score = score + F.size(F.filter(found, _member_of(words)))
@@ -90,6 +105,7 @@ def with_language(df: DataFrame, text: str, out: str = "lang") -> DataFrame:
     The function-word matches and the winning score are materialised as
     intermediate columns, so each regular expression runs once per row.
     """
-    staged = df.withColumn("_lang_words", function_words(F.col(text)))
-    staged = staged.withColumn("_lang_best", _best(language_scores(F.col(text), F.col("_lang_words"))))
-    return staged.withColumn(out, _pick(F.col("_lang_best"))).drop("_lang_words", "_lang_best")
+    staged = df.withColumns({"_lang_words": function_words(F.col(text)), "_lang_marks": marked_letters(F.col(text))})
+    scores = language_scores(F.col(text), F.col("_lang_words"), F.col("_lang_marks"))
+    staged = staged.withColumn("_lang_best", _best(scores))
+    return staged.withColumn(out, _pick(F.col("_lang_best"))).drop("_lang_words", "_lang_marks", "_lang_best")
