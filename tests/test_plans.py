@@ -50,3 +50,17 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf001):
 def test_dimensions_are_broadcast(spark, sf001):
     plan = _plan(census.resolve_domain_country(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+# Queries whose plans gather to one partition, each only after an aggregation
+# (one row per map task, per outcome, or per partition of the positioned list).
+SINGLE_PARTITION_ALLOWED = {
+    "top_n_domains", "tld_counts_top_n", "whois_work_plan", "dnssec_work_shards", "whois_coverage",
+    "dnssec_distribution", "price_discovery_summary",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - HELPERS))
+def test_single_partition_only_after_aggregation(spark, sf001, name):
+    plan = _plan(QUERIES[name](spark, sf001))
+    assert "SinglePartition" not in plan or name in SINGLE_PARTITION_ALLOWED
