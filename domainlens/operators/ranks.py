@@ -175,7 +175,11 @@ def load_majestic_list(majestic_rows: DataFrame) -> DataFrame:
 
 
 def majestic_feed_changes(majestic_rows: DataFrame) -> DataFrame:
-    """Rank and referring-subnet changes against the feed's own previous-day values."""
+    """Rank and referring-subnet changes against the feed's own previous-day values.
+
+    ``is_new`` is true exactly when the feed's previous rank is -1 (false when
+    it is missing); changes are NULL for new domains and missing values.
+    """
     m = majestic_rows.dropDuplicates(["file_name", "line_no"]).select(
         list_date("file_name").alias("data_date"),
         F.col("domain"),
@@ -184,15 +188,15 @@ def majestic_feed_changes(majestic_rows: DataFrame) -> DataFrame:
         strict_int("ref_subnets", "bigint").alias("ref_subnets"),
         strict_int("prev_ref_subnets", "bigint").alias("prev_ref_subnets"),
     )
-    is_new = F.col("prev_global_rank") == -1
-    return m.select(
+    is_new = F.col("prev_global_rank").eqNullSafe(F.lit(-1))
+    return m.withColumn("is_new", is_new).select(
         "data_date",
         "domain",
         "global_rank",
         "prev_global_rank",
-        is_new.alias("is_new"),
-        F.when(~is_new, F.col("global_rank") - F.col("prev_global_rank")).alias("rank_change"),
-        F.when(~is_new, F.col("ref_subnets") - F.col("prev_ref_subnets")).alias("subnets_change"),
+        "is_new",
+        F.when(~F.col("is_new"), F.col("global_rank") - F.col("prev_global_rank")).alias("rank_change"),
+        F.when(~F.col("is_new"), F.col("ref_subnets") - F.col("prev_ref_subnets")).alias("subnets_change"),
     )
 
 

@@ -85,11 +85,12 @@ python_list = pandas_udf(_python_list, T.ArrayType(T.StringType()))
 def parse_source_list(raw: Column) -> Column:
     """A Python list literal of strings/None becomes an array; other text a one-element array; '' gives [].
 
-    Only values that look like a list (first non-blank character '[') reach
-    the Python literal parser; everything else stays in the JVM.
+    Only values that look like a list (first non-blank character '[') are
+    parsed by the Python literal parser; others reach it as NULL and are
+    decided in the JVM.
     """
     looks_like_list = raw.rlike(r"^[\s\u00a0]*\[")
-    parsed = F.when(looks_like_list, python_list(raw))
+    parsed = python_list(F.when(looks_like_list, raw))
     return (
         F.when(raw.isNull(), F.lit(None).cast("array<string>"))
         .when(raw == "", F.array().cast("array<string>"))

@@ -7,7 +7,7 @@ WITH m AS (
         CASE WHEN regexp_matches(trim(prev_ref_subnets), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(prev_ref_subnets) AS BIGINT) END AS prev_ref_subnets
     FROM majestic_rows
 )
-SELECT data_date, domain, global_rank, prev_global_rank, prev_global_rank = -1 AS is_new,
-       CASE WHEN prev_global_rank <> -1 THEN global_rank - prev_global_rank END AS rank_change,
-       CASE WHEN prev_global_rank <> -1 THEN ref_subnets - prev_ref_subnets END AS subnets_change
+SELECT data_date, domain, global_rank, prev_global_rank, prev_global_rank IS NOT DISTINCT FROM -1 AS is_new,
+       CASE WHEN prev_global_rank IS DISTINCT FROM -1 THEN global_rank - prev_global_rank END AS rank_change,
+       CASE WHEN prev_global_rank IS DISTINCT FROM -1 THEN ref_subnets - prev_ref_subnets END AS subnets_change
 FROM m
