@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlens.functions.domains import tld_of
-from domainlens.operators.common import last_by_line, shard_of, with_positions
+from domainlens.operators.common import broadcast_if_small, last_by_line, shard_of, with_positions
 
 # DNSSEC outcome names per score.
 DNSSEC_STATUS = {1: "validated", 0: "unsigned", -1: "failed", -2: "unknown"}
@@ -52,7 +52,7 @@ def tld_class(tld_type: Column) -> Column:
 
 def with_tld_types(df: DataFrame, tld_types: DataFrame) -> DataFrame:
     """Add tld (after the last dot) and tld_type and tld_class from the dictionary."""
-    out = df.withColumn("tld", tld_of("domain")).join(F.broadcast(tld_type_dim(tld_types)), "tld", "left")
+    out = df.withColumn("tld", tld_of("domain")).join(broadcast_if_small(tld_type_dim(tld_types)), "tld", "left")
     return out.withColumn("tld_class", tld_class(F.col("tld_type")))
 
 
@@ -170,14 +170,14 @@ def normalize_country(df: DataFrame, raw: str, countries: DataFrame, aliases: Da
     same way. Aliases are matched trimmed and lower-cased and may map to NULL.
     """
     v = F.substring_index(F.col(raw), ",", 1)
-    codes = F.broadcast(countries.select(F.col("country_code").alias("_code")).distinct())
-    names = F.broadcast(
+    codes = broadcast_if_small(countries.select(F.col("country_code").alias("_code")).distinct())
+    names = broadcast_if_small(
         last_by_line(
             countries.select("line_no", F.lower(F.substring_index("country_name", ",", 1)).alias("_name"), "country_code"),
             "_name",
         ).select("_name", F.col("country_code").alias("_by_name"))
     )
-    alias = F.broadcast(aliases.select(F.col("alias").alias("_alias"), F.col("country_code").alias("_by_alias")))
+    alias = broadcast_if_small(aliases.select(F.col("alias").alias("_alias"), F.col("country_code").alias("_by_alias")))
     c1 = codes.select(F.col("_code").alias("_exact"))
     c2 = codes.select(F.col("_code").alias("_upper"))
     keyed = df.withColumns(
@@ -245,7 +245,7 @@ def resolve_country(
     secondary lookup row exists, even if S is NULL, and P otherwise.
     """
     d = with_tld_types(listed, tld_types)
-    d = d.join(F.broadcast(cctld_country_dim(countries)), F.col("tld") == F.col("cctld"), "left").drop("cctld")
+    d = d.join(broadcast_if_small(cctld_country_dim(countries)), F.col("tld") == F.col("cctld"), "left").drop("cctld")
     d = d.join(whois_by_domain, "domain", "left")
     is_cc = F.col("tld_type") == "ccTLD"
     cc = F.when(is_cc, F.col("cctld_country"))
@@ -352,7 +352,7 @@ def dnssec_by_country(master: DataFrame, countries: DataFrame) -> DataFrame:
     alpha3 = country_by_code(countries, "country_alpha3_code").select(
         F.col("country_code").alias("country"), F.col("country_alpha3_code").alias("alpha3")
     )
-    return per.join(F.broadcast(alpha3), "country").select("country", "alpha3", "n_valid")
+    return per.join(broadcast_if_small(alpha3), "country").select("country", "alpha3", "n_valid")
 
 
 RANK_BANDS = ((100, "1-100"), (1000, "101-1000"), (10000, "1001-10000"), (100000, "10001-100000"))
@@ -395,7 +395,7 @@ def tld_inventory(rows: DataFrame) -> DataFrame:
 
 
 def country_or_tld_counts(rows: DataFrame, countries: DataFrame) -> DataFrame:
-    names = F.broadcast(country_by_code(countries, "country_name"))
+    names = broadcast_if_small(country_by_code(countries, "country_name"))
     d = rows.withColumn("tld", tld_of("domain"))
     d = d.join(names, F.upper(F.col("tld")) == F.col("country_code"), "left")
     return d.groupBy(F.coalesce("country_name", "tld").alias("label")).agg(F.count(F.lit(1)).alias("n_domains"))

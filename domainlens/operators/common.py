@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Bits of monotonically_increasing_id() that hold the record number within a partition.
 _RECORD_BITS = 33
 
+# Most rows a dictionary side may have to be broadcast; larger sides join by shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
 
 def last_by_line(df: DataFrame, key: str | list[str], order: str = "line_no") -> DataFrame:
     """Keep, per key, the row with the highest ``order`` value ("the later line wins")."""
@@ -19,6 +22,19 @@ def last_by_line(df: DataFrame, key: str | list[str], order: str = "line_no") ->
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [order, *others]])
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    Dictionary sides (TLD types, countries, aliases) are small by nature, but
+    their size is checked rather than assumed: the count reads at most
+    ``max_rows + 1`` rows, and a side over the bound is left to Spark, which
+    then plans a shuffle join (with adaptive skew splitting) instead of
+    shipping the table to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, setting one only where the session names none.
 

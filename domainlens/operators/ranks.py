@@ -340,6 +340,7 @@ def list_rows(history: DataFrame, provider: str, list_date_: str | None = None)
     """Rows of one provider's list on a date, or on its latest date when ``list_date_`` is None."""
     rows = history.filter(F.col("provider") == provider)
     if list_date_ is None:
+        # A one-row aggregate.
         return rows.join(F.broadcast(latest_list_date(history, provider)), "data_date")
     return rows.filter(F.col("data_date") == F.lit(list_date_).cast("date"))
 
@@ -408,6 +409,7 @@ def list_entries_exits(history: DataFrame) -> DataFrame:
             "own_next": F.lead("data_date").over(w),
         }
     )
+    # One row per provider and list day: thousands of rows after years of lists.
     rows = rows.join(F.broadcast(dates), ["provider", "data_date"])
     entered = F.col("prev_date").isNotNull() & (
         F.col("own_prev").isNull() | (F.col("own_prev") != F.col("prev_date"))
@@ -439,6 +441,7 @@ def list_entries_exits(history: DataFrame) -> DataFrame:
 
 def presence_streaks(history: DataFrame) -> DataFrame:
     """Per provider and domain: lists carrying it and its longest run of consecutive lists (earliest on ties)."""
+    # One row per provider and list day: thousands of rows after years of lists.
     dates = _list_dates(history).select("provider", "data_date", "list_no")
     rows = history.select("provider", "domain", "data_date").join(F.broadcast(dates), ["provider", "data_date"])
     w = Window.partitionBy("provider", "domain").orderBy("list_no")

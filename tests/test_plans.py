@@ -52,6 +52,23 @@ def test_dimensions_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+def test_broadcast_only_within_the_checked_size(spark):
+    from domainlens.operators.common import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(5).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(broadcast_if_small(side, max_rows=5), "k", "left")
+        over = big.join(broadcast_if_small(side, max_rows=4), "k", "left")
+        assert "BroadcastHashJoin" in _plan(within)
+        assert "BroadcastHashJoin" not in _plan(over) and "SortMergeJoin" in _plan(over)
+        assert within.count() == over.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 # Queries whose plans gather to one partition, each only after an aggregation
 # (one row per map task, per outcome, or per partition of the positioned list).
 SINGLE_PARTITION_ALLOWED = {
