@@ -214,7 +214,7 @@ def category_roots(nodes: DataFrame) -> DataFrame:
     (links to it) and ``status`` (root reached, broken link, or still open).
     One round replaces an open node's jump by its jump's jump. After
     ceil(log2(n)) + 1 rounds every chain that reaches a root has reached it;
-    what is still open lies on a cycle.
+    what is still open lies on a cycle. Rounds stop early once no node is open.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     base = nodes.select("id", "name", F.col("super_category_id").alias("parent"))
@@ -241,8 +241,11 @@ def category_roots(nodes: DataFrame) -> DataFrame:
             F.when(open_, F.col("dist") + F.col("j_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(open_, F.col("j_status")).otherwise(F.col("status")).alias("status"),
         )
-        if i % 4 == 3:
-            state = state.checkpoint(eager=True)  # keeps the plan short on deep taxonomies
+        # A reliable checkpoint keeps the plan short and makes the test below cheap;
+        # shallow taxonomies (the usual two levels) stop after a couple of rounds.
+        state = state.checkpoint(eager=True)
+        if state.filter(F.col("status") == "open").isEmpty():
+            break
     done = state.filter(F.col("status") == "root")
     names = base.select(F.col("id").alias("jump"), F.col("name").alias("root_name"))
     resolved = done.join(names, "jump", "left").select(

@@ -50,3 +50,12 @@ def test_union_categories_keeps_duplicates(spark):
     b = spark.createDataFrame([("y.com",)], "domain string")
     got = sorted((r.category, r.domain, r.is_valid) for r in K.union_categories({"Finance": a, "Health": b}).collect())
     assert got == [("Finance", "x.com", 1), ("Finance", "x.com", 1), ("Health", "y.com", None)]
+
+
+def test_category_roots_acyclic_stop_early_and_stay_exact(spark):
+    # two shallow trees and one 70-deep chain; no node stays open, so rounds end early
+    nodes = [(1, 0, "a"), (2, None, "b"), (3, 1, "a1"), (4, 1, "a2"), (5, 2, "b1"), (6, 5, "b11")]
+    nodes += [(1000, 0, "deep")] + [(1000 + i, 1000 + i - 1, f"d{i}") for i in range(1, 70)]
+    df = spark.createDataFrame(nodes, "id int, super_category_id int, name string")
+    got = {r.category_id: (r.root_id, r.root_name, r.depth) for r in K.category_roots(df).collect()}
+    assert got == _roots_brute(nodes)
