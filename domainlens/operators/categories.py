@@ -80,44 +80,36 @@ def parse_category_lists(lines: DataFrame) -> DataFrame:
 
 def category_site_report(
     sites: DataFrame,
-    master: DataFrame,
+    listed: DataFrame,
     whois_by_domain: DataFrame,
     results: DataFrame,
     tld_types: DataFrame,
     countries: DataFrame,
 ) -> DataFrame:
-    """Each listed site with the master's attributes, or its own when the master lacks it.
-
-    A site in the master copies rank, tld, tld_type, country and dnssec_score
-    as they are (NULLs included). Otherwise rank is NULL, the country prefers
-    the ccTLD's country over WHOIS, and the score is the site's own probe.
+    """Each listed site with the census master's attributes, or its own when the master lacks it.
+
+    ``listed`` (rank, domain) is the list the census master is built from. A
+    site on it gets the master's values: its list rank, and the country by the
+    master's precedence (WHOIS before the ccTLD's country). Otherwise rank is
+    NULL and the country prefers the ccTLD's country over WHOIS. TLD, TLD
+    type and the DNSSEC score are the same functions of the domain either
+    way, so every site is resolved in one pass over the WHOIS and probe
+    tables instead of building the master and a second resolution.
     """
-    m = master.select(
-        "domain",
-        F.lit(True).alias("_in_master"),
-        F.col("rank").alias("_m_rank"),
-        F.col("tld").alias("_m_tld"),
-        F.col("tld_type").alias("_m_tld_type"),
-        F.col("country").alias("_m_country"),
-        F.col("dnssec_score").alias("_m_score"),
-    )
-    own = C.resolve_country(sites, whois_by_domain, tld_types, countries, cctld_first=True)
-    own = own.join(results.select("domain", F.col("dnssec_score").alias("_own_score")), "domain", "left")
-    d = own.join(m, "domain", "left")
+    on_list = listed.select("domain", F.col("rank").alias("_m_rank"), F.lit(True).alias("_in_master"))
+    d = sites.join(on_list, "domain", "left")
     hit = F.coalesce(F.col("_in_master"), F.lit(False))
-
-    def pick(master_col: str, own_col) -> F.Column:
-        return F.when(hit, F.col(master_col)).otherwise(own_col)
-
+    d = C.resolve_country(d, whois_by_domain, tld_types, countries, cctld_first=~hit)
+    d = d.join(results.select("domain", "dnssec_score"), "domain", "left")
     return d.select(
         "category",
         "domain",
         "category_rank",
-        pick("_m_rank", F.lit(None).cast("int")).alias("rank"),
-        pick("_m_tld", F.col("tld")).alias("tld"),
-        pick("_m_tld_type", F.col("tld_type")).alias("tld_type"),
-        pick("_m_country", F.col("country")).alias("country"),
-        pick("_m_score", F.col("_own_score")).alias("dnssec_score"),
+        F.when(hit, F.col("_m_rank")).cast("int").alias("rank"),
+        "tld",
+        "tld_type",
+        "country",
+        "dnssec_score",
     )
 
 

@@ -236,23 +236,27 @@ def resolve_country(
     whois_by_domain: DataFrame,
     tld_types: DataFrame,
     countries: DataFrame,
-    cctld_first: bool = False,
+    cctld_first: bool | Column = False,
 ) -> DataFrame:
     """Add tld, tld_type, tld_class and country by the precedence rules.
 
     ccTLD domains take the first non-null of S, P and the ccTLD's country
-    (``cctld_first`` puts the ccTLD country first). Other domains take S when a
-    secondary lookup row exists, even if S is NULL, and P otherwise.
+    (``cctld_first`` puts the ccTLD country first; a boolean column chooses
+    per row). Other domains take S when a secondary lookup row exists, even
+    if S is NULL, and P otherwise.
     """
     d = with_tld_types(listed, tld_types)
     d = d.join(broadcast_if_small(cctld_country_dim(countries)), F.col("tld") == F.col("cctld"), "left").drop("cctld")
     d = d.join(whois_by_domain, "domain", "left")
     is_cc = F.col("tld_type") == "ccTLD"
     cc = F.when(is_cc, F.col("cctld_country"))
-    if cctld_first:
+    whois_first = F.coalesce("s_code", "p_code", cc)
+    if isinstance(cctld_first, Column):
+        cc_rule = F.when(cctld_first, F.coalesce(cc, "s_code", "p_code")).otherwise(whois_first)
+    elif cctld_first:
         cc_rule = F.coalesce(cc, "s_code", "p_code")
     else:
-        cc_rule = F.coalesce("s_code", "p_code", cc)
+        cc_rule = whois_first
     other = F.when(F.coalesce(F.col("has_secondary"), F.lit(False)), F.col("s_code")).otherwise(F.col("p_code"))
     return d.withColumn("country", F.when(is_cc, cc_rule).otherwise(other))
 

@@ -15,7 +15,7 @@ def category_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = K.parse_category_lists(t.category_lists).select("category", "category_rank", "domain")
     return K.category_site_report(
         sites,
-        census_plan.master(spark, tables_dir),
+        census_plan.listed(spark, tables_dir),
         census_plan.whois_by_domain(spark, tables_dir),
         C.probe_results(t.dns_probes),
         t.tld_types,
