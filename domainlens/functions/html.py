@@ -55,12 +55,12 @@ CHROME_TAGS = frozenset(["nav", "footer"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_LEVEL = {f"h{i}": i for i in range(1, 7)}
 
-_WS = re.compile(r"\s+")
 _HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 
 def _squash(s: str) -> str:
-    return _WS.sub(" ", s).strip()
+    """Collapse whitespace runs to one space and trim (``str.split`` uses the same whitespace as ``\\s``)."""
+    return " ".join(s.split())
 
 
 class _Lines:
@@ -74,6 +74,8 @@ class _Lines:
         self.buf.append(s)
 
     def brk(self) -> None:
+        if not self.buf:
+            return
         line = _squash("".join(self.buf))
         if line:
             self.lines.append(line)

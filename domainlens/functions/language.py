@@ -57,7 +57,8 @@ def marked_letters(text: Column) -> Column:
     whole text.
     """
     others = "".join(v for k, v in LANGUAGE_LETTERS.items() if k != "ja")
-    return F.regexp_replace(F.coalesce(text, F.lit("")), f"[^\u3041-\u30ff{others}]", "")
+    # Whole runs of other characters go in one match, not one match per character.
+    return F.regexp_replace(F.coalesce(text, F.lit("")), f"[^\u3041-\u30ff{others}]+", "")
 
 
 def language_scores(text: Column, found: Column | None = None, marks: Column | None = None) -> list[tuple[str, Column]]:
