@@ -285,16 +285,24 @@ def parse_page(html: str | None) -> dict:
         return {f.name: None for f in PARSED_FIELDS.fields}
 
 
-def parse_pages(df: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
-    """Add the parsed fields to ``df`` with one Arrow-batched pass; ``keep`` columns pass through."""
+def parse_pages(
+    df: DataFrame, body: str = "body", keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
+    """Add the parsed fields to ``df`` with one Arrow-batched pass; ``keep`` columns pass through.
+
+    ``fields`` names the parsed fields to return (all by default). Spark
+    cannot prune the output of a Python pass, so a job that needs only the
+    title should say so here rather than ship every page's text back.
+    """
     keep = keep or [c for c in df.columns if c != body]
-    schema = T.StructType([df.schema[c] for c in keep] + PARSED_FIELDS.fields)
+    wanted = [f for f in PARSED_FIELDS.fields if fields is None or f.name in fields]
+    names = [f.name for f in wanted]
+    schema = T.StructType([df.schema[c] for c in keep] + wanted)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             parsed = [parse_page(h) for h in pdf[body]]
             out = pdf[keep].reset_index(drop=True)
-            fields = pd.DataFrame(parsed, columns=[f.name for f in PARSED_FIELDS.fields])
-            yield pd.concat([out, fields], axis=1)
+            yield pd.concat([out, pd.DataFrame(parsed, columns=names)], axis=1)
 
     return df.select(*keep, body).mapInPandas(run, schema)

@@ -262,7 +262,7 @@ def pricing_row_id(domain: Column, currency: Column, fetched_at: Column) -> Colu
 
 def pricing_records(endpoints: DataFrame, countries: DataFrame) -> DataFrame:
     """Pricing rows from chosen endpoint pages: id, domain, url, fetched_at, lang, lang_name, currency, links, prices, price_plans."""
-    parsed = parse_pages(endpoints.select("domain", "url", "fetched_at", "html"), body="html")
+    parsed = parse_pages(endpoints.select("domain", "url", "fetched_at", "html"), body="html", fields=["main_text", "blocks", "hrefs"])
     with_lang = with_language(parsed, "main_text", "lang")
     located = page_locale(with_lang, countries)
     return located.select(
@@ -280,7 +280,7 @@ def pricing_records(endpoints: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def price_links(endpoints: DataFrame) -> DataFrame:
-    parsed = parse_pages(endpoints.select("domain", "url", "html"), body="html")
+    parsed = parse_pages(endpoints.select("domain", "url", "html"), body="html", fields=["hrefs"])
     return parsed.select("domain", "url", first_links(F.col("hrefs")).alias("links"))
 
 

@@ -74,7 +74,7 @@ def domain_profile(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -
         .agg(F.max(F.struct("fetched_at", "capture_id", "url", "body")).alias("p"))
         .select("domain", F.col("p.capture_id").alias("capture_id"), F.col("p.url").alias("url"), F.col("p.body").alias("body"))
     )
-    meta = parse_pages(page, body="body", keep=["domain"]).select("domain", "page_title", "page_description")
+    meta = parse_pages(page, body="body", keep=["domain"], fields=["page_title", "page_description"]).select("domain", "page_title", "page_description")
     payloads = t.category_payloads
     industry = (
         K.category_hierarchy(K.domain_categories(payloads), K.taxonomy_nodes(payloads))
