@@ -105,20 +105,32 @@ def _url_shaped(scheme: str, *paths: str) -> Column:
     return F.col("url").startswith(scheme) & ends
 
 
+# Most sitemap captures whose ids are broadcast to pick their bodies out of the capture scan
+# (8-byte ids: tens of MB); beyond it the bodies are picked by a shuffle semi-join.
+SITEMAP_BROADCAST_ROWS = 4_000_000
+
+
 def discover_price_links(responses: DataFrame) -> DataFrame:
     """One row per domain with a robots capture: found_price_urls and, when none, checked_urls.
 
     Only the captures the rules can use are reduced to their latest version:
-    robots files and fallback URLs are picked out by a row filter, sitemaps by a
-    semi-join on the URLs the robots files name, so the large page bodies of
-    other captures never enter a shuffle.
+    robots files and fallback URLs are picked out by a row filter. Sitemaps
+    are found by a semi-join on the URLs the robots files name, run over the
+    captures without their bodies; the bodies of the chosen captures are then
+    picked out of the scan by capture id (a broadcast semi-join when the ids
+    are within ``SITEMAP_BROADCAST_ROWS``), so the page bodies of other
+    captures never enter a shuffle.
     """
     robots_caps = responses.filter(_url_is(("http://", "/robots.txt")))
     robots_domains = robots_caps.select("domain").distinct()
     robots = latest_by_url(robots_caps)
     sitemap_refs = robots_sitemaps(robots)
     wanted = sitemap_refs.select(F.col("sitemap_url").alias("url")).distinct()
-    sitemap_latest = latest_by_url(responses.join(wanted, "url", "left_semi"))
+    heads = responses.select("capture_id", "url", "fetched_at", "status")
+    sitemap_heads = latest_by_url(heads.join(wanted, "url", "left_semi"))
+    chosen = broadcast_if_small(sitemap_heads.select("capture_id"), SITEMAP_BROADCAST_ROWS)
+    bodies = responses.select("capture_id", "body").join(chosen, "capture_id", "left_semi")
+    sitemap_latest = sitemap_heads.join(bodies, "capture_id")
     sitemaps = sitemap_refs.join(
         sitemap_latest.select(F.col("url").alias("sitemap_url"), "status", "body"), "sitemap_url"
     )
