@@ -79,7 +79,28 @@ def _locs(body):
     return out
 
 
-def test_price_link_discovery_brute_force(spark, tables):
+@pytest.fixture(params=["broadcast", "shuffle"])
+def sitemap_join(request, spark, monkeypatch):
+    """Run discovery with the sitemap bodies picked by broadcast, or with every broadcast switched off."""
+    if request.param == "broadcast":
+        yield request.param
+        return
+    from domainlens.operators import pricing as pricing_ops
+
+    monkeypatch.setattr(pricing_ops, "SITEMAP_BROADCAST_ROWS", 0)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield request.param
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_price_link_discovery_brute_force(spark, tables, sitemap_join):
     caps = _table(tables, "http_responses")
     latest = _latest_by_url(caps)
     want = {}
