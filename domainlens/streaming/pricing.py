@@ -1,9 +1,11 @@
 """Structured Streaming extraction of pricing records from newly captured pages.
 
 Captures stream in from a landing folder. Each micro-batch keeps only
-captures of pricing endpoints, merges them into a small state table of the
-latest capture per URL, re-chooses the endpoint of the domains it touched and
-replaces their pricing rows. Ids hash the capture's own ``fetched_at``, so a
+captures of pricing endpoints, merges them into a state table of the latest
+capture per URL, re-chooses the endpoint of the domains it touched and
+replaces their pricing rows. The state holds page bodies, so it is
+partitioned by a hash bucket of the domain: a micro-batch reads and rewrites
+only the buckets of the domains it touched. Ids hash the capture's own ``fetched_at``, so a
 replayed batch or a restart from the checkpoint reproduces the same ids and
 rows instead of adding new ones.
 """
@@ -38,19 +40,29 @@ def endpoint_captures(captures: DataFrame) -> DataFrame:
     return captures.filter((F.col("url") == pricing) | (F.col("url") == plan))
 
 
+# Hash buckets of the capture state; a micro-batch rewrites only the buckets it touches.
+STATE_BUCKETS = 256
+
+
+def state_bucket(domain: str = "domain") -> F.Column:
+    """Bucket of a domain in the capture state."""
+    return F.pmod(F.xxhash64(F.col(domain)), F.lit(STATE_BUCKETS)).cast("int")
+
+
 def merge_pricing_batch(spark: SparkSession, batch: DataFrame, countries: DataFrame, state_path: str, table_path: str) -> None:
     new = endpoint_captures(batch).select(*CAPTURE.fieldNames())
     state = sinks.read_parquet_or_none(spark, state_path)
-    touched = new.select("domain").distinct()
+    touched = new.select("domain").distinct().withColumn("bucket", state_bucket())
     if state is not None:
-        relevant = state.join(touched, "domain", "left_semi").unionByName(new)
+        old = state.join(touched, ["bucket", "domain"], "left_semi").select(*CAPTURE.fieldNames())
+        relevant = old.unionByName(new)
     else:
         relevant = new
-    latest = P.latest_by_url(relevant).select(*CAPTURE.fieldNames())
-    sinks.upsert_partitioned_flat(spark, latest, state_path, ["url"])
-    stored = spark.read.parquet(state_path).join(touched, "domain", "left_semi")
+    latest = P.latest_by_url(relevant).select(*CAPTURE.fieldNames()).withColumn("bucket", state_bucket())
+    sinks.upsert_partitioned(spark, latest, state_path, ["url"], ["bucket"])
+    stored = spark.read.parquet(state_path).join(touched, ["bucket", "domain"], "left_semi").select(*CAPTURE.fieldNames())
     records = P.pricing_records(P.pick_pricing_endpoint(stored), countries)
-    sinks.upsert_partitioned_flat(spark, records, table_path, ["domain"], replace_keys_of=touched)
+    sinks.upsert_partitioned_flat(spark, records, table_path, ["domain"], replace_keys_of=touched.select("domain"))
 
 
 def start_pricing_records(

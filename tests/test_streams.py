@@ -31,3 +31,50 @@ def test_csv_stream_equals_batch_across_restart(spark, scratch):
     batch = sorted(map(tuple, R.ingest_rank_lists(raw).collect()))
     assert streamed == batch and len(batch) == 6
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def _capture(cid, domain, path, status, body, day):
+    from datetime import datetime, timezone
+
+    at = datetime(2025, 1, day, tzinfo=timezone.utc)
+    return (cid, domain, f"https://{domain}{path}", status, body, None, at)
+
+
+def _files_by_bucket(root):
+    out = {}
+    for name in os.listdir(root):
+        if name.startswith("bucket="):
+            out[name] = sorted(f for f in os.listdir(os.path.join(root, name)) if f.endswith(".parquet"))
+    return out
+
+
+def test_pricing_batches_rewrite_touched_buckets_and_equal_batch(spark, sf001, scratch):
+    from domainlens.operators import pricing as P
+    from domainlens.streaming import pricing as SP
+
+    countries = spark.read.parquet(os.path.join(sf001, "countries.parquet"))
+    page = '<html lang="{0}"><body><main><p>Plan {1} 10 per month</p><a href="/pricing">pricing</a></main></body></html>'
+    # made-up captures: many domains first, then a later capture for one and a 404 for another
+    first = [_capture(i, f"site{i}.com", "/pricing", 200, page.format("en", "$"), 1) for i in range(1, 40)]
+    second = [
+        _capture(100, "site1.com", "/pricing", 200, page.format("de", "€"), 2),
+        _capture(101, "site2.com", "/pricing", 404, None, 2),
+    ]
+    state, table = f"{scratch}/state", f"{scratch}/pricing"
+    SP.merge_pricing_batch(spark, spark.createDataFrame(first, SP.CAPTURE), countries, state, table)
+    before = _files_by_bucket(state)
+    SP.merge_pricing_batch(spark, spark.createDataFrame(second, SP.CAPTURE), countries, state, table)
+    after = _files_by_bucket(state)
+    touched = {r.b for r in spark.createDataFrame([("site1.com",), ("site2.com",)], "domain string").select(SP.state_bucket().alias("b")).collect()}
+    for bucket, names in before.items():
+        if int(bucket.split("=")[1]) not in touched:
+            assert after[bucket] == names
+    assert any(after[f"bucket={b}"] != before[f"bucket={b}"] for b in touched)
+
+    everything = spark.createDataFrame(first + second, SP.CAPTURE)
+    batch = P.pricing_records(P.pick_pricing_endpoint(everything), countries)
+    cols = batch.columns
+    streamed = spark.read.parquet(table).select(*cols)
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    assert streamed.filter(F.col("domain") == "site2.com").count() == 0
+    assert streamed.count() == 38
