@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domainlens.functions.domains import tld_of
-from domainlens.operators.common import broadcast_if_small, last_by_line, shard_of, with_positions
+from domainlens.operators.common import broadcast_if_small, fits_broadcast, last_by_line, shard_of, with_positions
 
 # DNSSEC outcome names per score.
 DNSSEC_STATUS = {1: "validated", 0: "unsigned", -1: "failed", -2: "unknown"}
@@ -170,12 +170,14 @@ def normalize_country(df: DataFrame, raw: str, countries: DataFrame, aliases: Da
     same way. Aliases are matched trimmed and lower-cased and may map to NULL.
     """
     v = F.substring_index(F.col(raw), ",", 1)
-    codes = broadcast_if_small(countries.select(F.col("country_code").alias("_code")).distinct())
+    small = fits_broadcast(countries)
+    codes = broadcast_if_small(countries.select(F.col("country_code").alias("_code")).distinct(), small=small)
     names = broadcast_if_small(
         last_by_line(
             countries.select("line_no", F.lower(F.substring_index("country_name", ",", 1)).alias("_name"), "country_code"),
             "_name",
-        ).select("_name", F.col("country_code").alias("_by_name"))
+        ).select("_name", F.col("country_code").alias("_by_name")),
+        small=small,
     )
     alias = broadcast_if_small(aliases.select(F.col("alias").alias("_alias"), F.col("country_code").alias("_by_alias")))
     c1 = codes.select(F.col("_code").alias("_exact"))

@@ -22,17 +22,25 @@ def last_by_line(df: DataFrame, key: str | list[str], order: str = "line_no") ->
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [order, *others]])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; the count reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
 
     Dictionary sides (TLD types, countries, aliases) are small by nature, but
-    their size is checked rather than assumed: the count reads at most
-    ``max_rows + 1`` rows, and a side over the bound is left to Spark, which
-    then plans a shuffle join (with adaptive skew splitting) instead of
-    shipping the table to every executor.
+    their size is checked rather than assumed, and a side over the bound is
+    left to Spark, which then plans a shuffle join (with adaptive skew
+    splitting) instead of shipping the table to every executor. ``small``
+    passes in a check already made on the table ``df`` is derived from (a
+    projection or reduction of it has no more rows), so several sides of one
+    dictionary cost one count.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if small is None:
+        small = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

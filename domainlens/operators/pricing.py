@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from domainlens.functions.domains import domain_id, utc_date
 from domainlens.functions.html import parse_pages
 from domainlens.functions.language import with_language
-from domainlens.operators.common import broadcast_if_small, last_by_line
+from domainlens.operators.common import broadcast_if_small, fits_broadcast, last_by_line
 
 # Keywords of price links, in the order they are looked for.
 PRICE_LINK_KEYWORDS = ("price", "pricing", "purchase", "premium", "upgrade")
@@ -233,9 +233,14 @@ def page_locale(pages: DataFrame, countries: DataFrame, lang: str = "lang") -> D
     """
     names = last_by_line(countries.select("line_no", "lang_code", "lang_name").filter(F.col("lang_code").isNotNull()), "lang_code")
     symbols = last_by_line(countries.select("line_no", "country_code", "currency_symbol"), "country_code")
-    out = pages.join(broadcast_if_small(names.select(F.col("lang_code").alias("_lc"), F.col("lang_name").alias("_ln"))), F.col(lang) == F.col("_lc"), "left")
+    small = fits_broadcast(countries)
+    out = pages.join(
+        broadcast_if_small(names.select(F.col("lang_code").alias("_lc"), F.col("lang_name").alias("_ln")), small=small),
+        F.col(lang) == F.col("_lc"),
+        "left",
+    )
     out = out.join(
-        broadcast_if_small(symbols.select(F.col("country_code").alias("_cc"), F.col("currency_symbol").alias("_cs"))),
+        broadcast_if_small(symbols.select(F.col("country_code").alias("_cc"), F.col("currency_symbol").alias("_cs")), small=small),
         F.upper(F.col(lang)) == F.col("_cc"),
         "left",
     )
