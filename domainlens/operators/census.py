@@ -158,9 +158,17 @@ def registrant_country(body: Column) -> Column:
 
 
 def whois_lookups(responses: DataFrame) -> DataFrame:
-    """Latest capture per domain and source, with its raw country: domain, source, seq, country_raw."""
-    latest = responses.groupBy("domain", "source").agg(F.max_by("body", "seq").alias("body"), F.max("seq").alias("seq"))
-    return latest.select("domain", "source", "seq", registrant_country(F.col("body")).alias("country_raw"))
+    """Latest capture per domain and source, with its raw country: domain, source, seq, country_raw.
+
+    The country is read from every capture before the reduction, so only the
+    short value, not the WHOIS text, travels through the shuffle; the value of
+    the highest ``seq`` is kept (NULL when that capture names no country).
+    """
+    per_capture = responses.select("domain", "source", "seq", registrant_country(F.col("body")).alias("country_raw"))
+    latest = per_capture.groupBy("domain", "source").agg(
+        F.max_by("country_raw", "seq").alias("country_raw"), F.max("seq").alias("seq")
+    )
+    return latest.select("domain", "source", "seq", "country_raw")
 
 
 def normalize_country(df: DataFrame, raw: str, countries: DataFrame, aliases: DataFrame, out: str = "country_code") -> DataFrame:
