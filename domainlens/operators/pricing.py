@@ -105,9 +105,20 @@ def _url_shaped(scheme: str, *paths: str) -> Column:
     return F.col("url").startswith(scheme) & ends
 
 
-# Most sitemap captures whose ids are broadcast to pick their bodies out of the capture scan
-# (8-byte ids: tens of MB); beyond it the bodies are picked by a shuffle semi-join.
-SITEMAP_BROADCAST_ROWS = 4_000_000
+# Most capture ids broadcast to pick their bodies out of the capture scan (8-byte ids: tens of
+# MB); beyond it the bodies are picked by a shuffle semi-join.
+CAPTURE_ID_BROADCAST_ROWS = 4_000_000
+
+
+def bodies_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """capture_id and body of the captures whose ids are in ``chosen``.
+
+    Captures are chosen on their small columns first; this reads the bodies of
+    only those back from the scan, by a broadcast semi-join when the ids are
+    within ``CAPTURE_ID_BROADCAST_ROWS``, so other bodies never enter a shuffle.
+    """
+    ids = broadcast_if_small(chosen.select("capture_id"), CAPTURE_ID_BROADCAST_ROWS)
+    return responses.select("capture_id", "body").join(ids, "capture_id", "left_semi")
 
 
 def discover_price_links(responses: DataFrame) -> DataFrame:
@@ -117,9 +128,8 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
     robots files and fallback URLs are picked out by a row filter. Sitemaps
     are found by a semi-join on the URLs the robots files name, run over the
     captures without their bodies; the bodies of the chosen captures are then
-    picked out of the scan by capture id (a broadcast semi-join when the ids
-    are within ``SITEMAP_BROADCAST_ROWS``), so the page bodies of other
-    captures never enter a shuffle.
+    picked out of the scan by capture id (``bodies_of``), so the page bodies of
+    other captures never enter a shuffle.
     """
     robots_caps = responses.filter(_url_is(("http://", "/robots.txt")))
     robots_domains = robots_caps.select("domain").distinct()
@@ -128,9 +138,7 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
     wanted = sitemap_refs.select(F.col("sitemap_url").alias("url")).distinct()
     heads = responses.select("capture_id", "url", "fetched_at", "status")
     sitemap_heads = latest_by_url(heads.join(wanted, "url", "left_semi"))
-    chosen = broadcast_if_small(sitemap_heads.select("capture_id"), SITEMAP_BROADCAST_ROWS)
-    bodies = responses.select("capture_id", "body").join(chosen, "capture_id", "left_semi")
-    sitemap_latest = sitemap_heads.join(bodies, "capture_id")
+    sitemap_latest = sitemap_heads.join(bodies_of(responses, sitemap_heads), "capture_id")
     sitemaps = sitemap_refs.join(
         sitemap_latest.select(F.col("url").alias("sitemap_url"), "status", "body"), "sitemap_url"
     )

@@ -68,12 +68,12 @@ def domain_profile(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -
         F.coalesce(F.size("prices"), F.lit(0)).alias("n_price_lines"),
     )
     profile = G.import_source_profiles(t.source_profiles).select("domain", "index_date", "about_the_source")
-    home = P.html_pages(t.http_responses).select("capture_id", "domain", "url", "fetched_at", "body")
-    page = (
-        home.groupBy("domain")
-        .agg(F.max(F.struct("fetched_at", "capture_id", "url", "body")).alias("p"))
-        .select("domain", F.col("p.capture_id").alias("capture_id"), F.col("p.url").alias("url"), F.col("p.body").alias("body"))
+    # The latest HTML page of each domain is chosen on small columns; only its body is read back.
+    home = P.html_pages(t.http_responses).select("capture_id", "domain", "fetched_at")
+    chosen = home.groupBy("domain").agg(F.max(F.struct("fetched_at", "capture_id")).alias("p")).select(
+        "domain", F.col("p.capture_id").alias("capture_id")
     )
+    page = chosen.join(P.bodies_of(t.http_responses, chosen), "capture_id")
     meta = parse_pages(page, body="body", keep=["domain"], fields=["page_title", "page_description"]).select("domain", "page_title", "page_description")
     payloads = t.category_payloads
     industry = (

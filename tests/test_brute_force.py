@@ -87,7 +87,7 @@ def sitemap_join(request, spark, monkeypatch):
         return
     from domainlens.operators import pricing as pricing_ops
 
-    monkeypatch.setattr(pricing_ops, "SITEMAP_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(pricing_ops, "CAPTURE_ID_BROADCAST_ROWS", 0)
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
