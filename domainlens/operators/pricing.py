@@ -198,21 +198,28 @@ def pick_pricing_endpoint(responses: DataFrame) -> DataFrame:
     """Per domain: the first of /pricing, /price-plan whose latest capture has a 2xx status.
 
     Returns domain, url, capture_id, status, fetched_at and html (the body, only when status is 200).
+    The endpoint is chosen on small columns; only the chosen capture's body is
+    read back (``bodies_of``).
     """
-    latest = latest_by_url(responses.filter(_url_shaped("https://", "/pricing", "/price-plan")))
+    latest = latest_by_url(responses.filter(_url_shaped("https://", "/pricing", "/price-plan")).drop("body"))
     domains = responses.select("domain").distinct()
     cands = candidate_urls(domains, "pricing").join(latest.drop("domain"), "url")
     ok = cands.filter(F.col("status").between(200, 299))
-    best = ok.groupBy("domain").agg(
-        F.min(F.struct("priority", "url", "capture_id", "status", "fetched_at", "body")).alias("b")
-    )
-    return best.select(
+    best = ok.groupBy("domain").agg(F.min(F.struct("priority", "url", "capture_id", "status", "fetched_at")).alias("b"))
+    chosen = best.select(
         "domain",
         F.col("b.url").alias("url"),
         F.col("b.capture_id").alias("capture_id"),
         F.col("b.status").alias("status"),
         F.col("b.fetched_at").alias("fetched_at"),
-        F.when(F.col("b.status") == 200, F.col("b.body")).otherwise(F.lit("")).alias("html"),
+    )
+    return chosen.join(bodies_of(responses, chosen), "capture_id").select(
+        "domain",
+        "url",
+        "capture_id",
+        "status",
+        "fetched_at",
+        F.when(F.col("status") == 200, F.col("body")).otherwise(F.lit("")).alias("html"),
     )
 
 
