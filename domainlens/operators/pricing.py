@@ -321,13 +321,15 @@ def first_pricing_captures(responses: DataFrame) -> DataFrame:
     urls = F.concat(F.lit("https://"), F.col("domain"), F.lit("/pricing"))
     plan = F.concat(F.lit("https://"), F.col("domain"), F.lit("/price-plan"))
     pages = responses.filter((F.col("status") == 200) & ((F.col("url") == urls) | (F.col("url") == plan)))
-    first = pages.groupBy("domain").agg(F.min(F.struct("fetched_at", "capture_id", "url", "body")).alias("f"))
-    return first.select(
+    first = pages.groupBy("domain").agg(F.min(F.struct("fetched_at", "capture_id", "url")).alias("f"))
+    chosen = first.select(
         "domain",
         F.col("f.capture_id").alias("capture_id"),
         F.col("f.url").alias("url"),
         F.col("f.fetched_at").alias("fetched_at"),
-        F.col("f.body").alias("html"),
+    )
+    return chosen.join(bodies_of(responses, chosen), "capture_id").select(
+        "domain", "capture_id", "url", "fetched_at", F.col("body").alias("html")
     )
 
 
