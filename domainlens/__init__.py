@@ -14,3 +14,10 @@ The package is organised by role:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
