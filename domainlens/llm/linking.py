@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainlens.operators.common import ensure_checkpoint_dir
 
+# Items on either side of one block of comparisons.
+BLOCK = 512
+
 
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links(a, b)``; a component is named by its smallest id.
@@ -35,53 +40,66 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
+def _block_links(linked: Callable[[pd.Series, pd.Series], np.ndarray]):
+    """Links found in some blocks of buckets: for each asking item, one to every component it touches."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for _, block in rows.groupby(["key", "asking_part", "part"], sort=False):
+            asking, other = block[block["asks"]], block[~block["asks"]]
+            if len(asking) and len(other):
+                apart = asking["component"].to_numpy()[:, None] != other["component"].to_numpy()[None]
+                one, two = np.nonzero(apart & linked(asking["payload"], other["payload"]))
+                pairs = pd.DataFrame({"a": asking["id"].to_numpy()[one], "b": other["id"].to_numpy()[two], "c": other["component"].to_numpy()[two]})
+                found.append(pairs.drop_duplicates(["a", "c"])[["a", "b"]])
+        return pd.concat(found).drop_duplicates()
+
+    return run
+
+
 def linked_groups(
     buckets: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
-    sketches: DataFrame | None = None,
-    near: Callable[[Column, Column], Column] | None = None,
+    payloads: Callable[[DataFrame], DataFrame],
+    linked: Callable[[pd.Series, pd.Series], np.ndarray],
 ) -> DataFrame:
-    """``(id, component)`` of items joined by confirmed links between items that share a bucket.
+    """``(id, component)`` of items joined by links between items that share a bucket.
 
-    ``buckets(key, id)`` holds candidates; ``confirm`` takes pairs ``(a, b)``
-    and returns those that are links. ``sketches(id, sketch)`` with ``near``
-    is an optional cheap test that must accept every link.
+    ``buckets(key, id)`` holds candidates. ``confirm`` takes pairs ``(a, b)``
+    and returns those that are links. ``payloads`` takes ids and returns
+    ``(id, payload)``, from which ``linked`` tells the links between all items
+    of two short series at once.
 
     Items are first compared with one member of each of their buckets, drawn
     anew for every bucket, which joins most of a large group in linear work.
-    Then each item that is still apart from its bucket's main component is
-    compared with every member outside its own component. No pair that could
-    join two components goes unchecked, and no group is listed pair by pair.
+    Then the items that are still apart from their bucket's main component are
+    compared with all others of the bucket, in blocks of at most ``BLOCK`` by
+    ``BLOCK`` items that any task can take. Only links leave a block, at most
+    one from an item to each component, so no group is listed pair by pair and
+    none that could join two components is missed.
     """
     ensure_checkpoint_dir(buckets.sparkSession)
-
-    def filtered(pairs: DataFrame) -> DataFrame:
-        if near is None:
-            return pairs
-        left = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("_l"))
-        right = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("_r"))
-        return pairs.join(left, "a").join(right, "b").where(near(F.col("_l"), F.col("_r"))).select("a", "b")
-
     # The smallest id after an exclusive-or with the bucket's own key is a different member in each bucket.
     drawn = F.min(F.col("id").bitwiseXOR(F.col("key"))).bitwiseXOR(F.col("key"))
     centres = buckets.groupBy("key").agg(F.count("*").alias("n"), drawn.alias("centre")).where("n > 1")
     shared = buckets.join(centres, "key").checkpoint()
     stars = shared.where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-    found = components(confirm(filtered(stars.distinct()).checkpoint()))
+    found = components(confirm(stars.distinct()))
 
     placed = shared.where("n > 2").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mains = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
-    open_ = placed.join(mains.where("parts > 1").drop("parts"), "key")
-    if near is not None:
-        open_ = open_.join(sketches, "id")
-    open_ = open_.checkpoint()
+    mains = parts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
+    sides = mains.select("key", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("asking_parts"), F.ceil(F.col("n") / BLOCK).alias("parts"))
+    open_ = placed.join(sides, "key").checkpoint()
     if open_.isEmpty():
         return found
-    one, other = open_.where("component <> main").alias("x"), open_.drop("main").alias("y")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    once = (F.col("y.component") == F.col("x.main")) | (F.col("x.component") < F.col("y.component"))
-    close = near(F.col("x.sketch"), F.col("y.sketch")) if near is not None else F.lit(True)
-    rest = one.join(other, apart & once & close).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    more = confirm(rest.distinct().checkpoint())
+    hashed = F.xxhash64("id")
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
+    own = open_.join(payloads(open_.select("id").distinct()), "id")
+    columns = ["key", "asking_part", "part", "asks", "id", "component", "payload"]
+    asking = own.where("component <> main").withColumns({"asks": F.lit(True), "asking_part": F.pmod(hashed, "asking_parts"), "part": every("parts")})
+    others = own.withColumns({"asks": F.lit(False), "part": F.pmod(hashed, "parts"), "asking_part": every("asking_parts")})
+    batches = -(-open_.count() // BLOCK)
+    blocks = asking.select(columns).union(others.select(columns)).withColumn("batch", F.pmod(F.xxhash64("key", "asking_part", "part"), F.lit(batches)))
+    more = blocks.groupBy("batch").applyInPandas(_block_links(linked), "a bigint, b bigint")
     return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))

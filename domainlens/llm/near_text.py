@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,27 @@ def _shingle_sets(width: int):
         shingler = Shingler(width)
         for batch in batches:
             sets = [shingler(raw).view(np.int64) for raw in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "payload"])
+
+    return run
+
+
+def _sets_linked(similarity_pct: int):
+    """Which sets of one series are similar to which of another, by counting their common shingles."""
+
+    def run(one: pd.Series, other: pd.Series) -> np.ndarray:
+        sizes = np.array([len(s) for s in other])
+        held = np.concatenate(list(other))
+        order = np.argsort(held, kind="stable")
+        held, holder = held[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+        rows = []
+        for shingles in one:
+            first, last = np.searchsorted(held, shingles, "left"), np.searchsorted(held, shingles, "right")
+            counts = last - first
+            places = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+            both = np.bincount(holder[places], minlength=len(sizes))
+            rows.append(100 * both >= similarity_pct * (len(shingles) + sizes - both))
+        return np.array(rows)
 
     return run
 
@@ -104,7 +125,7 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 80, width: int = 5, i
 
     Equal sets are grouped first, whatever their number. One document of each
     goes on to the banded MinHash buckets (see ``linked_groups``); pairs whose
-    odd sketches are near are confirmed on their full sets.
+    odd sketches are near are confirmed on their full sets, whole texts always.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -116,20 +137,19 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 80, width: int = 5, i
     chosen = filled.join(firsts, ["id", "tag_1", "tag_2"], "left_semi")
     buckets = chosen.select(F.explode("bands").alias("key"), "id")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    def shingles_of(ids: DataFrame) -> DataFrame:
         ids = F.broadcast(ids) if fits_broadcast(ids, PICKED_MAX) else ids
-        full = docs.join(ids, "id", "left_semi").mapInArrow(_shingle_sets(width), "id bigint, shingles array<bigint>")
-        left = full.select(F.col("id").alias("a"), F.col("shingles").alias("_l"))
-        right = full.select(F.col("id").alias("b"), F.col("shingles").alias("_r"))
-        both = F.size(F.array_intersect("_l", "_r"))
-        return (
-            pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= similarity_pct * (F.size("_l") + F.size("_r") - both))
-            .select("a", "b")
-        )
-
-    groups = linked_groups(buckets, confirm, chosen.select("id", "sketch"), lambda a, b: sketches_near(a, b, similarity_pct / 100))
+        return docs.join(ids, "id", "left_semi").mapInArrow(_shingle_sets(width), "id bigint, payload array<bigint>")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        left, right = (chosen.select(F.col("id").alias(side), F.col("sketch").alias(f"_{side}")) for side in "ab")
+        near = pairs.join(left, "a").join(right, "b").where(sketches_near(F.col("_a"), F.col("_b"), similarity_pct / 100)).select("a", "b").checkpoint()
+        full = shingles_of(near.select(F.col("a").alias("id")).union(near.select("b")).distinct())
+        left, right = (full.select(F.col("id").alias(side), F.col("payload").alias(f"_{side}")) for side in "ab")
+        both = F.size(F.array_intersect("_a", "_b"))
+        return near.join(left, "a").join(right, "b").where(100 * both >= similarity_pct * (F.size("_a") + F.size("_b") - both)).select("a", "b")
+
+    groups = linked_groups(buckets, confirm, shingles_of, _sets_linked(similarity_pct))
     groups = groups.withColumnRenamed("id", "first")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("id"))
     return (

@@ -128,7 +128,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
         both = pairs.join(left, "a").join(right, "b").where(F.size("_l") == F.size("_r")).select("a", "b", "_l", "_r")
         return both.mapInArrow(_cosines, "a bigint, b bigint, cosine double").where(F.col("cosine") >= cosine).select("a", "b")
 
-    groups = linked_groups(buckets, confirm).checkpoint()
+    def linked(one: pd.Series, other: pd.Series) -> np.ndarray:
+        sizes = one.map(len).to_numpy()[:, None] == other.map(len).to_numpy()[None]
+        return np.stack(one) @ np.stack(other).T >= cosine if sizes.all() else np.array([[len(x) == len(y) and x @ y >= cosine for y in other] for x in one])
+
+    units = lambda ids: chosen.join(ids, "id", "left_semi").select("id", F.col("unit").alias("payload"))
+    groups = linked_groups(buckets, confirm, units, linked).checkpoint()
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id", ignore_index=True)
