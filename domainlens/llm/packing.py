@@ -15,6 +15,8 @@ from domainlens.operators.common import ensure_checkpoint_dir
 
 # Pieces packed together by one task.
 GROUP = 10_000
+# Emptiest bins among which the local search looks for changes.
+SEARCHED = 64
 # Texts tokenized at a time, so that a batch of long texts stays small in memory.
 TEXTS_AT_ONCE = 256
 
@@ -77,14 +79,23 @@ class Bins:
         self.items[b].append(item)
         self._file(b, self.free[b] - size)
 
+    def most_open(self, count: int) -> list[int]:
+        """Up to ``count`` bins that are neither full nor empty, emptiest first."""
+        found: list[int] = []
+        for free in range(self.capacity - 1, 0, -1):
+            found += sorted(self.at[free])
+            if len(found) >= count:
+                break
+        return found[:count]
+
     def take(self, item: int, size: int, b: int) -> None:
         self.items[b].remove(item)
         self._file(b, self.free[b] + size)
 
 
-def _improve(bins: Bins, sizes: list[int], source: int, tried: int = 64) -> bool:
+def _improve(bins: Bins, sizes: list[int], source: int, nearby: list[int]) -> bool:
     """Make one change that takes tokens out of ``source`` and fills a fuller bin; each raises the sum of squared fills."""
-    others = sorted((b for b in range(len(bins.free)) if b != source and 0 < bins.free[b] <= bins.free[source]), key=lambda b: (-bins.free[b], b))[:tried]
+    others = [b for b in nearby if b != source and bins.free[b] <= bins.free[source]]
     for item in sorted(bins.items[source], key=lambda i: (-sizes[i], i)):
         size = sizes[item]
         for b in others:
@@ -118,23 +129,21 @@ def _improve(bins: Bins, sizes: list[int], source: int, tried: int = 64) -> bool
 def pack(sizes: list[int], capacity: int) -> list[list[int]]:
     """Items of each bin, in as few bins as best fit and local search reach.
 
-    After best fit in falling size, the emptiest bin passes tokens to fuller
+    After best fit in falling size, the emptiest bins pass tokens to fuller
     ones: an item moves, or changes places with one or two smaller ones. The
-    search ends when the total needs every bin left or no change is possible.
+    search ends when the total needs every bin left, no change is possible, or
+    as many changes as items have been made.
     """
     bins = Bins(capacity)
     for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         bins.add(item, sizes[item], bins.tightest(sizes[item]))
     used, least = len(bins.free), -(-sum(sizes) // capacity)
-    while used > least:
-        source = max((b for b in range(len(bins.free)) if bins.items[b]), key=lambda b: (bins.free[b], b))
-        while bins.items[source] and _improve(bins, sizes, source):
-            pass
-        if bins.items[source]:
+    for _ in sizes:
+        nearby = bins.most_open(SEARCHED) if used > least else []
+        changed = next((b for b in nearby if _improve(bins, sizes, b, nearby)), None)
+        if changed is None:
             break
-        bins.at[capacity].discard(source)
-        bins.some &= ~(1 << capacity) if not bins.at[capacity] else -1
-        used -= 1
+        used -= not bins.items[changed]
     return [items for items in bins.items if items]
 
 
