@@ -55,7 +55,18 @@ CHROME_TAGS = frozenset(["nav", "footer"])
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADING_LEVEL = {f"h{i}": i for i in range(1, 7)}
 
-_HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+# Elements that may stand in a document's head; any other ends it.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+
+_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+
+
+def _raw_href(start_tag: str) -> str | None:
+    """The value of a start tag's first ``href`` attribute as written, entities included."""
+    for m in _ATTRIBUTE.finditer(start_tag, start_tag.index("<") + 2):
+        if m[1].lower() == "href":
+            return next((g for g in m.groups()[1:] if g is not None), None)
+    return None
 
 
 def _squash(s: str) -> str:
@@ -109,8 +120,8 @@ class PageParser(HTMLParser):
         self.block_order = 0
         self.hrefs: list[str] = []
         self.md = _Lines()
-        self.md_list: list[str] = []
-        self.link_stack: list[tuple[str | None, int]] = []
+        self.md_list: list[int | None] = []  # next number of each open ordered list, None for a bulleted one
+        self.link_stack: list[tuple[str | None, int, int]] = []
 
     # -- helpers -------------------------------------------------------------
     def _visible(self) -> bool:
@@ -124,8 +135,31 @@ class PageParser(HTMLParser):
     def _md_break(self) -> None:
         self.md.brk()
 
+    def _end_head(self) -> None:
+        """Authors may leave out ``</head>``: the first element or text of the body ends it."""
+        self.in_head = False
+        if "head" in self.stack:
+            self.stack.remove("head")
+
+    def _mark(self, marker: str, opens: bool) -> None:
+        """Write an emphasis marker; one that closes without text takes back the one that opened."""
+        if self.hidden or self.in_head:
+            return
+        if opens or not self.md.buf:
+            self.md.add(marker)
+            return
+        last = len(self.md.buf) - 1
+        while last > 0 and not self.md.buf[last].strip():
+            last -= 1
+        if self.md.buf[last] == marker:
+            del self.md.buf[last]
+        else:
+            self.md.add(marker)
+
     # -- parser callbacks ---------------------------------------------------------
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head and not self.hidden and tag not in HEAD_TAGS:
+            self._end_head()
         if tag in HIDDEN_TAGS:
             self.hidden += 1
             if tag not in VOID_TAGS:
@@ -144,16 +178,13 @@ class PageParser(HTMLParser):
             self.h1 = []
         if tag == "meta" and self.description is None:
             a = {k.lower(): v for k, v in attrs}
-            if (a.get("name") or "").lower() == "description" and a.get("content") is not None:
-                self.description = a.get("content")
+            if (a.get("name") or "").lower() == "description":
+                self.description = a.get("content") or ""
         if tag == "a":
-            raw = self.get_starttag_text() or ""
-            m = _HREF.search(raw)
-            href = None
-            if m:
-                href = next(g for g in m.groups() if g is not None)
+            href = _raw_href(self.get_starttag_text() or "<a")
+            if href is not None:
                 self.hrefs.append(href)
-            self.link_stack.append((href, len(self.md.buf)))
+            self.link_stack.append((href, len(self.md.buf), len(self.md.lines)))
         if tag in ("section", "div"):
             self.blocks.append([self.block_order, []])
             self.block_order += 1
@@ -162,12 +193,17 @@ class PageParser(HTMLParser):
             self._md_break()
             if tag in HEADING_LEVEL:
                 self.md.add("#" * HEADING_LEVEL[tag] + " ")
+            elif tag in ("ol", "ul"):
+                self.md_list.append(1 if tag == "ol" else None)
             elif tag == "li":
-                self.md.add("- ")
+                number = self.md_list[-1] if self.md_list else None
+                self.md.add("- " if number is None else f"{number}. ")
+                if number is not None:
+                    self.md_list[-1] = number + 1
         if tag in ("em", "i"):
-            self.md.add("*")
+            self._mark("*", True)
         if tag in ("strong", "b"):
-            self.md.add("**")
+            self._mark("**", True)
         if tag not in VOID_TAGS:
             self.stack.append(tag)
 
@@ -196,14 +232,17 @@ class PageParser(HTMLParser):
         if tag == "h1" and self.h1 is not None and not self.h1_done:
             self.h1_done = True
         if tag in ("em", "i"):
-            self.md.add("*")
+            self._mark("*", False)
         if tag in ("strong", "b"):
-            self.md.add("**")
+            self._mark("**", False)
+        if tag in ("ol", "ul") and self.md_list:
+            self.md_list.pop()
         if tag == "a" and self.link_stack:
-            href, start = self.link_stack.pop()
-            if href is not None and start <= len(self.md.buf):
-                label = "".join(self.md.buf[start:])
-                self.md.buf[start:] = [f"[{_squash(label)}]({href})"]
+            href, start, line = self.link_stack.pop()
+            label = _squash("".join(self.md.buf[start:]))
+            # A link around whole blocks leaves their text as it is.
+            if href is not None and label and line == len(self.md.lines):
+                self.md.buf[start:] = [f"[{label}]({href})"]
         if tag in BLOCK_TAGS:
             self._break()
             self._md_break()
@@ -218,14 +257,18 @@ class PageParser(HTMLParser):
             self.region_depth[tag] = max(0, self.region_depth[tag] - 1)
 
     def handle_data(self, data: str) -> None:
-        if not self._visible():
+        if self.stack and self.stack[-1] in ("script", "style"):
             return
         if self.title is not None and not self.title_done:
             self.title.append(data)
         if self.h1 is not None and not self.h1_done:
             self.h1.append(data)
-        if self.in_head:
+        if not self._visible():
             return
+        if self.in_head:
+            if "title" in self.stack or not data.strip():
+                return
+            self._end_head()
         self.all_text.add(data)
         for name, lines in self.regions.items():
             if self.region_depth[name] > 0 and self.chrome == 0:
@@ -251,7 +294,7 @@ class PageParser(HTMLParser):
         text = self.all_text.value()
         if main is None:
             main = text
-        md_lines = [ln for ln in self.md.value().split("\n") if ln.strip() not in ("", "-", "#")]
+        md_lines = [ln for ln in self.md.value().split("\n") if not re.fullmatch(r"-?|#+|\d+\.", ln.strip())]
 
         def _none(s: str | None) -> str | None:
             if s is None:

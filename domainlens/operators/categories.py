@@ -91,7 +91,7 @@ def category_site_report(
     ``listed`` (rank, domain) is the list the census master is built from. A
     site on it gets the master's values: its list rank, and the country by the
     master's precedence (WHOIS before the ccTLD's country). Otherwise rank is
-    NULL and the country prefers the ccTLD's country over WHOIS. TLD, TLD
+    NULL and the country is the ccTLD's, else the first that WHOIS gives. TLD, TLD
     type and the DNSSEC score are the same functions of the domain either
     way, so every site is resolved in one pass over the WHOIS and probe
     tables instead of building the master and a second resolution.
@@ -108,7 +108,7 @@ def category_site_report(
         F.when(hit, F.col("_m_rank")).cast("int").alias("rank"),
         "tld",
         "tld_type",
-        "country",
+        F.when(hit, F.col("country")).otherwise(F.coalesce("country", "s_code", "p_code")).alias("country"),
         "dnssec_score",
     )
 
@@ -132,8 +132,8 @@ def union_categories(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads that parse as a JSON object, with their route data."""
-    ok = payloads.filter(F.json_object_keys("payload").isNotNull())
+    """Payloads that parse as JSON of any kind, with their route data (NULL where there is none)."""
+    ok = payloads.filter(F.try_parse_json("payload").isNotNull())
     return ok.select(
         "request_id",
         "domain",

@@ -64,18 +64,22 @@ def robots_sitemaps(robots: DataFrame) -> DataFrame:
     )
 
 
+# What may stand before a document's root element: byte-order mark, declarations, instructions and comments.
+_XML_PROLOG = r"(?s)^\x{FEFF}?(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+"
+
+
 def sitemap_price_urls(sitemaps: DataFrame, keyword: str = "price") -> DataFrame:
     """``url/loc`` values of well-formed urlset bodies that contain ``keyword`` (case-sensitive), in order.
 
-    Sitemap indexes and malformed XML give nothing; ``from_xml`` returns NULL
-    for them instead of failing.
+    One row per location of each sitemap ``url``: ``url``, ``lpos`` and ``loc``.
+    The root element decides what is a urlset. Sitemap indexes and malformed
+    XML give nothing; ``from_xml`` returns NULL for them instead of failing.
     """
-    urlset = F.col("body").rlike(r"^\s*(<\?xml[^>]*\?>)?\s*(<!--.*?-->\s*)*<urlset[\s>]")
-    parsed = sitemaps.filter((F.col("status") == 200) & urlset).select(
-        "domain", "pos", F.from_xml("body", "url array<struct<loc: string>>")["url"].alias("urls")
-    )
-    locs = parsed.select("domain", "pos", F.posexplode("urls").alias("lpos", "u")).select(
-        "domain", "pos", "lpos", F.regexp_replace(F.col("u.loc"), r"^\s+|\s+$", "").alias("loc")
+    root = F.regexp_replace("body", _XML_PROLOG, "")
+    listed = sitemaps.filter(F.col("status") == 200).select("url", root.alias("root")).filter(F.col("root").rlike(r"^<urlset[\s>/]"))
+    parsed = listed.select("url", F.from_xml("root", "url array<struct<loc: string>>")["url"].alias("urls"))
+    locs = parsed.select("url", F.posexplode("urls").alias("lpos", "u")).select(
+        "url", "lpos", F.regexp_replace(F.col("u.loc"), r"^\s+|\s+$", "").alias("loc")
     )
     return locs.filter(F.col("loc").contains(keyword))
 
@@ -139,11 +143,10 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
     heads = responses.select("capture_id", "url", "fetched_at", "status")
     sitemap_heads = latest_by_url(heads.join(wanted, "url", "left_semi"))
     sitemap_latest = sitemap_heads.join(bodies_of(responses, sitemap_heads), "capture_id")
-    sitemaps = sitemap_refs.join(
-        sitemap_latest.select(F.col("url").alias("sitemap_url"), "status", "body"), "sitemap_url"
-    )
+    # Each sitemap is parsed once, however many robots files name it; only its price URLs meet them.
+    price_urls = sitemap_price_urls(sitemap_latest).withColumnRenamed("url", "sitemap_url")
     found = (
-        sitemap_price_urls(sitemaps)
+        sitemap_refs.join(price_urls, "sitemap_url")
         .groupBy("domain")
         .agg(F.array_sort(F.collect_list(F.struct("pos", "lpos", "loc"))).alias("f"))
         .select("domain", F.transform("f", lambda x: x["loc"]).alias("found_price_urls"))

@@ -73,7 +73,8 @@ def _python_list(values: pd.Series) -> pd.Series:
         except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             return None
         if isinstance(parsed, list) and all(x is None or isinstance(x, str) for x in parsed):
-            return parsed
+            # Escapes can spell half of a surrogate pair, which no string column can hold.
+            return [x if x is None else x.encode("utf-8", "replace").decode() for x in parsed]
         return None
 
     return values.map(one)
@@ -124,7 +125,7 @@ def upsert_source_profiles(existing: DataFrame | None, incoming: DataFrame) -> D
     """Per column, a non-NULL new value replaces the old one; '' and [] do overwrite.
 
     Columns other than the profile values (such as a stored update date) keep
-    their old value.
+    their old value; a domain that is new takes the incoming one.
     """
     if existing is None:
         return incoming
@@ -134,7 +135,8 @@ def upsert_source_profiles(existing: DataFrame | None, incoming: DataFrame) -> D
     joined = old.join(new, "domain", "full_outer")
     out = [F.col("domain"), F.coalesce(F.col("n.domain_id"), F.col("o.domain_id")).alias("domain_id")]
     out += [F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}")).alias(c) for c in values]
-    out += [F.col(f"o.{c}") for c in existing.columns if c not in {"domain", "domain_id", *values}]
+    others = [c for c in existing.columns if c not in {"domain", "domain_id", *values}]
+    out += [(F.when(F.col("o.domain").isNull(), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")) if c in incoming.columns else F.col(f"o.{c}")).alias(c) for c in others]
     return joined.select(*out)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,8 +43,6 @@ COUNTRY_COLUMNS = [
     "total_area", "population", "idd_code", "currency_code", "currency_name", "currency_symbol", "lang_code",
     "lang_name", "cctld",
 ]
-# Widest CSV row the domain-corpus reader looks into.
-CORPUS_MAX_FIELDS = 64
 
 
 def _strings(names: list[str]) -> str:
@@ -65,10 +64,13 @@ def read_landed_lines(spark: SparkSession, path: str, glob: str | None = None, e
     return lines_of_files(reader.load(path), encoding)
 
 
-def lines_of_files(binary_files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """Split rows of the ``binaryFile`` source (path, modificationTime, content) into numbered lines."""
+def lines_of_files(binary_files: DataFrame, encoding: str = "UTF-8", whole_path: bool = False) -> DataFrame:
+    """Split rows of the ``binaryFile`` source (path, modificationTime, content) into numbered lines.
+
+    ``file_name`` is the last part of the path, or all of it with ``whole_path``.
+    """
     files = binary_files.select(
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        (F.col("path") if whole_path else F.regexp_extract("path", r"([^/]*)$", 1)).alias("file_name"),
         F.decode("content", encoding).alias("text"),
         F.col("modificationTime").alias("landed_at"),
     )
@@ -143,10 +145,15 @@ def read_domain_corpus(spark: SparkSession, root: str, encoding: str = "UTF-8",
     """Domains of every CSV under ``root``: the column of each file's first header field containing 'domain'.
 
     Files may have different layouts; each file's own header decides the
-    column, and later headers are never read as data.
+    column, and later headers are never read as data. Files of one name in
+    different folders are told apart by their whole path, which ``file_name``
+    holds here.
     """
-    lines = read_landed_lines(spark, root, glob=glob, encoding=encoding, recursive=True)
-    names = [f"c{i}" for i in range(CORPUS_MAX_FIELDS)]
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    lines = lines_of_files(reader.load(root), encoding, whole_path=True)
+    # The widest header tells how many fields a line can need.
+    widest = lines.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
+    names = [f"c{i}" for i in range(widest)]
     fields = lines.select("file_name", "line_no", _fields(F.col("line"), names).alias("f0"))
     parsed = fields.select("file_name", "line_no", F.array(*[F.col(f"f0.{n}") for n in names]).alias("f"))
     headers = parsed.filter(F.col("line_no") == 1).select(
@@ -224,6 +231,7 @@ ZIP_LINE = T.StructType(
         T.StructField("line_no", T.LongType()),
         T.StructField("rank", T.StringType()),
         T.StructField("domain", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -231,23 +239,26 @@ ZIP_LINE = T.StructType(
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = []
+            name, rows = path.rsplit("/", 1)[-1], []
             try:
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     for member in zf.namelist():
                         with zf.open(member) as fh:
                             text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
-                            for n, rec in enumerate(csv.reader(text), start=1):
-                                rows.append((member, n, rec[0] if rec else None, rec[1] if len(rec) > 1 else None))
-            except zipfile.BadZipFile:
-                rows = []
-            yield pd.DataFrame(rows, columns=ZIP_LINE.fieldNames())
+                            for rec in csv.reader(text):
+                                rows.append((name, len(rows) + 1, rec[0] if rec else None, rec[1] if len(rec) > 1 else None, None))
+            except (zipfile.BadZipFile, zlib.error, EOFError, csv.Error) as error:
+                rows.append((name, None, None, None, str(error) or type(error).__name__))
+            yield pd.DataFrame(rows, columns=ZIP_LINE.fieldNames()).astype({"line_no": "Int64"})
 
 
 def read_zipped_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Zipped daily lists: one row per CSV line inside each archive (member name, line number, rank, domain).
+    """Zipped daily lists: one row per CSV line of each archive (file_name, line_no, rank, domain, error).
 
-    Each archive is unzipped by one task; a damaged archive gives no rows.
+    ``file_name`` is the archive's, which carries the provider and date; lines
+    are numbered through all its members. Each archive is unzipped by one task.
+    A damaged one gives the lines read before the damage and one row with the
+    ``error`` and no line number.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
     return files.mapInPandas(_unzip, ZIP_LINE)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_csv_table(df: DataFrame, path: str, by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """CSV with a header, arrays as JSON text; ``by`` writes one folder per value."""
-    writer = encode_list_columns(df).write.mode(mode).option("header", True)
+    """CSV with a header, arrays as JSON text; ``by`` writes one folder with one file per value."""
+    rows = encode_list_columns(df)
+    writer = (rows.repartition(*by).sortWithinPartitions(*by) if by else rows).write.mode(mode).option("header", True)
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)
@@ -64,7 +66,19 @@ def write_shards(df: DataFrame, path: str, shard: str = "shard", order: list[str
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The table at ``path``, or None where there is none yet: no folder, or one without any data file.
+
+    A first write that was stopped leaves such a folder, as does a first batch
+    without rows for a partitioned table.
+    """
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def upsert_partitioned(
@@ -87,7 +101,10 @@ def upsert_partitioned(
     staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
     try:
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-        staged = spark.read.parquet(staging).select(*existing.columns)
+        staged = read_parquet_or_none(spark, staging)
+        if staged is None:
+            return
+        staged = staged.select(*existing.columns)
         with_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
@@ -117,9 +134,15 @@ def upsert_partitioned_flat(
     """Replace rows of an unpartitioned table sharing ``keys`` with ``incoming``.
 
     With ``replace_keys_of``, every stored row whose keys appear there is
-    removed first, even if ``incoming`` has no row for it. The new state is
-    staged beside the table and then swapped in.
+    removed first, even if ``incoming`` has no row for it.
+
+    The new state is written whole beside the table, to ``<path>_next``, and
+    then over it. A run that stops in between leaves the table without its
+    success marker; the next run then first puts the whole copy in its place.
     """
+    staging = f"{path.rstrip('/')}_next"
+    if path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     incoming = incoming.dropDuplicates(keys)
     existing = read_parquet_or_none(spark, path)
     if existing is None:
@@ -128,12 +151,9 @@ def upsert_partitioned_flat(
     drop_keys = (replace_keys_of if replace_keys_of is not None else incoming).select(*keys)
     kept = existing.join(drop_keys.unionByName(incoming.select(*keys)).distinct(), keys, "left_anti")
     merged = kept.select(*existing.columns).unionByName(incoming.select(*existing.columns))
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    try:
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    finally:
-        remove_own_folder(spark, staging)
+    merged.write.mode("overwrite").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    remove_own_folder(spark, staging)
 
 
 # --- JDBC -------------------------------------------------------------------------------

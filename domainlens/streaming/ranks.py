@@ -129,6 +129,10 @@ def start_rank_ingest(
     return writer.start()
 
 
+# Hash buckets of the new-domain feed.
+DOMAIN_BUCKETS = 32
+
+
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The streamed history in the batch ingest's columns."""
     return spark.read.parquet(history_path).select(*R.HISTORY_COLUMNS)
@@ -143,7 +147,12 @@ def start_new_domains(
     max_files_per_trigger: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each cleaned domain to the registry feed the first time it lands."""
+    """Keep one row per cleaned domain with the earliest time at which any kept line of it landed.
+
+    Files can arrive in any order, so a line that landed earlier than those
+    seen before corrects its domain's row. The feed is stored in hash buckets
+    of domains; a micro-batch rewrites only those with new or corrected rows.
+    """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         lines = R.classify_lines(
@@ -153,7 +162,12 @@ def start_new_domains(
         ).filter(F.col("drop_reason").isNull())
         first = lines.groupBy("domain").agg(F.min("landed_at").alias("first_landed_at"))
         out = first.select("domain", domain_id("domain").alias("domain_id"), "first_landed_at")
-        sinks.append_new_keys(batch.sparkSession, out, registry_path, ["domain"])
+        known = sinks.read_parquet_or_none(batch.sparkSession, registry_path)
+        if known is not None:
+            seen = known.select("domain", F.col("first_landed_at").alias("_seen"))
+            out = out.join(seen, "domain", "left").filter("_seen IS NULL OR first_landed_at < _seen").drop("_seen")
+        out = out.withColumn("bucket", F.pmod(F.xxhash64("domain"), F.lit(DOMAIN_BUCKETS)).cast("int"))
+        sinks.upsert_partitioned(batch.sparkSession, out, registry_path, ["domain"], ["bucket"])
 
     stream = spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint_dir)

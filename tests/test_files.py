@@ -103,4 +103,5 @@ def test_zipped_lists(spark, scratch):
     with open(f"{scratch}/zips/broken.zip", "wb") as fh:
         fh.write(b"not a zip")
     got = sorted(map(tuple, files.read_zipped_lists(spark, f"{scratch}/zips").collect()))
-    assert got == [("top-1m.csv", 1, "1", "a.com"), ("top-1m.csv", 2, "2", "b.com")]
+    name = "tranco-2025-02-16.zip"
+    assert got == [("broken.zip", None, None, None, "File is not a zip file"), (name, 1, "1", "a.com", None), (name, 2, "2", "b.com", None)]
