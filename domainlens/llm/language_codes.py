@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 4096
+FEATURES = 2048
 # Most labelled texts that the classifiers are fitted on, over all languages together.
-MAX_FIT_TEXTS = 2400
+MAX_FIT_TEXTS = 1200
 RIDGE = 0.1
 # A text is ambiguous when the two nearest codewords are this close in mean loss.
 MIN_MARGIN = 0.05
@@ -33,7 +33,7 @@ class Grams:
         triples = pairs[:-1] + chars[2:] * np.uint32(0xC2B2AE3D) + np.uint32(0x27D4EB2F)
         mixed = np.concatenate((pairs, triples))
         mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-        counts = np.sqrt(np.bincount(mixed >> np.uint32(20), minlength=FEATURES)).astype(np.float32)
+        counts = np.sqrt(np.bincount(mixed >> np.uint32(21), minlength=FEATURES)).astype(np.float32)
         return counts / max(float(np.linalg.norm(counts)), 1e-9)
 
 
