@@ -379,7 +379,7 @@ def rank_volatility(history: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def _list_dates(history: DataFrame) -> DataFrame:
-    """Distinct list dates per provider with their neighbours and sequence number (small: one row per list)."""
+    """Distinct list dates per provider with their sequence number (small: one row per list)."""
     w = Window.partitionBy("provider").orderBy("data_date")
     return (
         history.select("provider", "data_date")
@@ -387,8 +387,6 @@ def _list_dates(history: DataFrame) -> DataFrame:
         .select(
             "provider",
             "data_date",
-            F.lag("data_date").over(w).alias("prev_date"),
-            F.lead("data_date").over(w).alias("next_date"),
             F.row_number().over(w).alias("list_no"),
         )
     )
@@ -397,52 +395,38 @@ def _list_dates(history: DataFrame) -> DataFrame:
 def list_entries_exits(history: DataFrame) -> DataFrame:
     """Per provider and list date with a previous list: listed, entered and exited domain counts.
 
-    A domain entered when its own previous appearance is not the provider's
-    previous list; it exited after a list when its next appearance is not the
-    provider's next list. One window per provider and domain, no self-join.
+    A domain stayed when its own previous appearance is the provider's
+    previous list. Who did not stay entered, and who was on the previous list
+    and did not stay exited, so the history is read once and only counts per
+    list meet their neighbours.
     """
-    dates = _list_dates(history)
-    w = Window.partitionBy("provider", "domain").orderBy("data_date")
-    rows = history.select("provider", "domain", "data_date").withColumns(
-        {
-            "own_prev": F.lag("data_date").over(w),
-            "own_next": F.lead("data_date").over(w),
-        }
+    own_prev = F.lag("data_date").over(Window.partitionBy("provider", "domain").orderBy("data_date"))
+    seen = history.select("provider", "data_date", own_prev.alias("own_prev"))
+    came_from = F.when(F.col("own_prev").isNotNull(), F.struct("own_prev", "n"))
+    lists = (
+        seen.groupBy("provider", "data_date", "own_prev")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("provider", "data_date")
+        .agg(F.sum("n").alias("n_listed"), F.map_from_entries(F.collect_list(came_from)).alias("came_from"))
     )
     # One row per provider and list day: thousands of rows after years of lists.
-    rows = rows.join(F.broadcast(dates), ["provider", "data_date"])
-    entered = F.col("prev_date").isNotNull() & (
-        F.col("own_prev").isNull() | (F.col("own_prev") != F.col("prev_date"))
-    )
-    exited = F.col("next_date").isNotNull() & (
-        F.col("own_next").isNull() | (F.col("own_next") != F.col("next_date"))
-    )
-    listed = rows.groupBy("provider", "data_date", "prev_date").agg(
-        F.count(F.lit(1)).alias("n_listed"), F.count_if(entered).alias("n_entered")
-    )
-    exits = (
-        rows.filter(exited)
-        .groupBy("provider", F.col("next_date").alias("data_date"))
-        .agg(F.count(F.lit(1)).alias("n_exited"))
-    )
-    return (
-        listed.filter(F.col("prev_date").isNotNull())
-        .join(exits, ["provider", "data_date"], "left")
-        .select(
-            "provider",
-            "data_date",
-            "prev_date",
-            "n_listed",
-            "n_entered",
-            F.coalesce("n_exited", F.lit(0)).cast("bigint").alias("n_exited"),
-        )
+    w = Window.partitionBy("provider").orderBy("data_date")
+    lists = lists.withColumns({"prev_date": F.lag("data_date").over(w), "prev_listed": F.lag("n_listed").over(w)})
+    stayed = F.coalesce(F.try_element_at("came_from", F.col("prev_date")), F.lit(0))
+    return lists.filter(F.col("prev_date").isNotNull()).select(
+        "provider",
+        "data_date",
+        "prev_date",
+        "n_listed",
+        (F.col("n_listed") - stayed).alias("n_entered"),
+        (F.col("prev_listed") - stayed).alias("n_exited"),
     )
 
 
 def presence_streaks(history: DataFrame) -> DataFrame:
     """Per provider and domain: lists carrying it and its longest run of consecutive lists (earliest on ties)."""
     # One row per provider and list day: thousands of rows after years of lists.
-    dates = _list_dates(history).select("provider", "data_date", "list_no")
+    dates = _list_dates(history)
     rows = history.select("provider", "domain", "data_date").join(F.broadcast(dates), ["provider", "data_date"])
     w = Window.partitionBy("provider", "domain").orderBy("list_no")
     runs = (
@@ -471,29 +455,31 @@ def presence_streaks(history: DataFrame) -> DataFrame:
 
 
 def provider_overlap(history: DataFrame) -> DataFrame:
-    """For each date and pair of providers listing that day: distinct domains of each and in common."""
-    per_list = history.groupBy("data_date", "provider").agg(F.count_distinct("domain").alias("n"))
-    a = per_list.select("data_date", F.col("provider").alias("provider_a"), F.col("n").alias("n_a"))
-    b = per_list.select("data_date", F.col("provider").alias("provider_b"), F.col("n").alias("n_b"))
-    pairs = a.join(b, "data_date").filter(F.col("provider_a") < F.col("provider_b"))
-    # Providers per domain and date form an array of at most len(PROVIDERS) items.
+    """For each date and pair of providers listing that day: distinct domains of each and in common.
+
+    Domains are counted by the set of providers that list them, of which a day
+    has a handful; all three numbers are sums over those sets.
+    """
     per_domain = history.groupBy("data_date", "domain").agg(F.array_sort(F.collect_set("provider")).alias("ps"))
-    common = (
-        per_domain.filter(F.size("ps") >= 2)
-        .select(
-            "data_date",
-            F.explode(
-                F.expr(
-                    "flatten(transform(sequence(0, size(ps) - 2), i -> "
-                    "transform(slice(ps, i + 2, size(ps)), q -> named_struct('a', ps[i], 'b', q))))"
-                )
-            ).alias("pair"),
-        )
-        .groupBy("data_date", F.col("pair.a").alias("provider_a"), F.col("pair.b").alias("provider_b"))
-        .agg(F.count(F.lit(1)).alias("n_common"))
-    )
-    return pairs.join(common, ["data_date", "provider_a", "provider_b"], "left").select(
-        "data_date", "provider_a", "provider_b", "n_a", "n_b", F.coalesce("n_common", F.lit(0)).alias("n_common")
+    per_set = per_domain.groupBy("data_date", "ps").agg(F.count(F.lit(1)).alias("n"))
+    days = per_set.groupBy("data_date").agg(F.collect_list(F.struct("ps", "n")).alias("sets"))
+    days = days.withColumn("listing", F.array_distinct(F.flatten("sets.ps")))
+    pairs = days.withColumn("provider_a", F.explode("listing")).withColumn("provider_b", F.explode("listing"))
+
+    def listed_by(*providers: str) -> Column:
+        def n(s: Column) -> Column:
+            held = [F.array_contains(s.ps, F.col(p)) for p in providers]
+            return F.when(held[0] & held[-1], s.n).otherwise(0)
+
+        return F.aggregate("sets", F.lit(0).cast("bigint"), lambda total, s: total + n(s))
+
+    return pairs.filter(F.col("provider_a") < F.col("provider_b")).select(
+        "data_date",
+        "provider_a",
+        "provider_b",
+        listed_by("provider_a").alias("n_a"),
+        listed_by("provider_b").alias("n_b"),
+        listed_by("provider_a", "provider_b").alias("n_common"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from domainlens.operators import census as C
 from domainlens.operators import ranks as R
+from domainlens.plans.ranks import history
 from domainlens.sources.tables import Tables
 
 LIST_DATE = "2025-02-16"
@@ -19,8 +20,7 @@ PROVIDER = "tranco"
 
 def listed(spark: SparkSession, tables_dir: str, provider: str = PROVIDER, list_date: str = LIST_DATE) -> DataFrame:
     """The listed domains: rank and domain of one provider's list on one date."""
-    t = Tables(spark, tables_dir)
-    hist = R.ingest_rank_lists(R.provider_lines(t.rank_rows, provider), R.provider_lines(t.majestic_rows, provider))
+    hist = history(spark, tables_dir, provider=provider)
     return R.list_rows(hist, provider, list_date).select("rank", "domain")
 
 
@@ -136,8 +136,7 @@ def top_tlds(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
 
 
 def tld_counts_top_n(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    hist = R.ingest_rank_lists(R.provider_lines(t.rank_rows, PROVIDER), R.provider_lines(t.majestic_rows, PROVIDER))
+    hist = history(spark, tables_dir, provider=PROVIDER)
     return C.tld_counts(R.top_n_domains(hist, PROVIDER, n, None))
 
 

@@ -17,10 +17,21 @@ from domainlens.sources.tables import Tables
 
 LIST_DATE = "2025-02-16"
 LIST_FILE = "tranco-top-1m-2025-02-16.csv"
+# Session setting that names a stored rank history, partitioned by provider and date, to read instead of landed lines.
+STORED_HISTORY = "domainlens.rank_history"
 
 
 def history(spark: SparkSession, tables_dir: str, default_date: str = R.DEFAULT_LIST_DATE, provider: str | None = None) -> DataFrame:
-    """The validated rank history; with ``provider``, only that provider's files are read."""
+    """The validated rank history; with ``provider``, only that provider's files are read.
+
+    Where the session setting ``domainlens.rank_history`` names the table that
+    the ingest job keeps, that is read, and filters on provider and date skip
+    whole partitions. Otherwise the landed lines are parsed.
+    """
+    stored = spark.conf.get(STORED_HISTORY, None)
+    if stored:
+        rows = spark.read.parquet(stored).select(*R.HISTORY_COLUMNS)
+        return rows if provider is None else rows.filter(F.col("provider") == provider)
     t = Tables(spark, tables_dir)
     rank_rows, majestic_rows = t.rank_rows, t.majestic_rows
     if provider is not None:

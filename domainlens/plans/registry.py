@@ -12,7 +12,7 @@ from domainlens.operators import categories as K
 from domainlens.operators import pricing as P
 from domainlens.operators import ranks as R
 from domainlens.operators import registry as G
-from domainlens.plans.ranks import LIST_FILE
+from domainlens.plans.ranks import LIST_FILE, history
 from domainlens.sources.tables import Tables
 
 RUN_TS = "2025-03-01T00:00:00Z"
@@ -21,7 +21,7 @@ RUN_TS = "2025-03-01T00:00:00Z"
 def seen_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every domain of the ingested rank lists and of the source profiles."""
     t = Tables(spark, tables_dir)
-    ranked = R.ingest_rank_lists(t.rank_rows, t.majestic_rows).select("domain")
+    ranked = history(spark, tables_dir).select("domain")
     profiled = t.source_profiles.select(trim_ws("domain").alias("domain")).filter(F.coalesce(F.col("domain"), F.lit("")) != "")
     return ranked.unionByName(profiled)
 
@@ -52,7 +52,7 @@ def domain_profile(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -
     ``domain`` never multiply rows.
     """
     t = Tables(spark, tables_dir)
-    hist = R.ingest_rank_lists(t.rank_rows, t.majestic_rows)
+    hist = history(spark, tables_dir)
     registry = G.register_domains(None, seen_domains(spark, tables_dir), run_ts)
     latest = hist.groupBy("domain").agg(
         *[F.max(F.when(F.col("provider") == p, F.struct("data_date", "rank")))["rank"].alias(f"latest_{p}_rank") for p in R.PROVIDERS],
