@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from domainlens.operators import census as C
-from domainlens.operators.common import ensure_checkpoint_dir
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir
 
 # Path of the category payload's route data.
 ROUTE = "routes/domains/feedback/$domain"
@@ -178,7 +178,13 @@ def taxonomy_nodes(payloads: DataFrame) -> DataFrame:
 
 
 def category_hierarchy(categories: DataFrame, nodes: DataFrame) -> DataFrame:
-    """domain, category_id, category and super_category; a root is its own parent."""
+    """domain, category_id, category and super_category; a root is its own parent.
+
+    A taxonomy has few nodes and some hold very many domains, so the nodes are
+    checkpointed, counted and broadcast within the usual bound.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
+    nodes = broadcast_if_small(nodes.checkpoint())
     n = nodes.select(
         F.col("id").alias("category_id"),
         F.col("name").alias("_node_name"),

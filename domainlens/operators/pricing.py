@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from domainlens.functions.domains import domain_id, utc_date
 from domainlens.functions.html import parse_pages
 from domainlens.functions.language import with_language
-from domainlens.operators.common import broadcast_if_small, fits_broadcast, last_by_line
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir, fits_broadcast, last_by_line
 
 # Keywords of price links, in the order they are looked for.
 PRICE_LINK_KEYWORDS = ("price", "pricing", "purchase", "premium", "upgrade")
@@ -114,15 +114,18 @@ def _url_shaped(scheme: str, *paths: str) -> Column:
 CAPTURE_ID_BROADCAST_ROWS = 4_000_000
 
 
-def bodies_of(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """capture_id and body of the captures whose ids are in ``chosen``.
+def with_bodies(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``chosen`` captures with their ``body``.
 
     Captures are chosen on their small columns first; this reads the bodies of
     only those back from the scan, by a broadcast semi-join when the ids are
     within ``CAPTURE_ID_BROADCAST_ROWS``, so other bodies never enter a shuffle.
+    The choice is checkpointed: it runs once, for the size check and the result.
     """
+    ensure_checkpoint_dir(responses.sparkSession)
+    chosen = chosen.checkpoint()
     ids = broadcast_if_small(chosen.select("capture_id"), CAPTURE_ID_BROADCAST_ROWS)
-    return responses.select("capture_id", "body").join(ids, "capture_id", "left_semi")
+    return chosen.join(responses.select("capture_id", "body").join(ids, "capture_id", "left_semi"), "capture_id")
 
 
 def discover_price_links(responses: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
     robots files and fallback URLs are picked out by a row filter. Sitemaps
     are found by a semi-join on the URLs the robots files name, run over the
     captures without their bodies; the bodies of the chosen captures are then
-    picked out of the scan by capture id (``bodies_of``), so the page bodies of
+    picked out of the scan by capture id (``with_bodies``), so the page bodies of
     other captures never enter a shuffle.
     """
     robots_caps = responses.filter(_url_is(("http://", "/robots.txt")))
@@ -142,7 +145,7 @@ def discover_price_links(responses: DataFrame) -> DataFrame:
     wanted = sitemap_refs.select(F.col("sitemap_url").alias("url")).distinct()
     heads = responses.select("capture_id", "url", "fetched_at", "status")
     sitemap_heads = latest_by_url(heads.join(wanted, "url", "left_semi"))
-    sitemap_latest = sitemap_heads.join(bodies_of(responses, sitemap_heads), "capture_id")
+    sitemap_latest = with_bodies(responses, sitemap_heads)
     # Each sitemap is parsed once, however many robots files name it; only its price URLs meet them.
     price_urls = sitemap_price_urls(sitemap_latest).withColumnRenamed("url", "sitemap_url")
     found = (
@@ -202,7 +205,7 @@ def pick_pricing_endpoint(responses: DataFrame) -> DataFrame:
 
     Returns domain, url, capture_id, status, fetched_at and html (the body, only when status is 200).
     The endpoint is chosen on small columns; only the chosen capture's body is
-    read back (``bodies_of``).
+    read back (``with_bodies``).
     """
     latest = latest_by_url(responses.filter(_url_shaped("https://", "/pricing", "/price-plan")).drop("body"))
     domains = responses.select("domain").distinct()
@@ -216,7 +219,7 @@ def pick_pricing_endpoint(responses: DataFrame) -> DataFrame:
         F.col("b.status").alias("status"),
         F.col("b.fetched_at").alias("fetched_at"),
     )
-    return chosen.join(bodies_of(responses, chosen), "capture_id").select(
+    return with_bodies(responses, chosen).select(
         "domain",
         "url",
         "capture_id",
@@ -331,7 +334,7 @@ def first_pricing_captures(responses: DataFrame) -> DataFrame:
         F.col("f.url").alias("url"),
         F.col("f.fetched_at").alias("fetched_at"),
     )
-    return chosen.join(bodies_of(responses, chosen), "capture_id").select(
+    return with_bodies(responses, chosen).select(
         "domain", "capture_id", "url", "fetched_at", F.col("body").alias("html")
     )
 

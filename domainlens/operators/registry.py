@@ -179,18 +179,18 @@ def resume_after_log(numbered: DataFrame, log: DataFrame | None, size: int = 100
 
 # --- captured rank API ----------------------------------------------------------------------
 
-RANK_PAYLOAD_SCHEMA = "struct<domain: string, ranks: array<struct<date: string, rank: int>>>"
+RANK_PAYLOAD_SCHEMA = "struct<domain: string, ranks: array<struct<date: string, rank: string>>>"
 
 
 def api_rank_history(payloads: DataFrame) -> DataFrame:
-    """One dated rank row per domain and day from each domain's latest usable payload."""
+    """One dated rank row per domain and day from each domain's latest usable payload; ranks may be numbers or numeric text."""
     usable = payloads.filter((F.col("status") == 200) & F.json_object_keys("payload").isNotNull())
     latest = usable.groupBy("domain").agg(
         F.max(F.struct("requested_at", "request_id", "payload")).alias("l")
     )
     ranks = latest.select("domain", F.from_json(F.col("l.payload"), RANK_PAYLOAD_SCHEMA)["ranks"].alias("ranks"))
     items = ranks.select("domain", F.posexplode("ranks").alias("pos", "r")).select(
-        "domain", "pos", F.try_to_date(F.col("r.date"), "yyyy-MM-dd").alias("date"), F.col("r.rank").alias("rank")
+        "domain", "pos", F.try_to_date(F.col("r.date"), "yyyy-MM-dd").alias("date"), F.col("r.rank").try_cast("double").try_cast("int").alias("rank")
     )
     items = items.filter(F.col("date").isNotNull() & F.col("rank").isNotNull())
     first = items.groupBy("domain", "date").agg(F.min_by("rank", "pos").alias("rank"))

@@ -99,7 +99,7 @@ def run_census(spark: SparkSession, tables_dir: str, out_root: str, list_date: s
 def run_category_reports(spark: SparkSession, tables_dir: str, out_root: str) -> None:
     """One CSV with a header per category."""
     report = category_plan.category_site_report(spark, tables_dir)
-    sinks.write_csv_table(report, _out(out_root, "category_reports"), by=["category"])
+    sinks.write_csv_table(report, _out(out_root, "category_reports"), by=["category"], order=["category_rank", "domain"])
 
 
 def run_pricing(spark: SparkSession, tables_dir: str, out_root: str) -> None:

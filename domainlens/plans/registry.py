@@ -73,7 +73,7 @@ def domain_profile(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -
     chosen = home.groupBy("domain").agg(F.max(F.struct("fetched_at", "capture_id")).alias("p")).select(
         "domain", F.col("p.capture_id").alias("capture_id")
     )
-    page = chosen.join(P.bodies_of(t.http_responses, chosen), "capture_id")
+    page = P.with_bodies(t.http_responses, chosen)
     meta = parse_pages(page, body="body", keep=["domain"], fields=["page_title", "page_description"]).select("domain", "page_title", "page_description")
     payloads = t.category_payloads
     industry = (

@@ -35,10 +35,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_csv_table(df: DataFrame, path: str, by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """CSV with a header, arrays as JSON text; ``by`` writes one folder with one file per value."""
+def write_csv_table(df: DataFrame, path: str, by: list[str] | None = None, mode: str = "overwrite", order: list[str] | None = None) -> None:
+    """CSV with a header, arrays as JSON text; ``by`` writes one folder with one file per value, its rows in ``order``."""
     rows = encode_list_columns(df)
-    writer = (rows.repartition(*by).sortWithinPartitions(*by) if by else rows).write.mode(mode).option("header", True)
+    writer = (rows.repartition(*by).sortWithinPartitions(*by, *(order or [])) if by else rows).write.mode(mode).option("header", True)
     if by:
         writer = writer.partitionBy(*by)
     writer.csv(path)

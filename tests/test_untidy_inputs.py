@@ -104,3 +104,18 @@ def test_first_sighting_is_the_earliest_in_any_order(spark, scratch):
         streaming.start_new_domains(spark, f"{scratch}/landing", f"{scratch}/feed", f"{scratch}/checkpoint").awaitTermination()
     (row,) = spark.read.parquet(f"{scratch}/feed").collect()
     assert str(row.first_landed_at) == "2025-01-02 00:00:00"
+
+
+def test_ranks_written_as_text_or_fractions(spark):
+    payload = '{"ranks":[{"date":"2025-01-01","rank":"7"},{"date":"2025-01-02","rank":5.0},{"date":"2025-01-03","rank":"none"},{"date":"2025-01-04","rank":3}]}'
+    rows = spark.createDataFrame([(1, "a", 200, 1, payload)], "request_id long, domain string, status int, requested_at int, payload string")
+    assert [(r.date.day, r.rank) for r in registry.api_rank_history(rows).orderBy("date").collect()] == [(1, 7), (2, 5), (4, 3)]
+
+
+def test_reports_are_one_ordered_file_per_category(spark, scratch):
+    rows = spark.createDataFrame([(f"c{i % 3}", 100 - i) for i in range(90)], "category string, category_rank int").repartition(7)
+    sinks.write_csv_table(rows, f"{scratch}/csv", by=["category"], order=["category_rank"])
+    for i in range(3):
+        (name,) = [f for f in os.listdir(f"{scratch}/csv/category=c{i}") if f.endswith(".csv")]
+        ranks = [int(line) for line in open(f"{scratch}/csv/category=c{i}/{name}").read().split()[1:]]
+        assert len(ranks) == 30 and ranks == sorted(ranks)
