@@ -12,8 +12,10 @@ WINDOW = 5
 # A document fails a rule beyond these shares of its words or lines.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
-# A host is poor when its shrunken failure rate is above this.
+# A host is poor when its shrunken failure rate is above this,
 MAX_HOST_FAILURES = 0.5
+# or above the mean of all documents by this many standard deviations (19 times in 20 not by chance).
+CLEARLY_ABOVE = 1.645
 
 
 def _once(value: Column, use) -> Column:
@@ -62,11 +64,12 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def host_rates(hosts: DataFrame) -> DataFrame:
-    """Add ``failure_rate`` to ``hosts(n, failed)``: failures shrunk towards the mean by a beta prior.
+    """Add ``failure_rate`` and ``poor`` to ``hosts(n, failed)``: failures shrunk towards the mean by a beta prior.
 
     The prior is fitted to the hosts themselves by the moments of their rates,
     weighted by documents. When rates vary no more than chance explains, the
-    prior is strong and every host gets nearly the mean.
+    prior is strong, every host gets nearly the mean and none stands out. A host
+    is poor when most of its documents fail, or clearly more than elsewhere.
     """
     total = hosts.agg(F.sum("n").alias("n"), F.sum("failed").alias("f"), F.count("*").alias("k"), F.sum(F.col("failed") ** 2 / F.col("n")).alias("sq")).first()
     n, k = total.n or 0, total.k
@@ -75,7 +78,11 @@ def host_rates(hosts: DataFrame) -> DataFrame:
     noise = mean * (1 - mean) * k / n if n else 0.0
     between = max(spread - noise, 1e-6)
     strength = max(mean * (1 - mean) / between - 1, 1.0)
-    return hosts.withColumn("failure_rate", (F.col("failed") + F.lit(mean * strength)) / (F.col("n") + F.lit(strength)))
+    rate = F.col("failure_rate")
+    error = F.sqrt(rate * (1 - rate) / (F.col("n") + F.lit(strength + 1)))
+    return hosts.withColumn("failure_rate", (F.col("failed") + F.lit(mean * strength)) / (F.col("n") + F.lit(strength))).withColumn(
+        "poor", (rate > MAX_HOST_FAILURES) | (rate - CLEARLY_ABOVE * error > mean)
+    )
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -85,7 +92,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``base_failed`` (under 10 words, or over 20 % of words repeated),
     ``rule_failed`` (that, many symbols or many repeated lines),
     ``host_failure_rate`` and ``kept``. A document that fails the base rules
-    goes; from a poor host, one that fails any rule goes too. Documents that
+    goes; from a poor host (see ``host_rates``), one that fails any rule goes too. Documents that
     pass every rule stay whatever their host. A null host is a host of its own;
     repeated ids are judged row by row.
     """
@@ -95,11 +102,11 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rule = F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words")) | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES * F.col("n_lines"))
     judged = counts.withColumn("base_failed", base).withColumn("rule_failed", rule).checkpoint()
     hosts = judged.groupBy(F.col("_host").alias("host")).agg(F.count("*").alias("n"), F.sum(F.col("rule_failed").cast("bigint")).alias("failed")).checkpoint()
-    rates = broadcast_if_small(host_rates(hosts).select("host", F.col("failure_rate").alias("host_failure_rate")))
-    kept = ~F.col("base_failed") & ~(F.col("rule_failed") & (F.col("host_failure_rate") > MAX_HOST_FAILURES))
+    rates = broadcast_if_small(host_rates(hosts).select("host", F.col("failure_rate").alias("host_failure_rate"), "poor"))
+    kept = ~F.col("base_failed") & ~(F.col("rule_failed") & F.col("poor"))
     return (
         judged.join(rates, F.col("_host").eqNullSafe(F.col("host")), "left")
         .withColumn("kept", kept)
-        .drop("_host", "host")
+        .drop("_host", "host", "poor")
         .withColumnRenamed("_id", id_col)
     )
