@@ -13,6 +13,8 @@ from domainlens.operators.common import ensure_checkpoint_dir
 
 # Items on either side of one block of comparisons.
 BLOCK = 512
+# Buckets of at most this many items are compared several to a batch, since handing over each one costs time.
+SHARED = 64
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -73,10 +75,12 @@ def linked_groups(
     Items are first compared with one member of each of their buckets, drawn
     anew for every bucket, which joins most of a large group in linear work.
     Then the items that are still apart from their bucket's main component are
-    compared with all others of the bucket, in blocks of at most ``BLOCK`` by
-    ``BLOCK`` items that any task can take. Only links leave a block, at most
-    one from an item to each component, so no group is listed pair by pair and
-    none that could join two components is missed.
+    compared with all others of the bucket, in blocks of about ``BLOCK`` by
+    ``BLOCK`` items. A block is handed over by itself, and only small buckets
+    share a batch, so what is in memory at once doesn't grow with a bucket.
+    Only links leave a block, at most one from an item to each component, so no
+    group is listed pair by pair and none that could join two components is
+    missed.
     """
     ensure_checkpoint_dir(buckets.sparkSession)
     # The smallest id after an exclusive-or with the bucket's own key is a different member in each bucket.
@@ -89,17 +93,18 @@ def linked_groups(
     placed = shared.where("n > 2").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mains = parts.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
-    sides = mains.select("key", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("asking_parts"), F.ceil(F.col("n") / BLOCK).alias("parts"))
+    sides = mains.select("key", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("asking_parts"), F.ceil(F.col("n") / BLOCK).alias("parts"), (F.col("n") <= SHARED).alias("small"))
     open_ = placed.join(sides, "key").checkpoint()
     if open_.isEmpty():
         return found
     hashed = F.xxhash64("id")
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
     own = open_.join(payloads(open_.select("id").distinct()), "id")
-    columns = ["key", "asking_part", "part", "asks", "id", "component", "payload"]
+    columns = ["key", "small", "asking_part", "part", "asks", "id", "component", "payload"]
     asking = own.where("component <> main").withColumns({"asks": F.lit(True), "asking_part": F.pmod(hashed, "asking_parts"), "part": every("parts")})
     others = own.withColumns({"asks": F.lit(False), "part": F.pmod(hashed, "parts"), "asking_part": every("asking_parts")})
-    batches = -(-open_.count() // BLOCK)
-    blocks = asking.select(columns).union(others.select(columns)).withColumn("batch", F.pmod(F.xxhash64("key", "asking_part", "part"), F.lit(batches)))
+    batches = -(-open_.where("small").count() // BLOCK) or 1
+    block = F.xxhash64("key", "asking_part", "part")
+    blocks = asking.select(columns).union(others.select(columns)).withColumn("batch", F.when(F.col("small"), F.pmod(block, F.lit(batches))).otherwise(block))
     more = blocks.groupBy("batch").applyInPandas(_block_links(linked), "a bigint, b bigint")
     return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
