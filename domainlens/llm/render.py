@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S)
+# Only a quote right after an equals sign opens a value that may hold ">"; a stray one is part of the tag.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)>|<[!?/][^>]*+>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -19,6 +20,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is never shown; the first three hold text that is not markup.
 RAW = frozenset(("script", "style", "title"))
 UNSEEN = RAW | frozenset(("head", "template", "noscript", "datalist", "noframes", "object", "iframe", "canvas", "audio", "video"))
+# Elements that may stand in a page's head; any other, and any text, ends it.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 # Elements that start a new line; those in SPACED also stand off by an empty line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body div section article main aside header footer nav address form li dt dd figcaption details summary center legend dialog".split())
@@ -77,10 +80,15 @@ def parse(html: str) -> Element:
             if open_[i].tag in limits:
                 return
 
+    def write(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            open_.pop()
+        open_[-1].children.append(text)
+
     at = 0
     while match := _TAG.search(html, at):
         if match.start() > at:
-            open_[-1].children.append(html[at : match.start()])
+            write(html[at : match.start()])
         at = match.end()
         if not match[2]:
             continue
@@ -88,7 +96,7 @@ def parse(html: str) -> Element:
         if match[1]:
             end((tag,), () if tag in ("table", "body", "html") else ("td", "th", "table") if tag not in ("td", "th", "tr", "thead", "tbody", "tfoot") else ("table",))
             continue
-        if open_[-1].tag == "head" and (tag in BLOCKS or tag in ("a", "span", "b", "i", "img")):
+        if open_[-1].tag == "head" and tag not in HEAD_TAGS and tag != "html":
             open_.pop()
         if tag in BLOCKS and tag not in ("html", "body"):
             end(*BLOCK_ENDS)
@@ -109,7 +117,7 @@ def parse(html: str) -> Element:
             at = close.end() if close else len(html)
         elif tag not in VOID and len(open_) < MAX_DEPTH:
             open_.append(element)
-    open_[-1].children.append(html[at:])
+    write(html[at:])
     return root
 
 

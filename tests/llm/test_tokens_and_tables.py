@@ -121,6 +121,14 @@ def test_page_layout():
     assert render.page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_untidy_pages_keep_their_text():
+    assert render.page_text('<li class="a"">One</li><li class="a"">Two</li>') == "One\nTwo"
+    assert render.page_text("""<p title='a > b' id = "x>y" lang=a"b>One</p><p class="open>Two</p>""") == "One\n\nTwo"
+    for start in ("Hello ", "<strong>Hello</strong> ", "<em>Hello</em> ", "<font size=2>Hello "):
+        assert render.page_text(f"<html><head><title>no</title>\n<meta name=x>{start}<b>you</b><p>there") == "Hello you\n\nthere"
+    assert render.page_text("<head><title>no</title><style>no</style></head>Hello") == "Hello"
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
     for _, stage in corpus_pipeline.STAGES[:3]:
