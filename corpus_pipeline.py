@@ -21,9 +21,12 @@ PICKED_MAX = 1_000_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop documents in no known language: null texts, texts without a letter and texts unlike every labelled language.
+
+    When no document is labelled, all texts with a letter stay.
+    """
     model = language_codes.fit_language_model(docs)
-    return language_codes.detect_languages(docs, model).where(F.col("lang_pred") != language_codes.UNKNOWN).select(*docs.columns)
+    return language_codes.detect_languages(docs, model).where(~F.col("rejected")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ MAX_FIT_TEXTS = 1200
 RIDGE = 0.1
 # A text is ambiguous when the two nearest codewords are this close in mean loss.
 MIN_MARGIN = 0.05
+# A text is in none of the languages when even the nearest codeword has a higher mean loss; votes of zero lose 1.
+MAX_LOSS = 0.9
 UNKNOWN = "und"
 
 
@@ -46,15 +48,15 @@ class LanguageModel:
     weights: np.ndarray
     trust: np.ndarray
 
-    def decode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Nearest codeword, its score, and whether the choice is ambiguous, for each feature row."""
+    def decode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Nearest codeword, its score, whether the choice is ambiguous, and whether no codeword is near, for each feature row."""
         votes = np.clip(rows @ self.weights, -1.5, 1.5)
         losses = (np.exp(-votes[:, None, :] * self.codes[None]) * self.trust).sum(axis=2)
         best = losses.argmin(axis=1)
         odds = np.exp(-8 * (losses - losses.min(axis=1, keepdims=True)))
         ranked = np.sort(losses, axis=1)
         close = ranked[:, 1] - ranked[:, 0] < MIN_MARGIN if losses.shape[1] > 1 else np.zeros(len(rows), bool)
-        return best, 1 / odds.sum(axis=1), close
+        return best, 1 / odds.sum(axis=1), close, ranked[:, 0] > MAX_LOSS
 
 
 def codewords(count: int) -> np.ndarray:
@@ -106,27 +108,29 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to every row, from its whole text alone.
+    """Add ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``rejected`` to every row, from its whole text alone.
 
     A text that is null or has no letter gets ``und`` with score 0, as does
-    every text when there is no model. Existing columns of those names are
-    replaced.
+    every text when there is no model. ``rejected`` tells texts without a letter
+    and texts unlike all languages of the model; without a model only the
+    former. Existing columns of those names are replaced.
     """
-    names = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
+    names = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous", "rejected")]
+    has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if model is None:
-        return docs.select(*names, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+        return docs.select(*names, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"), (~has_letter).alias("rejected"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = Grams()
         for batch in batches:
-            lettered = np.array(batch.column(1).fill_null(False), dtype=bool)
+            lettered = np.array(batch.column(1), dtype=bool)
             texts = batch.column(0).cast(pa.binary()).to_pylist()
-            best, score, close = model.decode(np.array([grams(raw) for raw in texts], dtype=np.float32).reshape(len(texts), FEATURES))
+            best, score, close, far = model.decode(np.array([grams(raw) for raw in texts], dtype=np.float32).reshape(len(texts), FEATURES))
             names_ = [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)]
-            columns = [pa.array(names_, pa.string()), pa.array(np.where(lettered, score, 0.0).astype(np.float64)), pa.array(close | ~lettered)]
+            columns = [pa.array(names_, pa.string()), pa.array(np.where(lettered, score, 0.0).astype(np.float64)), pa.array(close | ~lettered), pa.array(far | ~lettered)]
             kept = [batch.column(i) for i in range(2, batch.num_columns)]
-            yield pa.RecordBatch.from_arrays([*kept, *columns], names=[*names, "lang_pred", "score", "ambiguous"])
+            yield pa.RecordBatch.from_arrays([*kept, *columns], names=[*names, "lang_pred", "score", "ambiguous", "rejected"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema)
-    fed = docs.select(F.col(text_col).alias("_text"), F.col(text_col).rlike(r"\p{L}").alias("_lettered"), *names)
-    return fed.mapInArrow(run, f"{fields}, lang_pred string, score double, ambiguous boolean")
+    fed = docs.select(F.col(text_col).alias("_text"), has_letter.alias("_lettered"), *names)
+    return fed.mapInArrow(run, f"{fields}, lang_pred string, score double, ambiguous boolean, rejected boolean")

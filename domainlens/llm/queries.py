@@ -42,7 +42,7 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     docs = load(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     model = language_codes.fit_language_model(docs.where(~held_out))
-    return language_codes.detect_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+    return language_codes.detect_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text", "rejected")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,6 +129,17 @@ def test_untidy_pages_keep_their_text():
     assert render.page_text("<head><title>no</title><style>no</style></head>Hello") == "Hello"
 
 
+def test_pipeline_drops_texts_in_no_known_language(spark, sf001):
+    clean = spark.read.parquet(f"{sf001}/documents.parquet").where(F.col("text").rlike(r"\p{L}"))
+    # Texts made up for this test, in scripts that no labelled document uses, and one without a letter.
+    other = ["Это простой русский текст о погоде и городах. " * 5, "这是一个关于天气和城市的简单中文文本。" * 5, "12 + 3"]
+    docs = clean.unionByName(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(other)], "doc_id bigint, text string"), allowMissingColumns=True)
+    kept = corpus_pipeline.known_language(spark, docs, sf001)
+    assert kept.where("doc_id < 0").isEmpty() and kept.count() == clean.count()
+    unlabelled = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), sf001)
+    assert {r.doc_id for r in unlabelled.where("doc_id < 0").collect()} == {-1, -2} and unlabelled.count() == clean.count() + 2
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
     for _, stage in corpus_pipeline.STAGES[:3]:
