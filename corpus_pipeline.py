@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from domainlens.llm import credentials, language_codes, mixing, near_text, packing, training_order
 from domainlens.llm.queries import SEQUENCE_TOKENS, rising_weights, tokenizer_path
 from domainlens.llm.words import words
-from domainlens.operators.common import broadcast_if_small
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir
 from domainlens.sources.tables import load
 
 # Most ids sent to every executor to pick documents by (about 16 MB); more are joined by shuffle.
@@ -30,9 +30,19 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    copies = near_text.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(copies, PICKED_MAX), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every near-duplicate group, that with the smallest id; rows without an id come last.
+
+    Rows are told apart by a number of their own, since ids may repeat or be
+    null. It is written out with them, so that it stays the same in every pass.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    groups = near_text.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    members = groups.join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(order).getField("_row").alias("first")).where("n > 1")
+    copies = members.join(broadcast_if_small(firsts, PICKED_MAX), "component_id").where("_row <> first").select("_row")
+    return rows.join(broadcast_if_small(copies, PICKED_MAX), "_row", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

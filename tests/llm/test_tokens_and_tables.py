@@ -140,6 +140,13 @@ def test_pipeline_drops_texts_in_no_known_language(spark, sf001):
     assert {r.doc_id for r in unlabelled.where("doc_id < 0").collect()} == {-1, -2} and unlabelled.count() == clean.count() + 2
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark, sf001):
+    t, u, v = (" ".join(f"{name}{i}" for i in range(30)) for name in "tuv")
+    rows = [(5, t), (3, t), (3, t), (5, u), (None, t), (None, v), (None, v), (8, None), (8, None)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), sf001).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, t), (5, u), (None, v), (8, None), (8, None)]))
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
     for _, stage in corpus_pipeline.STAGES[:3]:
