@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainlens.llm import credentials, language_codes, mixing, near_text, near_vectors, packing, quality, render, training_order, url_filter
+from domainlens.llm import collocations, credentials, language_codes, mixing, near_text, near_vectors, packing, quality, render, training_order, url_filter
 from domainlens.llm.words import words
 from domainlens.operators.common import broadcast_if_small
 from domainlens.sources.tables import load
@@ -89,3 +89,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
     return near_vectors.near_vectors(load(spark, tables_dir, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(load(spark, tables_dir, "documents"))
