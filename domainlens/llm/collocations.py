@@ -33,7 +33,7 @@ MAX_WORDS = 4
 # Bits of the table of phrases that may be frequent (8 MB).
 TABLE_BITS = 1 << 26
 # Bytes of text that a task counts at a time; a longer text is counted alone.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 # What a byte does to words: 1 separates words, 2 also ends a piece of text.
 _ROLE = np.zeros(256, dtype=np.uint8)
@@ -63,17 +63,21 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     begins = begins - first
     role = _ROLE[chars]
     inside = role == 0
-    fresh = np.zeros(len(chars) + 1, dtype=bool)
-    fresh[begins] = True
-    fresh = fresh[:-1]
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1] | fresh[1:]
-    starts = np.flatnonzero(opens)
-    pieces = np.cumsum((role == 2).view(np.uint8) + fresh.view(np.uint8), dtype=np.int64)[starts]
-    kept = chars[inside]
-    places = np.append(np.cumsum(inside, dtype=np.int64)[starts] - 1, len(kept))
+    # Whether a word may go on from one byte to the next.
+    joined = inside[:-1] & inside[1:]
+    edges = begins[(begins > 0) & (begins < len(chars))]
+    joined[edges - 1] = False
+    ends = inside.copy()
+    ends[:-1] &= ~joined
+    inside[1:] &= ~joined
+    starts, ends = np.flatnonzero(inside), np.flatnonzero(ends)
+    owner = np.searchsorted(begins, starts, side="right") - 1
+    pieces = np.searchsorted(np.flatnonzero(role == 2), starts) + owner
+    places = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.cumsum(ends - starts + 1, out=places[1:])
+    kept = chars[role == 0]
     words = pa.Array.from_buffers(pa.large_utf8(), len(starts), [None, pa.py_buffer(places), pa.py_buffer(kept)])
-    return words.dictionary_encode(), pieces, np.searchsorted(begins, starts, side="right") - 1
+    return words.dictionary_encode(), pieces, owner
 
 
 def _stripes(texts: pa.Array, langs: pa.Array, length: int, table: np.ndarray | None) -> pa.RecordBatch | None:
@@ -86,7 +90,8 @@ def _stripes(texts: pa.Array, langs: pa.Array, length: int, table: np.ndarray |
     at = np.flatnonzero(pieces[:count] == pieces[length:])
     if length:
         hashes = _word_hashes(vocabulary)[codes]
-        may = table[_phrase_bits([hashes[i : len(hashes) - length + 1 + i] for i in range(length)])]
+        bits = _phrase_bits([hashes[i : len(hashes) - length + 1 + i] for i in range(length)])
+        may = (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
         at = at[may[at] & may[at + 1]]
     if not len(at):
         return None
@@ -124,7 +129,7 @@ def count_stripes(texts: DataFrame, length: int, table: np.ndarray | None = None
     shared = None if table is None else texts.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if shared is None else np.unpackbits(shared.value).view(bool)
+        bits = None if shared is None else shared.value
         for batch in batches:
             for part in _slices(batch):
                 stripes = _stripes(part.column("text"), part.column("lang"), length, bits)
@@ -149,7 +154,7 @@ def bit_table(stripes: DataFrame) -> np.ndarray:
     blocks = bits.groupBy(F.shiftright("bit", 5).alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 31))")).alias("bits")).toPandas()
     table = np.zeros(TABLE_BITS // 32, dtype="<u4")
     table[blocks["block"].to_numpy(dtype=np.int64)] = blocks["bits"].to_numpy(dtype=np.int64)
-    return np.packbits(np.unpackbits(table.view(np.uint8), bitorder="little"))
+    return table.view(np.uint8)
 
 
 def phrase():
