@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Only a quote right after an equals sign opens a value that may hold ">"; a stray one is part of the tag.
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)>|<[!?/][^>]*+>""", re.S)
+# The last choice is a tag that never ends: no later one can end either, so the search stops there.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+)>|<[!?/][^>]*+>|(<)(?=[a-zA-Z!?/])""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
@@ -44,6 +45,8 @@ BLOCK_ENDS = (("p",), ("table", "td", "th", "button"))
 MAX_DEPTH = 150
 # Cells are padded to their column up to this width; longer ones keep their whole text.
 MAX_PADDING = 40
+# A cell spans several columns or rows only within this many columns; beyond them it takes one.
+MAX_SPANNED_COLUMNS = 100
 
 
 class Element:
@@ -86,7 +89,7 @@ def parse(html: str) -> Element:
         open_[-1].children.append(text)
 
     at = 0
-    while match := _TAG.search(html, at):
+    while (match := _TAG.search(html, at)) and not match[4]:
         if match.start() > at:
             write(html[at : match.start()])
         at = match.end()
@@ -164,24 +167,54 @@ def _listed(element: Element) -> list[str]:
     return flow.lines
 
 
-def _rows(element: Element, loose: Flow) -> Iterator[list[str]]:
+def _span(cell: Element, name: str) -> int:
+    value = cell.named().get(name, "1") if "span" in cell.attributes.lower() else "1"
+    return max(1, int(value)) if re.fullmatch(r"\d{1,5}", value) else 1
+
+
+def _rows(element: Element, loose: Flow) -> Iterator[list[Element]]:
+    """The cells of each visible row; what stands outside any cell goes to ``loose``."""
     for child in element.children:
         if isinstance(child, str) or child.tag not in ("tr", "thead", "tbody", "tfoot"):
             _walk([child], loose)
         elif child.hidden:
             continue
         elif child.tag == "tr":
-            cells = [c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th")]
-            _walk([c for c in child.children if c not in cells], loose)
-            yield [" ".join(filter(None, laid_out(c))) for c in cells if not c.hidden]
+            cells: list[Element] = []
+            for part in child.children:
+                if isinstance(part, str) or part.tag not in ("td", "th"):
+                    _walk([part], loose)
+                elif not part.hidden:
+                    cells.append(part)
+            yield cells
         else:
             yield from _rows(child, loose)
 
 
 def _table(element: Element) -> list[str]:
-    """Rows with aligned cells; a caption, and text outside any cell, comes first."""
+    """Rows with aligned cells; a caption, and text outside any cell, comes first.
+
+    A cell over several columns or rows stands in the first of them and leaves
+    the others empty, so that its neighbours stay in line.
+    """
     loose = Flow()
-    rows = [r for r in _rows(element, loose) if any(r)]
+    rows: list[list[str]] = []
+    taken: dict[int, int] = {}  # rows that a cell from above still takes, by column
+    for cells in _rows(element, loose):
+        row: list[str] = []
+        below = {column: left - 1 for column, left in taken.items() if left > 1}
+        for cell in cells:
+            while taken.get(len(row)):
+                row.append("")
+            across, down = _span(cell, "colspan"), _span(cell, "rowspan")
+            if len(row) + across > MAX_SPANNED_COLUMNS:
+                across = down = 1
+            if down > 1:
+                below |= dict.fromkeys(range(len(row), len(row) + across), down - 1)
+            row += [" ".join(filter(None, laid_out(cell))), *[""] * (across - 1)]
+        taken = below
+        if any(row):
+            rows.append(row)
     loose.end_run()
     widths: list[int] = []
     for row in rows:

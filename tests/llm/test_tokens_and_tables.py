@@ -1,6 +1,7 @@
 """Packing, training order, mixing, vectors, URLs and pages on small rows made up for these tests."""
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -129,6 +130,21 @@ def test_untidy_pages_keep_their_text():
     assert render.page_text("<head><title>no</title><style>no</style></head>Hello") == "Hello"
 
 
+def test_cells_over_several_columns_and_rows_keep_their_neighbours_in_line():
+    page = "<table><tr><th colspan=2>Name<th>Qty<tr><td rowspan=2>pear<td>red<td>12<tr><td>green<td>7<tr><td>fig<td colspan=99999>none</table>"
+    assert render.page_text(page) == "Name |       | Qty\npear | red   | 12\n     | green | 7\nfig  | none"
+
+
+@pytest.mark.parametrize("part", ["text <a ", "<div>x ", "<td>c ", "x <!-- y ", "<a x=' ", "</ ", "<li>x", "x <!x "])
+def test_untidy_pages_take_time_in_line_with_their_length(part):
+    def seconds(size):
+        began = time.process_time()
+        render.page_text("<body>" + part * (size // len(part)))
+        return time.process_time() - began
+
+    assert seconds(400_000) < 8 * seconds(100_000) + 0.5
+
+
 def test_pipeline_drops_texts_in_no_known_language(spark, sf001):
     clean = spark.read.parquet(f"{sf001}/documents.parquet").where(F.col("text").rlike(r"\p{L}"))
     # Texts made up for this test, in scripts that no labelled document uses, and one without a letter.
