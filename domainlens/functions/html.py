@@ -1,9 +1,10 @@
 """One shared pass over captured HTML pages.
 
 Spark has no HTML parser, so pages cross to Python once, in Arrow batches
-through ``mapInPandas``, and are parsed with the standard library's
-``html.parser``. The pass returns every field the page jobs need, so no job
-parses a page twice:
+through ``mapInPandas``. ``scan`` cuts a page into tags and text without ever
+reading a part of it twice, so that the worst page costs no more than its
+length. The pass returns every field the page jobs need, so no job parses a
+page twice:
 
 * ``page_title``, ``page_description``, ``h1_title`` -- first title, meta
   description and first heading;
@@ -13,7 +14,8 @@ parses a page twice:
 * ``markdown`` -- the body as Markdown (headings, paragraphs, lists, links,
   emphasis);
 * ``blocks`` -- the text of every ``section`` and ``div`` element (nested
-  blocks each give their own entry);
+  blocks each give their own entry), and ``plan_blocks`` -- only of those with
+  the words of a pricing plan (``PLAN_WORDS``);
 * ``hrefs`` -- raw ``href`` values of ``<a>`` elements in document order.
 
 Scripts, styles and comments never contribute. Malformed markup is parsed
@@ -23,8 +25,10 @@ leniently and never fails the job.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,6 +43,7 @@ PARSED_FIELDS = T.StructType(
         T.StructField("main_text", T.StringType()),
         T.StructField("markdown", T.StringType()),
         T.StructField("blocks", T.ArrayType(T.StringType())),
+        T.StructField("plan_blocks", T.ArrayType(T.StringType())),
         T.StructField("hrefs", T.ArrayType(T.StringType())),
     ]
 )
@@ -58,15 +63,59 @@ HEADING_LEVEL = {f"h{i}": i for i in range(1, 7)}
 # Elements that may stand in a document's head; any other ends it.
 HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 
+# A block describes a plan if it has one word of each group, besides a currency.
+PLAN_WORDS = (frozenset(["price", "pricing"]), frozenset(["year", "month"]))
+# Blocks that may lie in each other; a deeper one ends the innermost, as browsers bound the depth of a page.
+MAX_OPEN_BLOCKS = 512
+
 _ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+# The rest of a tag: up to the first '>' that is not in a quoted value.
+_TAG_REST = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+>""")
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style")}
 
 
-def _raw_href(start_tag: str) -> str | None:
-    """The value of a start tag's first ``href`` attribute as written, entities included."""
-    for m in _ATTRIBUTE.finditer(start_tag, start_tag.index("<") + 2):
-        if m[1].lower() == "href":
-            return next((g for g in m.groups()[1:] if g is not None), None)
-    return None
+def scan(html: str) -> Iterator[tuple[str, str, str]]:
+    """Cut a page into ``("text", text, "")``, ``("start", tag, attributes)`` and ``("end", tag, "")``.
+
+    Tag names are lower-cased, entities in texts decoded. Comments, doctypes and
+    the content of scripts and styles are left out; a tag that never ends is
+    dropped with all that follows, since that is its content.
+    """
+    at = begin = 0
+    while (at := html.find("<", at)) >= 0:
+        closing = html.startswith("/", at + 1)
+        name = _NAME.match(html, at + 1 + closing)
+        if name:
+            rest = _TAG_REST.match(html, name.end())
+            end = rest.end() if rest else len(html)
+        elif html.startswith("<!--", at):
+            end = html.find("-->", at + 2) + 3
+            end = end if end > 2 else len(html)
+        elif closing or html.startswith(("!", "?"), at + 1):
+            end = html.find(">", at) + 1 or len(html)
+        else:
+            at += 1
+            continue
+        if begin < at:
+            yield "text", unescape(html[begin:at]), ""
+        if name and rest:
+            tag = name[0].lower()
+            yield ("end", tag, "") if closing else ("start", tag, html[name.end() : end - 1])
+            if not closing and tag in _RAW_END:
+                close = _RAW_END[tag].search(html, end)
+                end = close.start() if close else len(html)
+        at = begin = end
+    if begin < len(html):
+        yield "text", unescape(html[begin:]), ""
+
+
+def attributes(raw: str) -> dict[str, str | None]:
+    """The attributes of a tag as written, entities included; of repeated ones the first."""
+    found: dict[str, str | None] = {}
+    for m in _ATTRIBUTE.finditer(raw):
+        found.setdefault(m[1].lower(), next((g for g in m.groups()[1:] if g is not None), None))
+    return found
 
 
 def _squash(s: str) -> str:
@@ -97,12 +146,15 @@ class _Lines:
         return "\n".join(self.lines)
 
 
-class PageParser(HTMLParser):
-    """Collects the fields of ``PARSED_FIELDS`` from one document."""
+class PageParser:
+    """Collects the fields of ``PARSED_FIELDS`` from one document; costly ones only when ``fields`` names them."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, fields: frozenset[str]) -> None:
+        self.fields = fields
+        self.with_markdown = "markdown" in fields
+        self.with_blocks = bool(fields & {"blocks", "plan_blocks"})
         self.stack: list[str] = []
+        self.open: Counter[str] = Counter()
         self.hidden = 0
         self.chrome = 0
         self.in_head = False
@@ -113,24 +165,25 @@ class PageParser(HTMLParser):
         self.description: str | None = None
         self.all_text = _Lines()
         self.regions: dict[str, _Lines] = {"article": _Lines(), "main": _Lines(), "body": _Lines()}
+        self.broken = (self.all_text, *self.regions.values())
         self.region_seen: dict[str, bool] = {"article": False, "main": False, "body": False}
         self.region_depth: dict[str, int] = {"article": 0, "main": 0, "body": 0}
-        self.blocks: list[list] = []  # open section/div buffers: [tag, parts]
-        self.done_blocks: list[tuple[int, str]] = []
-        self.block_order = 0
+        self.parts: list[str] = []  # visible text, once for all blocks that hold it
+        self.blocks: list[list[int]] = []  # first and last part of each section or div, in page order
+        self.open_blocks: list[int] = []
         self.hrefs: list[str] = []
         self.md = _Lines()
         self.md_list: list[int | None] = []  # next number of each open ordered list, None for a bulleted one
-        self.link_stack: list[tuple[str | None, int, int]] = []
+        self.link: tuple[str | None, int, int] | None = None
 
     # -- helpers -------------------------------------------------------------
     def _visible(self) -> bool:
         return self.hidden == 0
 
     def _break(self) -> None:
-        self.all_text.brk()
-        for r in self.regions.values():
-            r.brk()
+        for lines in self.broken:
+            if lines.buf:
+                lines.brk()
 
     def _md_break(self) -> None:
         self.md.brk()
@@ -138,12 +191,13 @@ class PageParser(HTMLParser):
     def _end_head(self) -> None:
         """Authors may leave out ``</head>``: the first element or text of the body ends it."""
         self.in_head = False
-        if "head" in self.stack:
+        if self.open["head"]:
             self.stack.remove("head")
+            self.open["head"] -= 1
 
     def _mark(self, marker: str, opens: bool) -> None:
         """Write an emphasis marker; one that closes without text takes back the one that opened."""
-        if self.hidden or self.in_head:
+        if self.hidden or self.in_head or not self.with_markdown:
             return
         if opens or not self.md.buf:
             self.md.add(marker)
@@ -152,18 +206,36 @@ class PageParser(HTMLParser):
         while last > 0 and not self.md.buf[last].strip():
             last -= 1
         if self.md.buf[last] == marker:
-            del self.md.buf[last]
+            self.md.buf[last:] = [" "] if last < len(self.md.buf) - 1 else []
         else:
             self.md.add(marker)
 
-    # -- parser callbacks ---------------------------------------------------------
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _end_link(self) -> None:
+        """Finish the open link; a link cannot hold another, so the next one ends it too."""
+        if self.link is None:
+            return
+        (href, start, line), self.link = self.link, None
+        label = _squash("".join(self.md.buf[start:]))
+        # A link around whole blocks leaves their text as it is.
+        if href is not None and label and line == len(self.md.lines):
+            self.md.buf[start:] = [f"[{label}]({href})"]
+
+    def _end_block(self) -> None:
+        if self.open_blocks:
+            self.blocks[self.open_blocks.pop()][1] = len(self.parts)
+
+    def _push(self, tag: str) -> None:
+        if tag not in VOID_TAGS:
+            self.stack.append(tag)
+            self.open[tag] += 1
+
+    # -- parts of the page ----------------------------------------------------------
+    def start(self, tag: str, raw: str) -> None:
         if self.in_head and not self.hidden and tag not in HEAD_TAGS:
             self._end_head()
         if tag in HIDDEN_TAGS:
             self.hidden += 1
-            if tag not in VOID_TAGS:
-                self.stack.append(tag)
+            self._push(tag)
             return
         if tag == "head":
             self.in_head = True
@@ -177,17 +249,20 @@ class PageParser(HTMLParser):
         if tag == "h1" and not self.h1_done and self.h1 is None:
             self.h1 = []
         if tag == "meta" and self.description is None:
-            a = {k.lower(): v for k, v in attrs}
-            if (a.get("name") or "").lower() == "description":
-                self.description = a.get("content") or ""
+            a = attributes(raw)
+            if unescape(a.get("name") or "").lower() == "description":
+                self.description = unescape(a.get("content") or "")
         if tag == "a":
-            href = _raw_href(self.get_starttag_text() or "<a")
+            href = attributes(raw).get("href")
             if href is not None:
                 self.hrefs.append(href)
-            self.link_stack.append((href, len(self.md.buf), len(self.md.lines)))
+            self._end_link()
+            self.link = (href, len(self.md.buf), len(self.md.lines))
         if tag in ("section", "div"):
-            self.blocks.append([self.block_order, []])
-            self.block_order += 1
+            if len(self.open_blocks) == MAX_OPEN_BLOCKS:
+                self._end_block()
+            self.open_blocks.append(len(self.blocks))
+            self.blocks.append([len(self.parts), -1])
         if tag in BLOCK_TAGS:
             self._break()
             self._md_break()
@@ -204,19 +279,16 @@ class PageParser(HTMLParser):
             self._mark("*", True)
         if tag in ("strong", "b"):
             self._mark("**", True)
-        if tag not in VOID_TAGS:
-            self.stack.append(tag)
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.handle_endtag(tag)
+        self._push(tag)
+        if raw.endswith("/") and tag not in VOID_TAGS:
+            self.end(tag)
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in self.stack:
+    def end(self, tag: str) -> None:
+        if not self.open[tag]:
             return
         while self.stack:
             open_tag = self.stack.pop()
+            self.open[open_tag] -= 1
             self._close(open_tag)
             if open_tag == tag:
                 break
@@ -237,28 +309,19 @@ class PageParser(HTMLParser):
             self._mark("**", False)
         if tag in ("ol", "ul") and self.md_list:
             self.md_list.pop()
-        if tag == "a" and self.link_stack:
-            href, start, line = self.link_stack.pop()
-            label = _squash("".join(self.md.buf[start:]))
-            # A link around whole blocks leaves their text as it is.
-            if href is not None and label and line == len(self.md.lines):
-                self.md.buf[start:] = [f"[{label}]({href})"]
+        if tag == "a":
+            self._end_link()
         if tag in BLOCK_TAGS:
             self._break()
             self._md_break()
-        if tag in ("section", "div") and self.blocks:
-            order, parts = self.blocks.pop()
-            text = _squash(" ".join(parts))
-            if text:
-                self.done_blocks.append((order, text))
+        if tag in ("section", "div"):
+            self._end_block()
         if tag in CHROME_TAGS:
             self.chrome = max(0, self.chrome - 1)
         if tag in self.region_depth:
             self.region_depth[tag] = max(0, self.region_depth[tag] - 1)
 
-    def handle_data(self, data: str) -> None:
-        if self.stack and self.stack[-1] in ("script", "style"):
-            return
+    def text(self, data: str) -> None:
         if self.title is not None and not self.title_done:
             self.title.append(data)
         if self.h1 is not None and not self.h1_done:
@@ -266,26 +329,31 @@ class PageParser(HTMLParser):
         if not self._visible():
             return
         if self.in_head:
-            if "title" in self.stack or not data.strip():
+            if self.open["title"] or not data.strip():
                 return
             self._end_head()
         self.all_text.add(data)
         for name, lines in self.regions.items():
             if self.region_depth[name] > 0 and self.chrome == 0:
                 lines.add(data)
-        if self.region_depth["body"] > 0 or not self.region_seen["body"]:
+        if self.with_markdown and (self.region_depth["body"] > 0 or not self.region_seen["body"]):
             self.md.add(data)
-        for _, parts in self.blocks:
-            parts.append(data)
+        if self.open_blocks and self.with_blocks:
+            self.parts.append(data)
+
+    def _block_texts(self, word_groups: tuple[frozenset[str], ...] = ()) -> list[str]:
+        """Texts of the blocks, in page order, that have a word of every group; no other text is put together."""
+        having = [[i for i, part in enumerate(self.parts) if not group.isdisjoint(part.lower().split())] for group in word_groups]
+        texts = []
+        for first, last in self.blocks:
+            if all((at := bisect_left(places, first)) < len(places) and places[at] < last for places in having):
+                texts.append(_squash(" ".join(self.parts[first:last])))
+        return [text for text in texts if text]
 
     # -- result -----------------------------------------------------------------------
     def result(self) -> dict:
         while self.stack:
             self._close(self.stack.pop())
-        for order, parts in reversed(self.blocks):
-            text = _squash(" ".join(parts))
-            if text:
-                self.done_blocks.append((order, text))
         main = None
         for name in ("article", "main", "body"):
             if self.region_seen[name]:
@@ -309,23 +377,23 @@ class PageParser(HTMLParser):
             "text": text,
             "main_text": main,
             "markdown": "\n\n".join(md_lines),
-            "blocks": [t for _, t in sorted(self.done_blocks)],
+            "blocks": self._block_texts() if "blocks" in self.fields else None,
+            "plan_blocks": self._block_texts(PLAN_WORDS) if "plan_blocks" in self.fields else None,
             "hrefs": self.hrefs,
         }
 
 
-def parse_page(html: str | None) -> dict:
+def parse_page(html: str | None, fields: frozenset[str] = frozenset(PARSED_FIELDS.fieldNames())) -> dict:
     """Parse one document; a NULL or unparsable body gives empty fields."""
-    parser = PageParser()
-    try:
-        parser.feed(html or "")
-        parser.close()
-    except Exception:  # malformed markup must not fail the job
-        pass
-    try:
-        return parser.result()
-    except Exception:
-        return {f.name: None for f in PARSED_FIELDS.fields}
+    parser = PageParser(fields)
+    for kind, value, raw in scan(html or ""):
+        if kind == "start":
+            parser.start(value, raw)
+        elif kind == "end":
+            parser.end(value)
+        else:
+            parser.text(value)
+    return parser.result()
 
 
 def parse_pages(
@@ -340,11 +408,12 @@ def parse_pages(
     keep = keep or [c for c in df.columns if c != body]
     wanted = [f for f in PARSED_FIELDS.fields if fields is None or f.name in fields]
     names = [f.name for f in wanted]
+    asked = frozenset(names)
     schema = T.StructType([df.schema[c] for c in keep] + wanted)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            parsed = [parse_page(h) for h in pdf[body]]
+            parsed = [parse_page(h, asked) for h in pdf[body]]
             out = pdf[keep].reset_index(drop=True)
             yield pd.concat([out, pd.DataFrame(parsed, columns=names)], axis=1)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainlens.functions.domains import domain_id, utc_date
-from domainlens.functions.html import parse_pages
+from domainlens.functions.html import PLAN_WORDS, parse_pages
 from domainlens.functions.language import with_language
 from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir, fits_broadcast, last_by_line
 
@@ -283,11 +283,10 @@ def plan_blocks(blocks: Column, currency: Column) -> Column:
 
     def is_plan(b: Column) -> Column:
         tokens = F.split(F.lower(F.trim(b)), r"\s+")
-        return (
-            F.arrays_overlap(tokens, F.array(F.lit("price"), F.lit("pricing")))
-            & F.arrays_overlap(tokens, F.array(F.lit("year"), F.lit("month")))
-            & F.array_contains(tokens, F.lower(currency))
-        )
+        fits = F.array_contains(tokens, F.lower(currency))
+        for group in PLAN_WORDS:
+            fits = fits & F.arrays_overlap(tokens, F.array(*map(F.lit, sorted(group))))
+        return fits
 
     plans = F.filter(F.coalesce(blocks, F.array().cast("array<string>")), lambda b: F.coalesce(is_plan(b), F.lit(False)))
     return F.when(F.size(plans) > 0, plans)
@@ -300,7 +299,7 @@ def pricing_row_id(domain: Column, currency: Column, fetched_at: Column) -> Colu
 
 def pricing_records(endpoints: DataFrame, countries: DataFrame) -> DataFrame:
     """Pricing rows from chosen endpoint pages: id, domain, url, fetched_at, lang, lang_name, currency, links, prices, price_plans."""
-    parsed = parse_pages(endpoints.select("domain", "url", "fetched_at", "html"), body="html", fields=["main_text", "blocks", "hrefs"])
+    parsed = parse_pages(endpoints.select("domain", "url", "fetched_at", "html"), body="html", fields=["main_text", "plan_blocks", "hrefs"])
     with_lang = with_language(parsed, "main_text", "lang")
     located = page_locale(with_lang, countries)
     return located.select(
@@ -313,7 +312,7 @@ def pricing_records(endpoints: DataFrame, countries: DataFrame) -> DataFrame:
         "currency",
         first_links(F.col("hrefs")).alias("links"),
         price_lines(F.col("main_text"), F.col("currency")).alias("prices"),
-        plan_blocks(F.col("blocks"), F.col("currency")).alias("price_plans"),
+        plan_blocks(F.col("plan_blocks"), F.col("currency")).alias("price_plans"),
     )
 
 

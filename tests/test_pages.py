@@ -1,5 +1,7 @@
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from domainlens.functions.html import parse_page
@@ -41,6 +43,22 @@ def test_parse_page_never_fails():
         assert set(r) >= {"text", "hrefs"}
 
 
+@pytest.mark.parametrize("part", ["text <a ", "<div>x ", "<td>c ", "<b> ", "<a href=x>y ", "<a / ", "<p></x>", "x <!-- y ", "<li></ol>"])
+def test_parsing_takes_time_in_line_with_the_page(part):
+    def seconds(size):
+        began = time.process_time()
+        parse_page("<html><body>" + part * (size // len(part)), frozenset(["text", "markdown", "plan_blocks", "hrefs"]))
+        return time.process_time() - began
+
+    assert seconds(400_000) < 8 * seconds(100_000) + 0.5
+
+
+def test_only_blocks_with_plan_words_are_put_together():
+    page = "<div>a <section>Price <i>5 €</i> per <b>month</b></section></div><div>Pricing</div><div>year " + "<div>" * 9000 + "x"
+    blocks = parse_page(page)["plan_blocks"]
+    assert blocks == ["a Price 5 € per month", "Price 5 € per month"]
+
+
 def test_price_columns(spark):
     r = parse_page(PAGE)
     df = spark.createDataFrame([(r["hrefs"], r["main_text"], r["blocks"], "$")], "hrefs array<string>, t string, b array<string>, c string")
