@@ -18,6 +18,7 @@ INPUT_TABLES = (
     "dns_probes",
     "whois_responses",
     "http_responses",
+    "home_pages",
     "tld_types",
     "countries",
     "country_aliases",
