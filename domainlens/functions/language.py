@@ -1,112 +1,133 @@
-"""Language identification from visible text, as column expressions.
-
-Each language has a profile of letters that are distinctive for it and a
-few very common function words. A text scores one point per distinctive
-letter and per function word; the best-scoring language wins and a text
-with no evidence is English. Japanese is recognised by its kana. All of it
-runs inside Spark's generated code on the text column: letters are counted
-with ``translate`` (a character map, no regular expression) and function
-words with one regular-expression pass shared by all languages.
+"""Language identification from visible text by character n-grams.
+
+``language_samples.tsv`` has, for each language, a declaration that exists in
+all of them and their commonest words. From these few lines a model is made:
+how likely each run of one to three characters is in each language. A text's
+score for a language is the sum over its characters, so the scores of several
+texts add up to those of all of them together.
+
+Characters of large alphabets (Chinese, Korean, both Japanese syllabaries)
+stand for their script, since a sample cannot show them all.
 """
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+from dataclasses import dataclass
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hiragana and katakana, generated from their Unicode block.
-KANA = "".join(chr(c) for c in range(0x3041, 0x3100))
-# Letters that mark each language (both cases where there are two).
-LANGUAGE_LETTERS = {
-    "ja": KANA,
-    "de": "äöüßÄÖÜ",
-    "fr": "éèêàâçëîïôûùœÉÈÊÀÂÇËÎÏÔÛÙŒ",
-    "es": "ñáíóúÑÁÍÓÚ¿¡",
-}
-# Frequent function words of each language.
-LANGUAGE_WORDS = {
-    "en": ["the", "and", "of", "to", "is", "with", "for", "you", "your"],
-    "de": ["der", "die", "das", "und", "nicht", "mit", "ist", "für", "sie"],
-    "fr": ["le", "la", "les", "et", "des", "est", "pour", "une", "vous"],
-    "es": ["el", "los", "las", "y", "que", "para", "una", "por", "con"],
-}
-LANGUAGES = ("de", "en", "es", "fr", "ja")
 DEFAULT_LANGUAGE = "en"
-
-
-def letter_count(text: Column, letters: str) -> Column:
-    """How many characters of ``text`` are among ``letters``."""
-    return F.length(text) - F.length(F.translate(text, letters, ""))
-
-
-def _member_of(words: Column):
-    return lambda w: F.array_contains(words, w)
-
-
-def function_words(text: Column) -> Column:
-    """All function words of every profile found in the text, lower-cased, in one regex pass."""
-    all_words = sorted({w for ws in LANGUAGE_WORDS.values() for w in ws})
-    pattern = rf"(?<![\p{{L}}])(?:{'|'.join(all_words)})(?![\p{{L}}])"
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
-
-
-def marked_letters(text: Column) -> Column:
-    """Only the characters that belong to some language's letter profile, in one pass.
-
-    Counting per language then runs over this short string instead of the
-    whole text.
-    """
-    others = "".join(v for k, v in LANGUAGE_LETTERS.items() if k != "ja")
-    # Whole runs of other characters go in one match, not one match per character.
-    return F.regexp_replace(F.coalesce(text, F.lit("")), f"[^\u3041-\u30ff{others}]+", "")
-
-
-def language_scores(text: Column, found: Column | None = None, marks: Column | None = None) -> list[tuple[str, Column]]:
-    """(language, evidence count) pairs.
-
-    ``found`` and ``marks`` may be precomputed ``function_words`` and
-    ``marked_letters`` columns.
-    """
-    if found is None:
-        found = function_words(text)
-    if marks is None:
-        marks = marked_letters(text)
-    out = []
-    for lang in LANGUAGES:
-        score = F.lit(0)
-        if lang in LANGUAGE_LETTERS:
-            score = score + letter_count(marks, LANGUAGE_LETTERS[lang])
-        if lang in LANGUAGE_WORDS:
-            words = F.array(*[F.lit(w) for w in LANGUAGE_WORDS[lang]])
-            score = score + F.size(F.filter(found, _member_of(words)))
-        out.append((lang, score))
-    return out
-
-
-def _best(scores: list[tuple[str, Column]]) -> Column:
-    return F.array_max(F.array(*[F.struct(s.alias("score"), F.lit(lang).alias("lang")) for lang, s in scores]))
-
-
-def _pick(best: Column) -> Column:
-    return F.when(best["score"] > 0, best["lang"]).otherwise(F.lit(DEFAULT_LANGUAGE))
-
-
-def detect_language(text: Column) -> Column:
-    """Two-letter code of the best-scoring language; ``en`` when there is no evidence.
-
-    Ties go to the alphabetically later code. For whole tables prefer
-    ``with_language``, which evaluates the shared pieces once per row.
-    """
-    return _pick(_best(language_scores(text)))
+# First and last character of the scripts whose characters count as one.
+LARGE_ALPHABETS = ("ぁゟ", "゠ヿ", "㐀鿿", "가힣", "豈﫿")
+SPACE = ord(" ")
+# Weight of what no sample shows, in occurrences.
+UNSEEN = 0.1
+
+
+@functools.cache
+def _folding() -> np.ndarray:
+    """What each character counts as: its lower case, its script's first character, or a space if it is no letter."""
+    table = np.full(0x10000, SPACE, dtype=np.int64)
+    for code in range(0x10000):
+        if unicodedata.category(chr(code))[0] in "LM":
+            low = chr(code).lower()
+            table[code] = ord(low) if len(low) == 1 else code
+    for first, last in LARGE_ALPHABETS:
+        table[ord(first) : ord(last) + 1] = ord(first)
+    return table
+
+
+def _ngrams(text: str, size: int) -> np.ndarray:
+    """Runs of ``size`` characters as numbers, with single spaces around words and none of spaces alone."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), dtype="<u4")
+    folded = _folding()[np.minimum(codes, 0xFFFF)]
+    letters = folded[np.append(True, (folded[1:] != SPACE) | (folded[:-1] != SPACE))]
+    count = len(letters) - size + 1
+    if count <= 0:
+        return np.zeros(0, dtype=np.int64)
+    runs = np.full(count, size, dtype=np.int64)
+    for i in range(size):
+        runs = (runs << 17) + letters[i : i + count]
+    return runs[letters[:count] != SPACE] if size == 1 else runs
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """``weights`` has a row for each of the sorted ``runs`` and, last, one for any other run of each size."""
+
+    languages: tuple[str, ...]
+    runs: np.ndarray
+    weights: np.ndarray
+
+    def scores(self, text: str | None) -> np.ndarray:
+        """One score per language; all zero for a text without letters."""
+        times = np.zeros(len(self.weights))
+        for size in (1, 2, 3) if text else ():
+            found = _ngrams(text, size)
+            at = np.minimum(np.searchsorted(self.runs, found), len(self.runs) - 1)
+            times += np.bincount(np.where(self.runs[at] == found, at, len(self.runs) + size - 1), minlength=len(times))
+        return times @ self.weights
+
+
+def language_model(languages: tuple[str, ...] | None = None) -> LanguageModel:
+    """A model of the given languages, or of all that have a sample; languages without one are left out."""
+    lines = (Path(__file__).parent / "language_samples.tsv").read_text(encoding="utf-8").splitlines()
+    samples = {code: text for code, text in (line.split("\t") for line in lines) if languages is None or code in languages}
+    names = tuple(sorted(samples or {DEFAULT_LANGUAGE: ""}))
+    keys, tables, others = [], [], []
+    for size in (1, 2, 3):
+        found = [np.unique(_ngrams(samples.get(name, ""), size), return_counts=True) for name in names]
+        runs = np.unique(np.concatenate([f[0] for f in found]))
+        counts = np.zeros((len(runs), len(names)))
+        for i, (own, n) in enumerate(found):
+            counts[np.searchsorted(runs, own), i] = n
+        sums = counts.sum(axis=0) + UNSEEN * (len(runs) + 1)
+        keys.append(runs)
+        tables.append(np.log((counts + UNSEEN) / sums))
+        others.append(np.log(UNSEEN / sums))
+    keys, table = np.concatenate(keys), np.concatenate(tables)
+    order = np.argsort(keys)
+    weights = np.vstack([table[order], *others])
+    # Only differences between languages count; a run that says nothing weighs nothing.
+    return LanguageModel(names, keys[order], weights - weights.mean(axis=1, keepdims=True))
+
+
+def language_scores(text: Column | str, model: LanguageModel) -> Column:
+    """Scores of a text, one for each of ``model.languages``."""
+
+    @F.pandas_udf("array<double>")
+    def scores(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: model.scores(t)).map(list)
+
+    return scores(text)
+
+
+def best_language(scores: Column | str, model: LanguageModel, default: str = DEFAULT_LANGUAGE) -> Column:
+    """The language with the highest score, the first by alphabet of several; ``default`` without any evidence."""
+    scores = F.col(scores) if isinstance(scores, str) else scores
+    place = F.array_position(scores, F.array_max(scores)).cast("int")
+    best = F.element_at(F.array(*map(F.lit, model.languages)), place)
+    return F.when(F.exists(scores, lambda s: s != 0), best).otherwise(F.lit(default))
+
+
+def detect_language(text: Column | str, model: LanguageModel | None = None) -> Column:
+    """Two-letter code of the language of a text; ``en`` when there is no evidence."""
+    model = model or language_model()
+
+    @F.pandas_udf("string")
+    def best(texts: pd.Series) -> pd.Series:
+        scores = (model.scores(t) for t in texts)
+        return pd.Series([model.languages[int(s.argmax())] if s.any() else DEFAULT_LANGUAGE for s in scores], dtype=object)
+
+    return best(text)
 
 
 def with_language(df: DataFrame, text: str, out: str = "lang") -> DataFrame:
-    """Add the detected language of column ``text`` as ``out``.
-
-    The function-word matches and the winning score are materialised as
-    intermediate columns, so each regular expression runs once per row.
-    """
-    staged = df.withColumns({"_lang_words": function_words(F.col(text)), "_lang_marks": marked_letters(F.col(text))})
-    scores = language_scores(F.col(text), F.col("_lang_words"), F.col("_lang_marks"))
-    staged = staged.withColumn("_lang_best", _best(scores))
-    return staged.withColumn(out, _pick(F.col("_lang_best"))).drop("_lang_words", "_lang_marks", "_lang_best")
+    """Add the detected language of column ``text`` as ``out``."""
+    return df.withColumn(out, detect_language(text))

@@ -252,3 +252,34 @@ def category_roots(nodes: DataFrame) -> DataFrame:
     return base.join(resolved, "id", "left").select(
         F.col("id").alias("category_id"), "name", "root_id", "root_name", "depth"
     )
+
+
+def industry_report(master: DataFrame, hierarchy: DataFrame, priced: DataFrame) -> DataFrame:
+    """Domains, best rank, DNSSEC validation and published prices by industry and country, with subtotals.
+
+    A domain of several industries counts once in each, and once in every row
+    above them. So each domain names the rows that it belongs to, and one
+    aggregation counts them all.
+    """
+    group = F.struct(F.col("super_category").alias("industry"))
+    industries = hierarchy.groupBy("domain").agg(F.collect_set(group).alias("industries"))
+    has_price = priced.select("domain").distinct().withColumn("priced", F.lit(True))
+    sites = master.join(industries, "domain", "left").join(has_price, "domain", "left")
+    none = F.lit(None).cast("string")
+
+    def row(level: str, industry, country):
+        return F.struct(F.lit(level).alias("level"), industry.alias("super_category"), country.alias("country"))
+
+    own = F.coalesce("industries", F.array(F.struct(none.alias("industry"))))
+    rows = F.concat(
+        F.array(row("total", none, none), row("country", none, F.col("country"))),
+        F.transform(own, lambda i: row("industry", i["industry"], none)),
+        F.transform(own, lambda i: row("industry_country", i["industry"], F.col("country"))),
+    )
+    counted = sites.select(F.explode(rows).alias("row"), "rank", "dnssec_score", "priced").select("row.*", "rank", "dnssec_score", "priced")
+    return counted.groupBy("level", "super_category", "country").agg(
+        F.count("*").alias("n_domains"),
+        F.min("rank").cast("int").alias("best_rank"),
+        F.count_if(F.col("dnssec_score") == 1).alias("n_valid"),
+        F.count_if(F.col("priced")).alias("n_priced"),
+    )

@@ -423,3 +423,12 @@ def dnssec_rate_by_tld_class(master: DataFrame, classes: DataFrame) -> DataFrame
         F.count_if(F.col("dnssec_score") == 1).alias("n_valid"),
     )
     return per.withColumn("rate", (F.col("n_valid") / F.col("n_domains")).cast("double"))
+
+
+def tld_lists(typed: DataFrame) -> DataFrame:
+    """Lines of the published lists: the domains of each TLD and the TLDs of each class, both ordered by ``rank``, then ``domain``."""
+    domains = typed.select(F.lit("tld").alias("list_kind"), F.col("tld").alias("list_name"), "rank", "domain", F.col("domain").alias("line"))
+    first = typed.groupBy("tld_class", "tld").agg(F.min(F.struct("rank", "domain")).alias("first"), F.first("tld_type", ignorenulls=True).alias("tld_type"))
+    described = F.when(F.col("tld_class") == "odd", F.concat("tld", F.lit(","), F.coalesce("tld_type", F.lit("")))).otherwise(F.col("tld"))
+    classes = first.select(F.lit("class").alias("list_kind"), F.col("tld_class").alias("list_name"), "first.rank", "first.domain", described.alias("line"))
+    return domains.unionByName(classes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder that every executor can reach, beside the session's checkpoints."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def with_positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add a 1-based global position in ``order`` without a single-partition window.
 

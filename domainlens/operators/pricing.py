@@ -321,18 +321,22 @@ def price_links(endpoints: DataFrame) -> DataFrame:
     return parsed.select("domain", "url", first_links(F.col("hrefs")).alias("links"))
 
 
-def first_pricing_captures(responses: DataFrame) -> DataFrame:
-    """Earliest status-200 capture of each domain's pricing endpoints: domain, capture_id, url, fetched_at, html."""
+def earliest_by_domain(captures: DataFrame) -> DataFrame:
+    """Each domain's earliest capture, without its body: domain, capture_id, url, fetched_at."""
+    first = captures.groupBy("domain").agg(F.min(F.struct("fetched_at", "capture_id", "url")).alias("f"))
+    return first.select("domain", "f.capture_id", "f.url", "f.fetched_at")
+
+
+def pricing_pages(responses: DataFrame) -> DataFrame:
+    """Status-200 captures of the pricing endpoints of their own domain."""
     urls = F.concat(F.lit("https://"), F.col("domain"), F.lit("/pricing"))
     plan = F.concat(F.lit("https://"), F.col("domain"), F.lit("/price-plan"))
-    pages = responses.filter((F.col("status") == 200) & ((F.col("url") == urls) | (F.col("url") == plan)))
-    first = pages.groupBy("domain").agg(F.min(F.struct("fetched_at", "capture_id", "url")).alias("f"))
-    chosen = first.select(
-        "domain",
-        F.col("f.capture_id").alias("capture_id"),
-        F.col("f.url").alias("url"),
-        F.col("f.fetched_at").alias("fetched_at"),
-    )
+    return responses.filter((F.col("status") == 200) & ((F.col("url") == urls) | (F.col("url") == plan)))
+
+
+def first_pricing_captures(responses: DataFrame) -> DataFrame:
+    """Earliest status-200 capture of each domain's pricing endpoints: domain, capture_id, url, fetched_at, html."""
+    chosen = earliest_by_domain(pricing_pages(responses))
     return with_bodies(responses, chosen).select(
         "domain", "capture_id", "url", "fetched_at", F.col("body").alias("html")
     )

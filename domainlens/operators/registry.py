@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from domainlens.functions.domains import clean_domain, domain_id, tld_of, trim_ws
+from domainlens.operators.common import broadcast_if_small
+from domainlens.operators.ranks import PROVIDERS
 
 REGISTRY_COLUMNS = ["domain_id", "domain", "tld", "created_at", "updated_at"]
 PROFILE_SOURCE_COLUMNS = {"index_date": "index_date", "about_raw": "about_raw", "in_their_own_words": "own_words"}
@@ -195,3 +197,26 @@ def api_rank_history(payloads: DataFrame) -> DataFrame:
     items = items.filter(F.col("date").isNotNull() & F.col("rank").isNotNull())
     first = items.groupBy("domain", "date").agg(F.min_by("rank", "pos").alias("rank"))
     return first.select("domain", "date", "rank")
+
+
+def ranks_of_requested(payloads: DataFrame, history: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Each requested domain's rank on every provider for each of the last ``days`` days, known or not.
+
+    ``history`` is filtered on its date alone before anything else, so a table
+    partitioned by date is read for these days only. Days without a tranco rank
+    take the one that the captured rank API gave (``from_api``).
+    """
+    last = F.lit(as_of).cast("date")
+    requested = payloads.select("domain").distinct()
+    grid = requested.select("domain", F.explode(F.sequence(F.date_sub(last, days - 1), last)).alias("data_date"))
+    recent = history.where(F.col("data_date").between(F.date_sub(last, days - 1), last)).join(broadcast_if_small(requested), "domain", "left_semi")
+    ranks = recent.groupBy("domain", "data_date").agg(*[F.max(F.when(F.col("provider") == p, F.col("rank"))).alias(p) for p in PROVIDERS])
+    api = api_rank_history(payloads).select("domain", F.col("date").alias("data_date"), F.col("rank").alias("api"))
+    known = grid.join(ranks, ["domain", "data_date"], "left").join(api, ["domain", "data_date"], "left")
+    return known.select(
+        "domain",
+        "data_date",
+        F.coalesce("tranco", "api").alias("tranco_rank"),
+        *[F.col(p).alias(f"{p}_rank") for p in ("domcop", "majestic", "umbrella")],
+        (F.col("tranco").isNull() & F.col("api").isNotNull()).alias("from_api"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from domainlens.operators import categories as K
 from domainlens.operators import census as C
 from domainlens.plans import census as census_plan
+from domainlens.plans.pricing import price_catalog
 from domainlens.sources.tables import Tables
 
 
@@ -38,3 +39,7 @@ def category_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.category_roots(K.taxonomy_nodes(Tables(spark, tables_dir).category_payloads))
+
+
+def industry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.industry_report(census_plan.master(spark, tables_dir), category_hierarchy(spark, tables_dir), price_catalog(spark, tables_dir))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainlens.operators import census as C
+from domainlens.operators.common import new_shared_folder
 from domainlens.operators import ranks as R
 from domainlens.plans.ranks import history
+from domainlens.sources.lists import publish_lists, read_lists
 from domainlens.sources.tables import Tables
 
 LIST_DATE = "2025-02-16"
@@ -151,3 +153,10 @@ def country_or_tld_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dnssec_rate_by_tld_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     classes = listed_typed(spark, tables_dir).select("domain", "tld_class")
     return C.dnssec_rate_by_tld_class(master(spark, tables_dir), classes)
+
+
+def tld_domain_lists_files(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the domains of each TLD and the TLDs of each class at ``path`` (else in a new shared folder) and read them back."""
+    path = path or new_shared_folder(spark, "tld-lists")
+    publish_lists(C.tld_lists(listed_typed(spark, tables_dir)), path, ["rank", "domain"])
+    return read_lists(spark, path)

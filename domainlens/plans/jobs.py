@@ -14,10 +14,11 @@ Output folders under ``out_root``:
 * ``census_master`` (Parquet) and ``census_master_csv``
 * ``dnssec_results`` -- numbered shards of rank, domain, score; ``dnssec_retry``
 * ``whois_countries`` -- domain, country text per source
-* ``tld_lists`` -- one rank-ordered list per TLD; ``tld_classes`` -- TLDs per class
+* ``tld_lists`` -- one rank-ordered list per TLD and one of TLDs per class, see ``sources.lists``
 * ``whois_work_plan`` and ``dnssec_work_shards`` -- one output per shard
 * ``category_reports`` -- one CSV per category
 * ``pricing`` -- appendable pricing records; ``page_archive`` -- first body per domain
+* ``pages`` -- first home and pricing page per domain, HTML beside text and Markdown
 * ``price_links`` -- discovery results with both lists as JSON text
 """
 
@@ -30,10 +31,12 @@ from domainlens.operators import census as C
 from domainlens.operators import pricing as P
 from domainlens.operators import ranks as R
 from domainlens.operators import registry as G
+from domainlens.operators import sites
 from domainlens.operators.common import shard_of, with_positions
 from domainlens.plans import categories as category_plan
 from domainlens.plans import census as census_plan
 from domainlens.sources import sinks
+from domainlens.sources.lists import publish_lists
 from domainlens.sources.tables import Tables
 
 HISTORY_KEYS = ["provider", "data_date", "domain"]
@@ -89,8 +92,7 @@ def run_census(spark: SparkSession, tables_dir: str, out_root: str, list_date: s
     master = census_plan.master(spark, tables_dir, list_date)
     sinks.export_master(master, _out(out_root, "census_master"), _out(out_root, "census_master_csv"))
     typed = census_plan.listed_typed(spark, tables_dir, list_date)
-    sinks.write_by_key_sorted(typed.select("tld", "rank", "domain"), _out(out_root, "tld_lists"), "tld", ["rank", "domain"])
-    sinks.write_csv_table(typed.select("tld_class", "tld").distinct(), _out(out_root, "tld_classes"), by=["tld_class"])
+    publish_lists(C.tld_lists(typed), _out(out_root, "tld_lists"), ["rank", "domain"])
     sinks.write_shards(C.whois_backlog(typed, t.whois_responses, shard_size), _out(out_root, "whois_work_plan"))
     sinks.write_shards(C.unprobed_shards(typed, t.dns_probes, shard_size), _out(out_root, "dnssec_work_shards"))
     sinks.write_csv_table(C.sample_per_tld(typed, lookups), _out(out_root, "whois_sample"))
@@ -109,4 +111,7 @@ def run_pricing(spark: SparkSession, tables_dir: str, out_root: str) -> None:
     sinks.append_new_keys(spark, records, _out(out_root, "pricing"), ["id"])
     archive = _out(out_root, "page_archive")
     sinks.append_new_keys(spark, P.first_pricing_captures(t.http_responses), archive, ["domain"])
+    pages = _out(out_root, "pages")
+    fresh = sites.pages_to_archive(t.home_pages, t.http_responses, sinks.read_parquet_or_none(spark, pages))
+    sinks.append_new_keys(spark, fresh, pages, ["domain", "kind"])
     sinks.write_csv_table(P.discover_price_links(t.http_responses), _out(out_root, "price_links"))

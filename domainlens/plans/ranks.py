@@ -13,6 +13,8 @@ from domainlens.functions.domains import clean_domain, full_tld_of, tld_of, trim
 from domainlens.operators import ranks as R
 from domainlens.operators import registry as G
 from domainlens.operators.census import registration_dates
+from domainlens.operators.common import new_shared_folder
+from domainlens.sources.sinks import upsert_partitioned
 from domainlens.sources.tables import Tables
 
 LIST_DATE = "2025-02-16"
@@ -39,6 +41,15 @@ def history(spark: SparkSession, tables_dir: str, default_date: str = R.DEFAULT_
     return R.ingest_rank_lists(rank_rows, majestic_rows, default_date)
 
 
+def stored_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rank history, partitioned by provider and date; where the session names none, the landed lists are stored first."""
+    if not spark.conf.get(STORED_HISTORY, None):
+        path = new_shared_folder(spark, "rank-history")
+        upsert_partitioned(spark, history(spark, tables_dir), path, ["provider", "data_date", "domain"], ["provider", "data_date"])
+        return spark.read.parquet(path).select(*R.HISTORY_COLUMNS)
+    return history(spark, tables_dir)
+
+
 def rank_list_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history(spark, tables_dir)
 

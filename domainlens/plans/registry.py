@@ -12,7 +12,7 @@ from domainlens.operators import categories as K
 from domainlens.operators import pricing as P
 from domainlens.operators import ranks as R
 from domainlens.operators import registry as G
-from domainlens.plans.ranks import LIST_FILE, history
+from domainlens.plans.ranks import LIST_DATE, LIST_FILE, history, stored_history
 from domainlens.sources.tables import Tables
 
 RUN_TS = "2025-03-01T00:00:00Z"
@@ -45,6 +45,10 @@ def api_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.api_rank_history(Tables(spark, tables_dir).rank_payloads)
 
 
+def domain_rank_30d(spark: SparkSession, tables_dir: str, as_of: str = LIST_DATE) -> DataFrame:
+    return G.ranks_of_requested(Tables(spark, tables_dir).rank_payloads, stored_history(spark, tables_dir), as_of)
+
+
 def domain_profile(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """One row per registry domain with its latest ranks, pricing, profile, page, industry, country and age.
 

@@ -26,6 +26,7 @@ _SHARED = [
     "category_sites",
     "domain_category_rows",
     "taxonomy_nodes",
+    "api_ranks",
 ]
 
 

@@ -44,20 +44,6 @@ def write_csv_table(df: DataFrame, path: str, by: list[str] | None = None, mode:
     writer.csv(path)
 
 
-def write_by_key_sorted(df: DataFrame, path: str, key: str, order: list[str], fmt: str = "csv") -> None:
-    """One output folder per ``key`` value with rows sorted by ``order`` inside each file.
-
-    Range partitioning on (key, *order) splits a large key (``com`` holds a
-    large share of all domains) across many tasks instead of one.
-    """
-    ordered = df.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    writer = encode_list_columns(ordered).write.mode("overwrite").partitionBy(key)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
-
-
 def write_shards(df: DataFrame, path: str, shard: str = "shard", order: list[str] | None = None) -> None:
     """One numbered output per shard, rows in ``order`` within it."""
     order = order or ["position"]

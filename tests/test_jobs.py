@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from domainlens.plans import categories, census, jobs, pricing, ranks, registry
+from domainlens.sources.lists import read_lists
 
 
 def _rows(df):
@@ -44,10 +45,8 @@ def test_census_job_outputs(spark, sf001, scratch):
     assert _rows(master) == _rows(census.census_master(spark, sf001))
     csv = spark.read.option("header", True).csv(f"{scratch}/census_master_csv")
     assert csv.count() == master.count()
-    tlds = {d.split("=", 1)[1] for d in os.listdir(f"{scratch}/tld_lists") if d.startswith("tld=")}
-    assert tlds == {r.tld for r in master.select("tld").distinct().collect()}
-    lists = spark.read.option("header", True).csv(f"{scratch}/tld_lists")
-    assert lists.count() == master.count()
+    lists = read_lists(spark, f"{scratch}/tld_lists").where("list_kind = 'tld'")
+    assert _rows(lists.select("list_name", "line")) == _rows(master.select(F.col("tld").alias("list_name"), F.col("domain").alias("line")))
     shards = spark.read.option("header", True).csv(f"{scratch}/dnssec_results")
     assert shards.count() == census.dnssec_probe_results(spark, sf001).count()
 
@@ -60,6 +59,8 @@ def test_category_and_pricing_jobs(spark, sf001, scratch):
         jobs.run_pricing(spark, sf001, scratch)
     stored = spark.read.parquet(f"{scratch}/pricing")
     assert _rows(stored.select(*pricing.pricing_extraction(spark, sf001).columns)) == _rows(pricing.pricing_extraction(spark, sf001))
+    pages = spark.read.parquet(f"{scratch}/pages")
+    assert pages.count() == pages.select("domain", "kind").distinct().count() > pages.where("kind = 'home'").count() > 0
     assert spark.read.parquet(f"{scratch}/page_archive").count() == pricing.archive_pages(spark, sf001).count()
     links = spark.read.option("header", True).csv(f"{scratch}/price_links")
     parsed = links.select("domain", F.from_json("found_price_urls", "array<string>").alias("f"))

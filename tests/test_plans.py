@@ -16,9 +16,9 @@ QUERIES = {
 # Queries that parse HTML or Python list literals cross to Python once.
 PYTHON_ALLOWED = {
     "pricing_extraction", "price_links", "page_metadata", "page_text", "page_markdown", "page_language",
-    "source_profile_import", "domain_profile",
+    "source_profile_import", "domain_profile", "price_catalog", "price_changes", "site_language", "industry_report",
 }
-HELPERS = {"history", "listed", "listed_typed", "lookups", "whois_by_domain", "resolved", "master", "seen_domains"}
+HELPERS = {"history", "listed", "listed_typed", "lookups", "whois_by_domain", "resolved", "master", "seen_domains", "html_captures", "stored_history"}
 
 
 def _plan(df) -> str:
@@ -81,3 +81,10 @@ SINGLE_PARTITION_ALLOWED = {
 def test_single_partition_only_after_aggregation(spark, sf001, name):
     plan = _plan(QUERIES[name](spark, sf001))
     assert "SinglePartition" not in plan or name in SINGLE_PARTITION_ALLOWED
+
+
+def test_rank_requests_read_thirty_days_of_the_stored_history(spark, sf001):
+    plan = _plan(registry.domain_rank_30d(spark, sf001))
+    (filters,) = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", next(line for line in plan.splitlines() if "data_date" in line and "PartitionFilters" in line))
+    assert "data_date" in filters and ">=" in filters and "<=" in filters
+    assert "rank_rows" not in plan and "majestic_rows" not in plan
