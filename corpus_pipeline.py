@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from domainlens.llm import credentials, language_codes, mixing, near_text, packing, training_order
 from domainlens.llm.queries import SEQUENCE_TOKENS, rising_weights, tokenizer_path
 from domainlens.llm.words import words
-from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir, unused_names
 from domainlens.sources.tables import load
 
 # Most ids sent to every executor to pick documents by (about 16 MB); more are joined by shuffle.
 PICKED_MAX = 1_000_000
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own, written out so that it stays the same, and the name of its column."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    (row,) = unused_names(docs, "row")
+    return docs.withColumn(row, F.monotonically_increasing_id()).checkpoint(), row
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language: null texts, texts without a letter and texts unlike every labelled language.
 
@@ -32,17 +39,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate group, that with the smallest id; rows without an id come last.
 
-    Rows are told apart by a number of their own, since ids may repeat or be
-    null. It is written out with them, so that it stays the same in every pass.
+    Rows are told apart by a number of their own, since ids may repeat or be null.
     """
-    ensure_checkpoint_dir(spark)
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    groups = near_text.near_duplicates(rows, id_col="_row").select("_row", "component_id")
-    members = groups.join(rows.select("_row", "doc_id"), "_row").checkpoint()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    firsts = members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(order).getField("_row").alias("first")).where("n > 1")
-    copies = members.join(broadcast_if_small(firsts, PICKED_MAX), "component_id").where("_row <> first").select("_row")
-    return rows.join(broadcast_if_small(copies, PICKED_MAX), "_row", "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    groups = near_text.near_duplicates(rows, id_col=row).select(row, "component_id")
+    members = groups.join(rows.select(row, "doc_id"), row).checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    firsts = members.groupBy("component_id").agg(F.count("*").alias("n"), F.min(order).getField(row).alias("first")).where("n > 1")
+    copies = members.join(broadcast_if_small(firsts, PICKED_MAX), "component_id").where(F.col(row) != F.col("first")).select(row)
+    return rows.join(broadcast_if_small(copies, PICKED_MAX), row, "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,10 +58,12 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take sources by weight: a document comes once for each pass the mix makes over it, or not at all."""
-    chosen, _, _ = mixing.mix_sources(docs.select("doc_id", "text", F.array("source").alias("sources")), F.size(words("text")), rising_weights)
-    times = chosen.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    repeated = docs.join(broadcast_if_small(times, PICKED_MAX), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return repeated.withColumn("_pass", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    rows, row = numbered(docs)
+    size, (times, turn) = F.size(words("text")), unused_names(rows, "times", "turn")
+    chosen, _, _ = mixing.mix_sources(rows.select(row, "text", F.array("source").alias("sources")), size, rising_weights, id_col=row)
+    taken = chosen.where("taken > 0").select(row, (F.col("taken") / F.col("size")).cast("int").alias(times))
+    repeated = rows.join(broadcast_if_small(taken, PICKED_MAX), row)
+    return repeated.withColumn(turn, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
