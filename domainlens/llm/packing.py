@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +16,6 @@ from domainlens.operators.common import ensure_checkpoint_dir
 
 # Pieces packed together by one task.
 GROUP = 10_000
-# Emptiest bins among which the local search looks for changes.
-SEARCHED = 64
 # Texts tokenized at a time, so that a batch of long texts stays small in memory.
 TEXTS_AT_ONCE = 256
 
@@ -46,105 +45,99 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: st
     return fed.mapInArrow(run, "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint").withColumnRenamed("id", id_col)
 
 
-class Bins:
-    """Bins of one capacity with their items; finds a bin by free space at once."""
+class Search:
+    """Local search that empties bins: each change passes tokens from one bin to a fuller one.
 
-    def __init__(self, capacity: int):
+    An item moves, or changes places with one or two smaller ones that together
+    leave enough room. Partners are looked for in all bins at once, by arrays of
+    the sizes of all single items and of all pairs within a bin.
+    """
+
+    def __init__(self, bins: list[list[int]], sizes: list[int], capacity: int):
+        self.bins, self.sizes = bins, sizes
+        self.free = np.array([capacity - sum(sizes[i] for i in items) for items in bins], dtype=np.int32)
         self.capacity = capacity
-        self.items: list[list[int]] = []
-        self.free: list[int] = []
-        self.at: list[set[int]] = [set() for _ in range(capacity + 1)]
-        self.some = 0  # bit f is set when a bin has f free
-
-    def _file(self, b: int, free: int) -> None:
-        old = self.free[b]
-        self.at[old].discard(b)
-        if not self.at[old]:
-            self.some &= ~(1 << old)
-        self.free[b] = free
-        self.at[free].add(b)
-        self.some |= 1 << free
-
-    def tightest(self, size: int) -> int | None:
-        """The bin with the least free space that still takes ``size``."""
-        fits = self.some >> size
-        return min(self.at[size + (fits & -fits).bit_length() - 1]) if fits else None
-
-    def add(self, item: int, size: int, b: int | None) -> None:
-        if b is None:
-            b = len(self.free)
-            self.items.append([])
-            self.free.append(self.capacity)
-            self.at[self.capacity].add(b)
-        self.items[b].append(item)
-        self._file(b, self.free[b] - size)
-
-    def most_open(self, count: int) -> list[int]:
-        """Up to ``count`` bins that are neither full nor empty, emptiest first."""
-        found: list[int] = []
-        for free in range(self.capacity - 1, 0, -1):
-            found += sorted(self.at[free])
-            if len(found) >= count:
-                break
-        return found[:count]
-
-    def take(self, item: int, size: int, b: int) -> None:
-        self.items[b].remove(item)
-        self._file(b, self.free[b] + size)
-
-
-def _improve(bins: Bins, sizes: list[int], source: int, nearby: list[int]) -> bool:
-    """Make one change that takes tokens out of ``source`` and fills a fuller bin; each raises the sum of squared fills."""
-    others = [b for b in nearby if b != source and bins.free[b] <= bins.free[source]]
-    for item in sorted(bins.items[source], key=lambda i: (-sizes[i], i)):
+        parts = [self._partners(b) for b in range(len(bins))]
+        self.size, self.bin, self.first, self.second = (np.concatenate(columns) for columns in zip(*parts))
+
+    def _partners(self, b: int) -> list[np.ndarray]:
+        """What bin ``b`` can give back: total size, bin, item and second item of nothing (for a move), each item and each pair."""
+        items = np.array(self.bins[b] if self.free[b] else [], dtype=np.int32)
+        own = np.array([self.sizes[i] for i in items], dtype=np.int32)
+        left, right = np.triu_indices(len(items), 1)
+        none, nothing = np.full(len(items), -1, dtype=np.int32), np.zeros(min(len(items), 1), dtype=np.int32)
+        size = np.concatenate([nothing, own, own[left] + own[right]])
+        return [size, np.full(len(size), b, dtype=np.int32), np.concatenate([nothing - 1, items, items[left]]), np.concatenate([nothing - 1, none, items[right]])]
+
+    def relieve(self, source: int) -> bool:
+        """Make the change that takes most tokens out of ``source``, if there is any."""
+        room = np.where(self.free <= self.free[source], self.free, -1)
+        room[source] = -1
+        limit = self.size + room[self.bin]
+        best = (0, -1, -1)
+        for size, item in {self.sizes[i]: i for i in self.bins[source]}.items():
+            gain = np.where(limit >= size, size - self.size, 0)
+            at = int(gain.argmax()) if len(gain) else -1
+            if at >= 0 and gain[at] > best[0]:
+                best = (int(gain[at]), item, at)
+        gain, item, at = best
+        if not gain:
+            return False
+        target, swapped = int(self.bin[at]), [int(i) for i in (self.first[at], self.second[at]) if i >= 0]
+        self.bins[source] = [i for i in self.bins[source] if i != item] + swapped
+        self.bins[target] = [i for i in self.bins[target] if i not in swapped] + [item]
+        self.free[source] += gain
+        self.free[target] -= gain
+        kept = (self.bin != source) & (self.bin != target)
+        new = zip((self.size, self.bin, self.first, self.second), self._partners(source), self._partners(target))
+        self.size, self.bin, self.first, self.second = (np.concatenate([old[kept], *parts]) for old, *parts in new)
+        return True
+
+    def run(self, changes: int) -> None:
+        """Relieve bins, emptiest first, until the total needs every bin left or no bin can be relieved, at most ``changes`` times."""
+        spare = np.count_nonzero(self.free < self.capacity) + sum(self.sizes) // -self.capacity
+        changed = True
+        while changed:
+            changed = False
+            for source in np.argsort(-self.free, kind="stable").tolist():
+                while spare and changes and self.bins[source] and self.relieve(source):
+                    changed, changes = True, changes - 1
+                    spare -= not self.bins[source]
+                if not spare or not changes:
+                    return
+
+
+def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
+    """Items in falling size, each in the fullest bin that still takes it, else in a new one."""
+    bins: list[list[int]] = []
+    at: list[list[int]] = [[] for _ in range(capacity + 1)]  # bins by free space
+    some = 0  # bit f is set when a bin has f free
+    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[item]
-        for b in others:
-            room = bins.free[b]
-            if size <= room:
-                swap: tuple[int, ...] | None = ()
-            else:
-                held = sorted(bins.items[b], key=lambda i: (sizes[i], i))
-                swap = next(((i,) for i in held if size - room <= sizes[i] < size), None)
-                if swap is None:
-                    low, high = 0, len(held) - 1
-                    while low < high and swap is None:
-                        pair = sizes[held[low]] + sizes[held[high]]
-                        if size - room <= pair < size:
-                            swap = (held[low], held[high])
-                        elif pair >= size:
-                            high -= 1
-                        else:
-                            low += 1
-            if swap is not None:
-                bins.take(item, size, source)
-                for i in swap:
-                    bins.take(i, sizes[i], b)
-                bins.add(item, size, b)
-                for i in swap:
-                    bins.add(i, sizes[i], source)
-                return True
-    return False
+        if fits := some >> size:
+            free = size + (fits & -fits).bit_length() - 1
+            b = at[free].pop()
+            if not at[free]:
+                some &= ~(1 << free)
+        else:
+            b, free = len(bins), capacity
+            bins.append([])
+        bins[b].append(item)
+        at[free - size].append(b)
+        some |= 1 << free - size
+    return bins
 
 
 def pack(sizes: list[int], capacity: int) -> list[list[int]]:
     """Items of each bin, in as few bins as best fit and local search reach.
 
-    After best fit in falling size, the emptiest bins pass tokens to fuller
-    ones: an item moves, or changes places with one or two smaller ones. The
-    search ends when the total needs every bin left, no change is possible, or
-    as many changes as items have been made.
+    The search ends when the total needs every bin left, when no bin can pass
+    tokens to a fuller one, or after as many changes as there are items.
     """
-    bins = Bins(capacity)
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        bins.add(item, sizes[item], bins.tightest(sizes[item]))
-    used, least = len(bins.free), -(-sum(sizes) // capacity)
-    for _ in sizes:
-        nearby = bins.most_open(SEARCHED) if used > least else []
-        changed = next((b for b in nearby if _improve(bins, sizes, b, nearby)), None)
-        if changed is None:
-            break
-        used -= not bins.items[changed]
-    return [items for items in bins.items if items]
+    bins = best_fit(sizes, capacity)
+    if len(bins) > -(-sum(sizes) // capacity):
+        Search(bins, sizes, capacity).run(len(sizes))
+    return [items for items in bins if items]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:

@@ -49,6 +49,15 @@ def test_packing_beats_best_fit_by_exchanges():
     assert all(sum(sizes[i] for i in b) <= 2048 for b in bins) and len(bins) <= -(-sum(sizes) // 2048) + 1
 
 
+def test_packing_looks_for_partners_in_all_bins():
+    chance = random.Random(1)
+    sizes = [chance.randint(600, 800) for _ in range(500)]
+    bins = packing.pack(sizes, 2048)
+    assert len(bins) <= 190 < len(packing.best_fit(sizes, 2048))
+    assert sorted(i for b in bins for i in b) == list(range(500)) and max(sum(sizes[i] for i in b) for b in bins) <= 2048
+    assert packing.pack([], 9) == [] and packing.pack([9, 9, 1], 9) == [[0], [1], [2]]
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 1000, 4097])
 def test_permutation_is_whole(size):
     assert sorted(training_order.permuted(np.arange(size), size, 3)) == list(range(size))
@@ -169,3 +178,23 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
         after = stage(spark, docs, sf001)
         assert after.columns == docs.columns and after.count() >= 0.8 * docs.count()
     assert corpus_pipeline.STAGES[4][1](spark, docs, sf001).where("length > 2048").isEmpty()
+
+
+def test_pipeline_removes_secrets_but_keeps_links(spark, sf001):
+    # Texts and credentials made up for this test.
+    text = "See commit 0123456789abcdef0123 at https://example.com/docs/page or write to ann@example.com."
+    secret = "login: ann password=hunter22 at https://example.com/in"
+    docs = spark.createDataFrame([(1, text, 0), (2, secret, 0)], "doc_id bigint, text string, n_chars bigint")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.without_secrets(spark, docs, sf001).collect()}
+    assert kept == {1: text.replace("0123456789abcdef0123", "[removed]"), 2: "login: ann [removed] at https://example.com/in"}
+
+
+def test_pipeline_mixes_by_row_and_takes_any_further_column(spark, sf001):
+    extra = ["_text", "_id", "_row", "row", "Row_", "key", "times", "turn", "whole", "lettered", "digest", "size", "taken", "component_id"]
+    rows = [(None if i < 300 else i, f"The word and a number {i} of the text with more of it for you", "en", "abc"[min(i // 300, 2)], 50) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint").withColumns({c: F.lit("x") for c in extra})
+    counts = {r.source: r.n for r in corpus_pipeline.mixed(spark, docs, sf001).groupBy("source").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"a": 150, "b": 300, "c": 450}
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        after = stage(spark, docs, sf001)
+        assert after.columns == docs.columns and after.where("_text = 'x' and row = 'x'").count() > 0
