@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.operators.common import ensure_checkpoint_dir
+from domainlens.operators.common import ensure_checkpoint_dir, unused_names
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
@@ -72,7 +72,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Assigned values of 12 or more characters, access keys and long hex runs
     always count. A shorter assigned value counts only when a login, an access
     key or an endpoint starts within ``REACH`` characters of it; a login or an
-    endpoint counts only that close to a secret. Candidates meet their
+    endpoint counts only that close to an assigned secret. A hex run links to
+    nothing, since most are digests of public things. Candidates meet their
     complements through cells of ``REACH`` characters, each summed up by its
     first and last start, so a text full of candidates is never paired up.
 
@@ -102,8 +103,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = found.withColumn("weak", F.when(some, weak).otherwise(none)).select("id", "text_hash", "base", "weak").checkpoint()
 
     key = ["id", "text_hash"]
-    hides = F.col("part.kind").isin([KINDS.index(k) for k in ("assign", "hex", "weak")])
-    parts = found.where("size(weak) > 0").select(*key, F.explode(F.concat("base", "weak")).alias("part"))
+    hides = F.col("part.kind").isin([KINDS.index(k) for k in ("assign", "weak")])
+    parts = found.where("size(weak) > 0").select(*key, F.explode(F.concat("base", "weak")).alias("part")).where(F.col("part.kind") != KINDS.index("hex"))
     cells = parts.groupBy(*key, F.floor(F.col("part.start") / REACH).alias("cell"), hides.alias("secret")).agg(F.min("part.start").alias("first"), F.max("part.start").alias("last"))
     cells = cells.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "cell", "secret", "first", "last")
     open_ = found.where("size(weak) > 0").select(*key, F.explode("weak").alias("part")).distinct().withColumn("needs", ~hides)
@@ -131,9 +132,11 @@ def secret_report(found: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[removed]") -> DataFrame:
-    """Replace every found credential by ``mark``; other texts and all other columns stay as they are."""
-    found = find_secrets(docs, id_col, text_col)
-    hit = found.where("size(base) + size(linked) > 0").select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.sort_array(F.concat("base", "linked")).alias("_spans")).distinct()
+    """Replace every found secret by ``mark``; logins, endpoints, other texts and all other columns stay as they are."""
+    key, digest, found_at = unused_names(docs, "key", "digest", "found_at")
+    secret = F.filter(F.concat("base", "linked"), lambda x: ~x.kind.isin(KINDS.index("login"), KINDS.index("endpoint")))
+    found = find_secrets(docs, id_col, text_col).withColumn("secret", F.sort_array(secret))
+    hit = found.where("size(secret) > 0").select(F.col(id_col).alias(key), F.col("text_hash").alias(digest), F.col("secret").alias(found_at)).distinct()
 
     def merged(acc: Column, x: Column) -> Column:
         top = F.element_at(acc, -1)
@@ -148,10 +151,10 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     start = F.array().cast("array<struct<start:bigint,end:bigint>>")
     rebuilt = F.get(
         F.transform(
-            F.array(F.aggregate("_spans", start, merged)),
+            F.array(F.aggregate(found_at, start, merged)),
             lambda all_: F.concat(F.array_join(F.transform(all_, lambda x, i: piece(all_, x, i)), ""), F.substring(text, (F.element_at(all_, -1).end + 1).cast("int"), F.length(text))),
         ),
         F.lit(0),
     )
-    joined = docs.join(hit, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNotNull(), rebuilt).otherwise(text)).select(*docs.columns)
+    joined = docs.join(hit, F.col(id_col).eqNullSafe(F.col(key)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(digest)), "left")
+    return joined.withColumn(text_col, F.when(F.col(found_at).isNotNull(), rebuilt).otherwise(text)).select(*docs.columns)

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domainlens.operators.common import unused_names
+
 FEATURES = 2048
 # Most labelled texts that the classifiers are fitted on, over all languages together.
 MAX_FIT_TEXTS = 1200
@@ -132,5 +134,6 @@ def detect_languages(docs: DataFrame, model: LanguageModel | None, text_col: str
             yield pa.RecordBatch.from_arrays([*kept, *columns], names=[*names, "lang_pred", "score", "ambiguous", "rejected"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*names).schema)
-    fed = docs.select(F.col(text_col).alias("_text"), has_letter.alias("_lettered"), *names)
+    whole, lettered = unused_names(docs, "whole", "lettered")
+    fed = docs.select(F.col(text_col).alias(whole), has_letter.alias(lettered), *names)
     return fed.mapInArrow(run, f"{fields}, lang_pred string, score double, ambiguous boolean, rejected boolean")
