@@ -8,15 +8,15 @@ row. One table of stripes gives everything the scores need: a row is the
 count of a phrase, the stripe of no words adds up to all words, and the
 largest rows around a phrase say whether a longer phrase subsumes it.
 
-Stripes are counted level by level. A phrase can only be frequent if the
-phrases inside it are, so each level counts only what the level before leaves
-possible. That level is sent to the tasks as a bit table of fixed size; a
-phrase that shares its bit with a frequent one is merely counted in vain.
+Few phrases are frequent, and only those need their words. So phrases are first
+counted by short hashes, level by level: a phrase can only be frequent if the
+phrases inside it are. What may be frequent is sent to the tasks as a bit table
+of fixed size, and one last pass counts just these phrases exactly, as stripes.
+Phrases that share a hash or a bit with a frequent one are counted in vain.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +32,10 @@ from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_di
 MAX_WORDS = 4
 # Bits of the table of phrases that may be frequent (8 MB).
 TABLE_BITS = 1 << 26
+# Values of a phrase's hash: few enough to be short, many enough that frequent phrases hardly ever share one.
+HASHES = 1 << 40
 # Bytes of text that a task counts at a time; a longer text is counted alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 # What a byte does to words: 1 separates words, 2 also ends a piece of text.
 _ROLE = np.zeros(256, dtype=np.uint8)
@@ -41,12 +43,19 @@ _ROLE[list(b" \t")] = 1
 _ROLE[list(b".,;:!?\n\v\f\r")] = 2
 
 
-def _phrase_bits(hashes: list[np.ndarray]) -> np.ndarray:
-    """Place in the bit table of phrases given as one array of word hashes per position."""
-    total = np.full(len(hashes[0]), len(hashes), dtype=np.uint64)
-    for h in hashes:
-        total = mix64(total + h)
-    return (total & np.uint64(TABLE_BITS - 1)).astype(np.int64)
+def _phrase_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each place on, given the words' hashes."""
+    count = max(0, len(words) - length + 1)
+    total = np.full(count, length, dtype=np.uint64)
+    for i in range(length):
+        total = mix64(total + words[i : i + count])
+    return (total & np.uint64(HASHES - 1)).astype(np.int64)
+
+
+def _listed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    bits = hashes & (TABLE_BITS - 1)
+    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
@@ -80,34 +89,55 @@ def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     return words.dictionary_encode(), pieces, owner
 
 
-def _stripes(texts: pa.Array, langs: pa.Array, length: int, table: np.ndarray | None) -> pa.RecordBatch | None:
-    """The stripes of prefixes of ``length`` words in these texts."""
-    words, pieces, owner = _split(texts)
-    count = len(words) - length
-    if count <= 0:
-        return None
-    codes, vocabulary = words.indices.to_numpy(zero_copy_only=False).astype(np.int64), words.dictionary
-    at = np.flatnonzero(pieces[:count] == pieces[length:])
-    if length:
-        hashes = _word_hashes(vocabulary)[codes]
-        bits = _phrase_bits([hashes[i : len(hashes) - length + 1 + i] for i in range(length)])
-        may = (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-        at = at[may[at] & may[at + 1]]
-    if not len(at):
-        return None
-    langs = langs.dictionary_encode()
-    keys, bound = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)[owner[at]], len(langs.dictionary)
-    for i in range(length + 1):
-        if bound * len(vocabulary) >= 1 << 63:
-            distinct, keys = np.unique(keys, return_inverse=True)
-            bound = len(distinct)
-        keys, bound = keys * len(vocabulary) + codes[at + i], bound * len(vocabulary)
-    _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-    at = at[firsts]
-    parts = [pc.cast(vocabulary.take(pa.array(codes[at + i])), pa.string()) for i in range(length + 1)]
-    prefix = pc.binary_join_element_wise(*parts[:-1], " ") if length else pa.array([""] * len(at))
-    lang = langs.dictionary.take(pa.array(langs.indices.to_numpy(zero_copy_only=False)[owner[at]]))
-    return pa.RecordBatch.from_arrays([lang, prefix, parts[-1], pa.array(counts.astype(np.int64))], ["lang", "prefix", "next", "count"])
+class Words:
+    """The words of some texts, with the places where a phrase may begin."""
+
+    def __init__(self, texts: pa.Array):
+        words, self.pieces, self.owner = _split(texts)
+        self.vocabulary = words.dictionary
+        self.codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        self.hashes = _word_hashes(self.vocabulary)[self.codes] if len(words) else np.zeros(0, dtype=np.uint64)
+
+    def places(self, length: int) -> np.ndarray:
+        """Where ``length`` words follow each other within a piece."""
+        count = max(0, len(self.codes) - length + 1)
+        return np.flatnonzero(self.pieces[:count] == self.pieces[length - 1 :])
+
+    def hashed(self, length: int, table: np.ndarray | None) -> pa.RecordBatch:
+        """How often each hash of ``length`` words occurs whose first and last ``length - 1`` words are in ``table``."""
+        at = self.places(length)
+        if table is not None:
+            may = _listed(table, _phrase_hashes(self.hashes, length - 1))
+            at = at[may[at] & may[at + 1]]
+        hashes, counts = np.unique(_phrase_hashes(self.hashes, length)[at], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts.astype(np.int64))], ["hash", "count"])
+
+    def stripes(self, langs: pa.Array, length: int, table: np.ndarray) -> pa.RecordBatch:
+        """The stripes of prefixes of ``length - 1`` words, of those phrases that are in ``table``."""
+        at = self.places(length)
+        at = at[_listed(table, _phrase_hashes(self.hashes, length))[at]]
+        langs = langs.dictionary_encode()
+        codes = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        keys = codes[self.owner[at]]
+        for i in range(length):
+            # Renumbered at each step, so that keys of any length stay exact.
+            keys = np.unique(keys, return_inverse=True)[1] * len(self.vocabulary) + self.codes[at + i]
+        _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        at = at[firsts]
+        parts = [pc.cast(self.vocabulary.take(pa.array(self.codes[at + i])), pa.string()) for i in range(length)]
+        prefix = pc.binary_join_element_wise(*parts[:-1], " ") if length > 1 else pa.array([""] * len(at), pa.string())
+        lang = langs.dictionary.take(pa.array(codes[self.owner[at]]))
+        return _rows(lang, prefix, parts[-1], counts)
+
+    def totals(self, langs: pa.Array) -> pa.RecordBatch:
+        """All words of each language, as a row without words."""
+        counted = langs.take(pa.array(self.owner)).value_counts()
+        none = pa.array([""] * len(counted), pa.string())
+        return _rows(counted.field("values"), none, none, counted.field("counts").to_numpy())
+
+
+def _rows(lang: pa.Array, prefix: pa.Array, following: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, prefix, following, pa.array(counts.astype(np.int64))], ["lang", "prefix", "next", "count"])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -120,41 +150,45 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def count_stripes(texts: DataFrame, length: int, table: np.ndarray | None = None) -> DataFrame:
-    """Stripes of all prefixes of ``length`` words: ``lang``, ``prefix``, ``next``, ``count``.
-
-    ``texts`` has the columns ``lang`` and ``text``. With a bit ``table`` of the
-    frequent phrases of ``length`` words, only phrases made of them are counted.
-    """
-    shared = None if table is None else texts.sparkSession.sparkContext.broadcast(table)
+def count_hashes(texts: DataFrame, length: int, table: np.ndarray | None) -> DataFrame:
+    """``hash`` and ``count`` of all phrases of ``length`` words made of shorter ones in ``table``."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if shared is None else shared.value
         for batch in batches:
             for part in _slices(batch):
-                stripes = _stripes(part.column("text"), part.column("lang"), length, bits)
-                if stripes is not None:
-                    yield stripes
+                yield Words(part.column("text")).hashed(length, shared.value)
+
+    return texts.select("text").mapInArrow(run, "hash bigint, count bigint").groupBy("hash").agg(F.sum("count").alias("count"))
 
-    counted = texts.select("lang", "text").mapInArrow(run, "lang string, prefix string, next string, count bigint")
-    return counted.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
 
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """Packed bits that say which hashes there are, of the same size whatever their number."""
+    bit = F.col("hash").bitwiseAND(F.lit(TABLE_BITS - 1))
+    bits = hashes.select(F.shiftright(bit, 5).alias("block"), F.expr("shiftleft(1L, int(hash & 31))").alias("bits"))
+    blocks = bits.groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
+    table = np.zeros(TABLE_BITS // 32, dtype="<u4")
+    table[blocks["block"].to_numpy(dtype=np.int64)] = blocks["bits"].to_numpy(dtype=np.int64)
+    return table.view(np.uint8)
 
-def bit_table(stripes: DataFrame) -> np.ndarray:
-    """Packed bits that say which phrases occur in ``stripes``, of the same size whatever their number."""
+
+def count_stripes(texts: DataFrame, tables: list[np.ndarray]) -> DataFrame:
+    """Stripes of the phrases in ``tables``, one table for each length: ``lang``, ``prefix``, ``next``, ``count``.
+
+    A row without words counts all words of its language.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            phrases = [p.split(" ") for p in batch.column("phrase").to_pylist()]
-            if phrases:
-                bits = _phrase_bits([_word_hashes(pa.array(words)) for words in zip(*phrases)])
-                yield pa.RecordBatch.from_arrays([pa.array(bits)], ["bit"])
+            for part in _slices(batch):
+                words = Words(part.column("text"))
+                yield words.totals(part.column("lang"))
+                for length, table in enumerate(shared.value, 1):
+                    yield words.stripes(part.column("lang"), length, table)
 
-    bits = stripes.select(phrase().alias("phrase")).mapInArrow(run, "bit bigint")
-    blocks = bits.groupBy(F.shiftright("bit", 5).alias("block")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 31))")).alias("bits")).toPandas()
-    table = np.zeros(TABLE_BITS // 32, dtype="<u4")
-    table[blocks["block"].to_numpy(dtype=np.int64)] = blocks["bits"].to_numpy(dtype=np.int64)
-    return table.view(np.uint8)
+    counted = texts.select("lang", "text").mapInArrow(run, "lang string, prefix string, next string, count bigint")
+    return counted.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
 
 
 def phrase():
@@ -185,14 +219,12 @@ def collocations(docs: DataFrame, min_count: int = 30, subsumed_percent: int = 8
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    words = count_stripes(texts, 0).checkpoint()
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
-    level = words.where(F.col("count") >= min_count)
-    levels = [level]
-    for length in range(1, MAX_WORDS):
-        level = count_stripes(texts, length, bit_table(level)).where(F.col("count") >= min_count).checkpoint()
-        levels.append(level)
-    stripes = functools.reduce(DataFrame.unionByName, levels)
+    tables: list[np.ndarray] = []
+    for length in range(1, MAX_WORDS + 1):
+        tables.append(bit_table(count_hashes(texts, length, tables[-1] if tables else None).where(F.col("count") >= min_count)))
+    stripes = count_stripes(texts, tables).where((F.col("count") >= min_count) | (F.col("next") == "")).checkpoint()
+    totals = stripes.where("next = ''").select("lang", F.col("count").alias("n"))
+    stripes = stripes.where("next <> ''")
     counted = stripes.select("lang", phrase().alias("phrase"), "prefix", F.col("count").alias("a"))
     frequent = counted.drop("prefix")
     long = counted.where("prefix <> ''")
