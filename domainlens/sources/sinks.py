@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from domainlens.operators.pricing import encode_list_columns
 
