@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.operators.common import ensure_checkpoint_dir
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir
 
 # Most labelled URLs that the trees are fitted on.
 MAX_FIT_URLS = 20_000
@@ -98,11 +98,12 @@ class UrlClassifier:
         if 0 < rate < 1:
             drawn = featured.dropDuplicates(["url", "label"]).orderBy(F.xxhash64("url"), "url", "label").limit(max_urls)
             learner = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=4, stepSize=0.3, seed=seed)
-            model.trees = learner.fit(model._assembled(drawn).select("features", "label"))
+            # The learner reads its rows many times; the labelled URLs are read once for them.
+            model.trees = learner.fit(model._assembled(drawn).select("features", "label").checkpoint())
         return model
 
     def _assembled(self, featured: DataFrame) -> DataFrame:
-        joined = featured.join(self.suffixes, "suffix", "left").fillna({"suffix_rate": self.rate, "suffix_share": 0.0})
+        joined = featured.join(broadcast_if_small(self.suffixes), "suffix", "left").fillna({"suffix_rate": self.rate, "suffix_share": 0.0})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(joined)
 
     def judge(self, pages: DataFrame, url_col: str = "url") -> DataFrame:
