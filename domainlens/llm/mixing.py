@@ -34,14 +34,42 @@ def capped_shares(sizes: dict[str | None, int], weights: dict[str | None, float]
     return {s: shares.get(s, 0.0) for s in sizes}
 
 
+def overlapping(patterns: dict[tuple, float]) -> list[dict[tuple, float]]:
+    """The patterns in groups that have no source in common."""
+    leader: dict[str | None, str | None] = {}
+
+    def lead(source: str | None) -> str | None:
+        while leader.setdefault(source, source) != source:
+            leader[source] = source = leader[leader[source]]
+        return source
+
+    for first, *others in filter(None, patterns):
+        for source in others:
+            leader[lead(source)] = lead(first)
+    groups: dict[str | None, dict[tuple, float]] = {}
+    for pattern, words in patterns.items():
+        if pattern:
+            groups.setdefault(lead(pattern[0]), {})[pattern] = words
+    return list(groups.values())
+
+
 def route(patterns: dict[tuple, float], quotas: dict[str | None, float], costs: tuple[float, ...] = REPEAT_COSTS) -> dict[tuple, float]:
     """Words to take from each membership pattern so that quotas fill at the least cost of repetition.
 
     ``patterns`` maps the sources that share some documents to those
     documents' words. Taking them once is free and every repeat costs more, so
-    the flow uses fresh documents first, wherever they are. Paths of least cost
-    are found on the residual graph until no quota can be filled further.
+    the flow uses fresh documents first, wherever they are. Sources that share
+    no documents can't affect each other, so each group of overlapping ones has
+    a flow of its own, and many separate sources take linear time.
     """
+    taken = dict.fromkeys(patterns, 0.0)
+    for group in overlapping(patterns):
+        taken |= _cheapest_flow(group, {s: quotas[s] for p in group for s in p}, costs)
+    return taken
+
+
+def _cheapest_flow(patterns: dict[tuple, float], quotas: dict[str | None, float], costs: tuple[float, ...]) -> dict[tuple, float]:
+    """Flow along paths of least cost on the residual graph, until no quota can be filled further."""
     edges: list[list] = []  # from, to, capacity, cost; the reverse edge follows
     leaving: dict = {}
 
