@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,11 @@ from domainlens.operators.common import ensure_checkpoint_dir
 BLOCK = 512
 # Buckets of at most this many items are compared several to a batch, since handing over each one costs time.
 SHARED = 64
+# Groups of at least this part of all rows are joined by broadcast; there can't be more of them than this.
+LARGE_GROUPS = 1000
+
+# Tells which items of one short array match which of another, as a matrix.
+Matcher = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -42,41 +47,84 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 
-def _block_links(linked: Callable[[pd.Series, pd.Series], np.ndarray]):
+def _blocks(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of the asking and of the other items of each block, and which of them are in different components."""
+    keys = [rows[name].to_numpy() for name in ("part", "asking_part", "key")]
+    order = np.lexsort(keys)
+    new = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    asks, component = rows["asks"].to_numpy(), rows["component"].to_numpy()
+    for block in np.split(order, np.flatnonzero(new) + 1):
+        asking, other = block[asks[block]], block[~asks[block]]
+        if len(asking) and len(other):
+            yield asking, other, component[asking][:, None] != component[other]
+
+
+def _block_survivors(near: Matcher):
+    """Rows of blocks without their payload: those that may be linked to an item of another component."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        payload, survives = rows["payload"].to_numpy(), np.zeros(len(rows), dtype=bool)
+        for asking, other, apart in _blocks(rows):
+            pairs = apart & near(payload[asking], payload[other])
+            survives[asking[pairs.any(axis=1)]] = True
+            survives[other[pairs.any(axis=0)]] = True
+        return rows.loc[survives].drop(columns="payload")
+
+    return run
+
+
+def _block_links(linked: Matcher):
     """Links found in some blocks of buckets: for each asking item, one to every component it touches."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
-        for _, block in rows.groupby(["key", "asking_part", "part"], sort=False):
-            asking, other = block[block["asks"]], block[~block["asks"]]
-            if len(asking) and len(other):
-                apart = asking["component"].to_numpy()[:, None] != other["component"].to_numpy()[None]
-                one, two = np.nonzero(apart & linked(asking["payload"], other["payload"]))
-                pairs = pd.DataFrame({"a": asking["id"].to_numpy()[one], "b": other["id"].to_numpy()[two], "c": other["component"].to_numpy()[two]})
-                found.append(pairs.drop_duplicates(["a", "c"])[["a", "b"]])
-        return pd.concat(found).drop_duplicates()
+        ids, component, payload = (rows[name].to_numpy() for name in ("id", "component", "payload"))
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for asking, other, apart in _blocks(rows):
+            one, two = np.nonzero(apart & linked(payload[asking], payload[other]))
+            if len(one):
+                _, firsts = np.unique([one, component[other[two]]], axis=1, return_index=True)
+                found.append(np.stack([ids[asking[one[firsts]]], ids[other[two[firsts]]]]))
+        a, b = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": a, "b": b}).drop_duplicates()
 
     return run
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Left join of ``rows`` with the one row that ``groups`` has for each key; ``size`` holds how many rows have it.
+
+    Groups of a thousandth of all rows or more, of which there are a thousand at
+    most, are broadcast, so that a key that many rows share isn't sent to one task.
+    """
+    large = F.col(size) * LARGE_GROUPS >= rows.count()
+    found = rows.join(F.broadcast(groups.where(large).withColumn("_large", F.lit(True))), keys, "left")
+    added = [c for c in groups.columns if c not in keys]
+    rest = found.where("_large is null").drop("_large", *added).join(groups.where(~large), keys, "left")
+    return found.where("_large").drop("_large").unionByName(rest)
+
+
 def linked_groups(
     buckets: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
     payloads: Callable[[DataFrame], DataFrame],
-    linked: Callable[[pd.Series, pd.Series], np.ndarray],
+    linked: Matcher,
+    sketches: Callable[[DataFrame], DataFrame] | None = None,
+    near: Matcher | None = None,
 ) -> DataFrame:
     """``(id, component)`` of items joined by links between items that share a bucket.
 
     ``buckets(key, id)`` holds candidates. ``confirm`` takes pairs ``(a, b)``
     and returns those that are links. ``payloads`` takes ids and returns
     ``(id, payload)``, from which ``linked`` tells the links between all items
-    of two short series at once.
+    of two short arrays at once. Where payloads are large, ``sketches`` gives
+    short ones instead, from which ``near`` tells what may be linked.
 
     Items are first compared with one member of each of their buckets, drawn
     anew for every bucket, which joins most of a large group in linear work.
     Then the items that are still apart from their bucket's main component are
     compared with all others of the bucket, in blocks of about ``BLOCK`` by
-    ``BLOCK`` items. A block is handed over by itself, and only small buckets
+    ``BLOCK`` items; with sketches, only items that these leave in question send
+    their payload. A block is handed over by itself, and only small buckets
     share a batch, so what is in memory at once doesn't grow with a bucket.
     Only links leave a block, at most one from an item to each component, so no
     group is listed pair by pair and none that could join two components is
@@ -99,12 +147,17 @@ def linked_groups(
         return found
     hashed = F.xxhash64("id")
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1))
-    own = open_.join(payloads(open_.select("id").distinct()), "id")
+    own = open_.join((sketches or payloads)(open_.select("id").distinct()), "id")
     columns = ["key", "small", "asking_part", "part", "asks", "id", "component", "payload"]
     asking = own.where("component <> main").withColumns({"asks": F.lit(True), "asking_part": F.pmod(hashed, "asking_parts"), "part": every("parts")})
     others = own.withColumns({"asks": F.lit(False), "part": F.pmod(hashed, "parts"), "asking_part": every("asking_parts")})
     batches = -(-open_.where("small").count() // BLOCK) or 1
     block = F.xxhash64("key", "asking_part", "part")
     blocks = asking.select(columns).union(others.select(columns)).withColumn("batch", F.when(F.col("small"), F.pmod(block, F.lit(batches))).otherwise(block))
+    blocks = blocks.drop("small")
+    if sketches:
+        schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in blocks.drop("payload").schema)
+        left = blocks.groupBy("batch").applyInPandas(_block_survivors(near), schema).distinct().checkpoint()
+        blocks = left.join(payloads(left.select("id").distinct()), "id")
     more = blocks.groupBy("batch").applyInPandas(_block_links(linked), "a bigint, b bigint")
     return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))

@@ -6,12 +6,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.llm.linking import linked_groups
+from domainlens.llm.linking import join_groups, linked_groups
 from domainlens.llm.shingles import Shingler, mix64
 from domainlens.operators.common import ensure_checkpoint_dir, fits_broadcast
 
@@ -80,9 +79,9 @@ def _shingle_sets(width: int):
 
 
 def _sets_linked(similarity_pct: int):
-    """Which sets of one series are similar to which of another, by counting their common shingles."""
+    """Which sets of one array are similar to which of another, by counting their common shingles."""
 
-    def run(one: pd.Series, other: pd.Series) -> np.ndarray:
+    def run(one: np.ndarray, other: np.ndarray) -> np.ndarray:
         sizes = np.array([len(s) for s in other])
         held = np.concatenate(list(other))
         order = np.argsort(held, kind="stable")
@@ -99,8 +98,8 @@ def _sets_linked(similarity_pct: int):
     return run
 
 
-def sketches_near(one: Column, other: Column, similarity: float) -> Column:
-    """Whether two odd sketches differ in no more bits than a pair at ``similarity`` can.
+def most_unlike_bits(similarity: float) -> int:
+    """How many bits the odd sketches of a pair at ``similarity`` can differ in.
 
     A pair at similarity J disagrees in a binomial number of samples around
     (1 - J) of them; each disagreement flips two bits, some of which cancel.
@@ -108,9 +107,27 @@ def sketches_near(one: Column, other: Column, similarity: float) -> Column:
     """
     samples = BANDS * ROWS
     unlike = samples * (1 - similarity) + 5 * math.sqrt(samples * similarity * (1 - similarity))
-    bits = SKETCH_BITS / 2 * (1 - math.exp(-4 * unlike / SKETCH_BITS)) + 10
+    return int(SKETCH_BITS / 2 * (1 - math.exp(-4 * unlike / SKETCH_BITS)) + 10)
+
+
+def sketches_near(one: Column, other: Column, similarity: float) -> Column:
+    """Whether a pair with these odd sketches may be similar."""
     words = [F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(SKETCH_BITS // 64)]
-    return sum(words[1:], words[0]) <= int(bits)
+    return sum(words[1:], words[0]) <= most_unlike_bits(similarity)
+
+
+def _sketches_matched(similarity: float):
+    """Which odd sketches of one array may belong to a set similar to which of another."""
+    most = most_unlike_bits(similarity)
+
+    def run(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        one, other = np.stack(one), np.stack(other)
+        unlike = np.zeros((len(one), len(other)), dtype=np.uint16)
+        for word in range(one.shape[1]):
+            unlike += np.bitwise_count((one[:, None, word] ^ other[None, :, word]).view(np.uint64))
+        return unlike <= most
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, similarity_pct: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,13 +143,15 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 80, width: int = 5, i
     Equal sets are grouped first, whatever their number. One document of each
     goes on to the banded MinHash buckets (see ``linked_groups``); pairs whose
     odd sketches are near are confirmed on their full sets, whole texts always.
+    Ids are whole numbers.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = docs.mapInArrow(_signatures(width), "id bigint, n_shingles bigint, tag_1 bigint, tag_2 bigint, bands array<bigint>, sketch array<bigint>").checkpoint()
     filled = signed.where("n_shingles > 0 and id is not null")
-    sets = filled.groupBy("tag_1", "tag_2").agg(F.min("id").alias("first"))
-    members = signed.drop("bands", "sketch").join(sets, ["tag_1", "tag_2"], "left").checkpoint()
+    sets = filled.groupBy("tag_1", "tag_2").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    alone = signed.where("n_shingles = 0 or id is null")
+    members = join_groups(filled, sets, ["tag_1", "tag_2"], "copies").unionByName(alone, allowMissingColumns=True).drop("bands", "sketch").checkpoint()
     firsts = members.where("id = first").select("id", "tag_1", "tag_2").distinct()
     chosen = filled.join(firsts, ["id", "tag_1", "tag_2"], "left_semi")
     buckets = chosen.select(F.explode("bands").alias("key"), "id")
@@ -149,9 +168,10 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 80, width: int = 5, i
         both = F.size(F.array_intersect("_a", "_b"))
         return near.join(left, "a").join(right, "b").where(100 * both >= similarity_pct * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
-    groups = linked_groups(buckets, confirm, shingles_of, _sets_linked(similarity_pct))
+    sketches_of = lambda ids: chosen.join(ids, "id", "left_semi").select("id", F.col("sketch").alias("payload"))
+    groups = linked_groups(buckets, confirm, shingles_of, _sets_linked(similarity_pct), sketches_of, _sketches_matched(similarity_pct / 100))
     groups = groups.withColumnRenamed("id", "first")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("id"))
+    component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.coalesce("component", "first")).otherwise(F.col("id"))
     return (
         members.join(groups, "first", "left")
         .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))

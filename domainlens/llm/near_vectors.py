@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.llm.linking import linked_groups
+from domainlens.llm.linking import join_groups, linked_groups
 from domainlens.llm.shingles import mix64
 from domainlens.operators.common import ensure_checkpoint_dir
 
@@ -100,7 +100,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     ``kept`` (whether it is that one). Rows with a null label, and vectors that
     are null, empty, zero or hold a null or non-finite component, link with
     nothing; only vectors of equal length are compared. Rows that repeat an id
-    count as separate vectors under one id.
+    count as one item that has the links of all of them. Ids are whole numbers.
 
     Equal vectors are merged first and counted by their number. Cells of the
     lattice give candidates, of which linked groups are built; the links inside
@@ -117,8 +117,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     rows = rows.withColumn("norm", norm).withColumn("unit", F.transform("raw", lambda x: x / F.col("norm")))
     rows = rows.withColumns({"tag_1": F.xxhash64("label", "unit"), "tag_2": F.xxhash64("unit", "label")}).drop("raw", "norm").checkpoint()
     usable = rows.where("unit is not null")
-    firsts = usable.groupBy("tag_1", "tag_2").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    members = rows.select("id", "tag_1", "tag_2", F.col("unit").isNotNull().alias("usable")).join(firsts, ["tag_1", "tag_2"], "left").checkpoint()
+    firsts = usable.groupBy("tag_1", "tag_2").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    alone = rows.where("unit is null").select("id", F.lit(False).alias("usable"))
+    members = join_groups(usable.select("id", "tag_1", "tag_2", F.lit(True).alias("usable")), firsts, ["tag_1", "tag_2"], "copies")
+    members = members.unionByName(alone, allowMissingColumns=True).checkpoint()
     chosen = usable.join(firsts, ["tag_1", "tag_2"]).where("id = first").dropDuplicates(["tag_1", "tag_2"]).select("id", "label", "unit", "copies").checkpoint()
     buckets = chosen.select("id", "label", "unit").mapInArrow(_cells, "id bigint, keys array<bigint>").select(F.explode("keys").alias("key"), "id").distinct()
 
@@ -128,9 +130,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
         both = pairs.join(left, "a").join(right, "b").where(F.size("_l") == F.size("_r")).select("a", "b", "_l", "_r")
         return both.mapInArrow(_cosines, "a bigint, b bigint, cosine double").where(F.col("cosine") >= cosine).select("a", "b")
 
-    def linked(one: pd.Series, other: pd.Series) -> np.ndarray:
-        sizes = one.map(len).to_numpy()[:, None] == other.map(len).to_numpy()[None]
-        return np.stack(one) @ np.stack(other).T >= cosine if sizes.all() else np.array([[len(x) == len(y) and x @ y >= cosine for y in other] for x in one])
+    def linked(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        if len({*map(len, one), *map(len, other)}) == 1:
+            return np.stack(one) @ np.stack(other).T >= cosine
+        return np.array([[len(x) == len(y) and x @ y >= cosine for y in other] for x in one])
 
     units = lambda ids: chosen.join(ids, "id", "left_semi").select("id", F.col("unit").alias("payload"))
     groups = linked_groups(buckets, confirm, units, linked).checkpoint()

@@ -75,6 +75,39 @@ def test_training_order_round_trip(docs, scratch):
     assert {i for r in manifest for i in r.doc_ids} == set(TEXTS)
 
 
+def test_training_order_places_every_sequence(docs, scratch):
+    """The tokens of all documents in row order, cut into sequences; the permutation says where each one lies."""
+    total = training_order.write_training_order(docs.coalesce(1), tokenizer_path(), scratch, length=64, per_shard=50, key=9).count()
+    read = list(training_order.read_slots(scratch, 0, total, 64, 50))
+    slots = training_order.permuted(np.arange(total), total, 9)
+    stream = np.concatenate([ids_of(r.text) for r in docs.collect()])
+    assert np.array_equal(np.concatenate([read[slot] for slot in slots])[: len(stream)], stream) and len(stream) > 64 * (total - 1)
+
+
+def test_flow_has_the_least_cost():
+    """Against all ways to serve two sources from their own and their common documents."""
+    chance, costs = random.Random(4), (0, 1, 3)
+    price = lambda taken, words: sum(max(0, min(taken - i * words, words)) * c for i, c in enumerate(costs))
+    for _ in range(60):
+        own_a, both, own_b = words = [chance.randint(1, 3) for _ in range(3)]
+        quota = {"a": chance.randint(0, 12), "b": chance.randint(0, 12)}
+        ways = []
+        for to_a in range(min(3 * both, quota["a"]) + 1):
+            for to_b in range(min(3 * both - to_a, quota["b"]) + 1):
+                taken = [min(3 * own_a, quota["a"] - to_a), to_a + to_b, min(3 * own_b, quota["b"] - to_b)]
+                ways.append((-sum(taken), sum(map(price, taken, words))))
+        flow = mixing.route({("a",): own_a, ("a", "b"): both, ("b",): own_b, ("c",): 5, (): 4}, quota | {"c": 2})
+        taken = [flow["a",], flow["a", "b"], flow["b",]]
+        assert (-sum(taken), sum(map(price, taken, words))) == pytest.approx(min(ways)) and (flow["c",], flow[()]) == (2, 0)
+
+
+def test_flow_through_many_separate_sources_is_quick():
+    patterns = {(f"s{i}",): 10 for i in range(20_000)}
+    begun = time.monotonic()
+    assert set(mixing.route(patterns, {f"s{i}": 15 for i in range(20_000)}).values()) == {15}
+    assert time.monotonic() - begun < 10
+
+
 def test_flow_uses_fresh_documents_before_repeats():
     taken = mixing.route({("a",): 10, ("a", "b"): 10, ("b",): 5}, {"a": 15, "b": 10})
     assert taken == {("a",): 10, ("a", "b"): 10, ("b",): 5}
@@ -114,6 +147,33 @@ def test_near_vectors_match_all_pairs(spark):
         assert found[i].component_id == min(seen)
 
 
+def test_longest_rule_wins(spark):
+    chance = random.Random(6)
+    hosts, paths = ["a.org", "org", "example.org", "x.example.org", "badexample.org", "b.com", "com"], ["/", "/es/", "/es/a", "/en/1", "/en/2", "/fr/", "/de/x", ""]
+    urls = [f"http://{chance.choice(hosts)}{chance.choice(paths)}" for _ in range(200)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    for r in url_filter.filter_urls(pages, URL_RULES).collect():
+        fits = [rule for rule in URL_RULES if f".{r.host}".endswith(f".{rule.host}") and r.path.startswith(rule.path)]
+        best = max(fits, key=lambda rule: len(rule.prefix), default=None)
+        assert r.rule == (best and best.prefix) and (best is None or r.verdict == best.verdict)
+
+
+def test_trees_judge_unseen_urls(spark):
+    """Made-up URLs: bad ones have long numbers and many parameters, some good ones have one of these."""
+    chance = random.Random(8)
+
+    def url(bad):
+        host = f"{chance.choice('abcdefgh')}{chance.choice('klmnop')}site.{chance.choice(['com', 'net', 'org'])}"
+        tail = "&".join(f"{k}={chance.randint(10**6, 10**9)}" for k in "pqrst") if bad else chance.choice(["", "id=7", "lang=en&page=2"])
+        return f"http://{host}/{'/'.join(chance.choice(['news', 'shop', 'about']) for _ in range(chance.randint(1, 4)))}?{tail}"
+
+    rows = [(i, url(i % 3 == 0), i % 3 == 0) for i in range(900)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, bad boolean")
+    model = url_filter.UrlClassifier.fit(table.where("page_id < 450"))
+    unseen = url_filter.with_host_and_path(table.where("page_id >= 450").withColumnRenamed("bad", "truth"))
+    assert model.judge(unseen).where("bad = truth").count() >= 0.97 * 450
+
+
 def test_url_rules(spark):
     urls = ["https://Blog.Example.ORG/es/1?q=/x", "http://example.org/en/12", "http://notexample.org/es/", "http://a.com/fr/", "ftp://x.com/de", "http://org/", "no scheme", None, "", "http://x.org"]
     pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate(urls)], "page_id bigint, url string, host int")
