@@ -11,7 +11,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from domainlens.operators.pricing import encode_list_columns
 
@@ -100,6 +101,43 @@ def upsert_partitioned(
         remove_own_folder(spark, staging)
 
 
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Hash bucket of a row by its ``keys``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def replace_in_buckets(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str], replaced: DataFrame, buckets: int = 256) -> None:
+    """Remove the stored rows whose ``keys`` are in ``replaced`` or ``incoming``, and add ``incoming``.
+
+    The table is partitioned by a hash ``bucket`` of the keys, and only buckets
+    with such keys are read and rewritten. A bucket that loses its last row is
+    overwritten with an empty file. Repeating a call gives the same table.
+    """
+    bucket = key_bucket(keys, buckets)
+    incoming = incoming.dropDuplicates(keys).withColumn("bucket", bucket)
+    existing = read_parquet_or_none(spark, path)
+    if existing is None:
+        incoming.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return
+    gone = replaced.select(*keys).union(incoming.select(*keys)).distinct().withColumn("bucket", bucket)
+    touched = [r.bucket for r in gone.select("bucket").distinct().collect()]
+    old = existing.where(F.col("bucket").isin(touched))
+    stored = {r.bucket for r in old.select("bucket").distinct().collect()}
+    kept = old.join(gone, [*keys, "bucket"], "left_anti")
+    staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    try:
+        kept.select(*existing.columns).unionByName(incoming).write.partitionBy("bucket").parquet(staging)
+        staged = read_parquet_or_none(spark, staging)
+        filled = set()
+        if staged is not None:
+            filled = {r.bucket for r in staged.select("bucket").distinct().collect()}
+            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        for emptied in stored - filled:
+            incoming.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/bucket={emptied}")
+    finally:
+        remove_own_folder(spark, staging)
+
+
 def append_new_keys(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str]) -> None:
     """Append rows whose key is not stored yet (an append-only table keyed by ``keys``)."""
     fresh = incoming.dropDuplicates(keys)

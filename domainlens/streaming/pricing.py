@@ -3,9 +3,9 @@
 Captures stream in from a landing folder. Each micro-batch keeps only
 captures of pricing endpoints, merges them into a state table of the latest
 capture per URL, re-chooses the endpoint of the domains it touched and
-replaces their pricing rows. The state holds page bodies, so it is
-partitioned by a hash bucket of the domain: a micro-batch reads and rewrites
-only the buckets of the domains it touched. Ids hash the capture's own ``fetched_at``, so a
+replaces their pricing rows. Both tables are partitioned by a hash bucket of
+the domain: a micro-batch reads and rewrites only the buckets of the domains it
+touched. Ids hash the capture's own ``fetched_at``, so a
 replayed batch or a restart from the checkpoint reproduces the same ids and
 rows instead of adding new ones.
 """
@@ -40,13 +40,13 @@ def endpoint_captures(captures: DataFrame) -> DataFrame:
     return captures.filter((F.col("url") == pricing) | (F.col("url") == plan))
 
 
-# Hash buckets of the capture state; a micro-batch rewrites only the buckets it touches.
+# Hash buckets of the capture state and of the pricing table; a micro-batch rewrites only the buckets it touches.
 STATE_BUCKETS = 256
 
 
 def state_bucket(domain: str = "domain") -> F.Column:
-    """Bucket of a domain in the capture state."""
-    return F.pmod(F.xxhash64(F.col(domain)), F.lit(STATE_BUCKETS)).cast("int")
+    """Bucket of a domain in either table."""
+    return sinks.key_bucket([domain], STATE_BUCKETS)
 
 
 def merge_pricing_batch(spark: SparkSession, batch: DataFrame, countries: DataFrame, state_path: str, table_path: str) -> None:
@@ -62,7 +62,7 @@ def merge_pricing_batch(spark: SparkSession, batch: DataFrame, countries: DataFr
     sinks.upsert_partitioned(spark, latest, state_path, ["url"], ["bucket"])
     stored = spark.read.parquet(state_path).join(touched, ["bucket", "domain"], "left_semi").select(*CAPTURE.fieldNames())
     records = P.pricing_records(P.pick_pricing_endpoint(stored), countries)
-    sinks.upsert_partitioned_flat(spark, records, table_path, ["domain"], replace_keys_of=touched.select("domain"))
+    sinks.replace_in_buckets(spark, records, table_path, ["domain"], touched, STATE_BUCKETS)
 
 
 def start_pricing_records(

@@ -151,7 +151,8 @@ def start_new_domains(
 
     Files can arrive in any order, so a line that landed earlier than those
     seen before corrects its domain's row. The feed is stored in hash buckets
-    of domains; a micro-batch rewrites only those with new or corrected rows.
+    of domains; a micro-batch reads only the buckets of its own domains and
+    rewrites only those with new or corrected rows.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -162,11 +163,12 @@ def start_new_domains(
         ).filter(F.col("drop_reason").isNull())
         first = lines.groupBy("domain").agg(F.min("landed_at").alias("first_landed_at"))
         out = first.select("domain", domain_id("domain").alias("domain_id"), "first_landed_at")
+        out = out.withColumn("bucket", sinks.key_bucket(["domain"], DOMAIN_BUCKETS))
         known = sinks.read_parquet_or_none(batch.sparkSession, registry_path)
         if known is not None:
-            seen = known.select("domain", F.col("first_landed_at").alias("_seen"))
+            touched = [r.bucket for r in out.select("bucket").distinct().collect()]
+            seen = known.where(F.col("bucket").isin(touched)).select("domain", F.col("first_landed_at").alias("_seen"))
             out = out.join(seen, "domain", "left").filter("_seen IS NULL OR first_landed_at < _seen").drop("_seen")
-        out = out.withColumn("bucket", F.pmod(F.xxhash64("domain"), F.lit(DOMAIN_BUCKETS)).cast("int"))
         sinks.upsert_partitioned(batch.sparkSession, out, registry_path, ["domain"], ["bucket"])
 
     stream = spark.readStream.schema(LANDED_LINE).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)

@@ -62,13 +62,13 @@ def test_pricing_batches_rewrite_touched_buckets_and_equal_batch(spark, sf001, s
     ]
     state, table = f"{scratch}/state", f"{scratch}/pricing"
     SP.merge_pricing_batch(spark, spark.createDataFrame(first, SP.CAPTURE), countries, state, table)
-    before = _files_by_bucket(state)
+    before, rows_before = _files_by_bucket(state), _files_by_bucket(table)
     SP.merge_pricing_batch(spark, spark.createDataFrame(second, SP.CAPTURE), countries, state, table)
-    after = _files_by_bucket(state)
+    after, rows_after = _files_by_bucket(state), _files_by_bucket(table)
     touched = {r.b for r in spark.createDataFrame([("site1.com",), ("site2.com",)], "domain string").select(SP.state_bucket().alias("b")).collect()}
     for bucket, names in before.items():
         if int(bucket.split("=")[1]) not in touched:
-            assert after[bucket] == names
+            assert after[bucket] == names and rows_after[bucket] == rows_before[bucket]
     assert any(after[f"bucket={b}"] != before[f"bucket={b}"] for b in touched)
 
     everything = spark.createDataFrame(first + second, SP.CAPTURE)
@@ -78,3 +78,15 @@ def test_pricing_batches_rewrite_touched_buckets_and_equal_batch(spark, sf001, s
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
     assert streamed.filter(F.col("domain") == "site2.com").count() == 0
     assert streamed.count() == 38
+
+
+def test_rows_in_buckets_are_replaced_and_removed(spark, scratch):
+    """Against a dictionary, with a batch that only removes, one that only adds, and one repeated."""
+    from domainlens.sources import sinks
+
+    schema, path, want = "k string, v int", f"{scratch}/table", {}
+    for new, gone in [({"a": 1, "b": 2, "c": 3}, []), ({}, ["a", "none"]), ({"b": 5, "d": 6}, ["c"]), ({"b": 5, "d": 6}, ["c"]), ({}, ["b", "d"]), ({"a": 7}, [])]:
+        rows = spark.createDataFrame(list(new.items()), schema)
+        sinks.replace_in_buckets(spark, rows, path, ["k"], spark.createDataFrame([(k,) for k in gone], "k string"), buckets=4)
+        want = {k: v for k, v in want.items() if k not in gone} | new
+        assert {r.k: r.v for r in spark.read.schema(schema).parquet(path).collect()} == want
