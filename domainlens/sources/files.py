@@ -17,11 +17,12 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from domainlens.functions.domains import leading_int, list_date, list_provider, trim_ws
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir
 
 # Majestic's header names and the column names used here, in file order.
 MAJESTIC_COLUMNS = {
@@ -49,19 +50,46 @@ def _strings(names: list[str]) -> str:
     return ", ".join(f"`{n}` STRING" for n in names)
 
 
-def read_landed_lines(spark: SparkSession, path: str, glob: str | None = None, encoding: str = "UTF-8", recursive: bool = False) -> DataFrame:
+def read_landed_lines(
+    spark: SparkSession, path: str, glob: str | None = None, encoding: str = "UTF-8", recursive: bool = False, whole_path: bool = False
+) -> DataFrame:
     """Every line of every file: file_name, line_no (1-based), line (without CR), landed_at.
 
-    Files are decoded with ``encoding`` in the JVM; the arrival time is the
-    file's modification time. A final empty line after the last newline is
-    not a line.
+    A large file is read in splits by several tasks. Each task numbers the lines
+    of its splits, and the lines of a file's earlier splits are added to that. The
+    numbered lines are checkpointed, so a repeated task can't number them anew.
+    The arrival time is the file's modification time. A final empty line after
+    the last newline is not a line. Bytes that are no valid UTF-8 are replaced.
+    ``file_name`` is the last part of the path, or all of it with ``whole_path``.
+
+    Encodings whose line ends take several bytes (UTF-16, UTF-32) can't be split:
+    their files are read whole, one row each.
     """
-    reader = spark.read.format("binaryFile")
+    split = not encoding.upper().startswith(("UTF-16", "UTF-32"))
+    reader = spark.read.format("text").option("lineSep", "\n") if split else spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return lines_of_files(reader.load(path), encoding)
+    if not split:
+        return lines_of_files(reader.load(path), encoding, whole_path)
+    ensure_checkpoint_dir(spark)
+    utf8 = encoding.upper() in ("UTF-8", "UTF8")
+    text = F.make_valid_utf8("value") if utf8 else F.decode(F.col("value").cast("binary"), encoding)
+    read = reader.load(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        # Spark gives names as in a URI; a plus sign stands for itself there.
+        F.url_decode(F.replace("_metadata.file_path" if whole_path else "_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.regexp_replace(text, "\r$", "").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("at"),
+    ).checkpoint()
+    splits = read.groupBy("file", "start").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = read.join(broadcast_if_small(splits), ["file", "start"])
+    return numbered.select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "line", "landed_at")
 
 
 def lines_of_files(binary_files: DataFrame, encoding: str = "UTF-8", whole_path: bool = False) -> DataFrame:
@@ -149,8 +177,7 @@ def read_domain_corpus(spark: SparkSession, root: str, encoding: str = "UTF-8",
     different folders are told apart by their whole path, which ``file_name``
     holds here.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-    lines = lines_of_files(reader.load(root), encoding, whole_path=True)
+    lines = read_landed_lines(spark, root, glob, encoding, recursive=True, whole_path=True)
     # The widest header tells how many fields a line can need.
     widest = lines.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
     names = [f"c{i}" for i in range(widest)]
@@ -205,10 +232,11 @@ def read_category_lists(spark: SparkSession, path: str) -> DataFrame:
 def read_source_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Site self-descriptions from a quoted, multi-line CSV with a header, invalid UTF-8 replaced.
 
-    Columns: line_no (record order within its file), domain, index_date,
-    about_raw, own_words. A multi-line CSV file is read by one task in file
-    order, so the record order is the file order.
+    Columns: line_no (order over all files: by file name, then by record),
+    domain, index_date, about_raw, own_words. A multi-line CSV file is read by
+    one task in file order, so the record order is the file order.
     """
+    ensure_checkpoint_dir(spark)
     schema = "domain STRING, index_date STRING, about_raw STRING, own_words STRING"
     df = (
         spark.read.schema(schema)
@@ -216,11 +244,16 @@ def read_source_profiles(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .csv(path)
-        .withColumn("_file", F.col("_metadata.file_name"))
-        .withColumn("_order", F.monotonically_increasing_id())
+        .withColumn("_file", F.col("_metadata.file_path"))
+        .withColumn("_at", F.monotonically_increasing_id())
+        .checkpoint()
     )
+    # One row per file: its records follow those of the files before it.
+    files = df.groupBy("_file").agg(F.min("_at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("_file", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
     cleaned = [F.make_valid_utf8(F.col(c)).alias(c) for c in ("domain", "index_date", "about_raw", "own_words")]
-    return df.select(F.col("_order").alias("line_no"), *cleaned)
+    return df.join(broadcast_if_small(files), "_file").select((F.col("_at") + F.col("shift")).alias("line_no"), *cleaned)
 
 
 # --- zipped lists --------------------------------------------------------------------
@@ -247,7 +280,7 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
                             for rec in csv.reader(text):
                                 rows.append((name, len(rows) + 1, rec[0] if rec else None, rec[1] if len(rec) > 1 else None, None))
-            except (zipfile.BadZipFile, zlib.error, EOFError, csv.Error) as error:
+            except (zipfile.BadZipFile, zlib.error, EOFError, csv.Error, RuntimeError) as error:
                 rows.append((name, None, None, None, str(error) or type(error).__name__))
             yield pd.DataFrame(rows, columns=ZIP_LINE.fieldNames()).astype({"line_no": "Int64"})
 
@@ -257,8 +290,8 @@ def read_zipped_lists(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_name`` is the archive's, which carries the provider and date; lines
     are numbered through all its members. Each archive is unzipped by one task.
-    A damaged one gives the lines read before the damage and one row with the
-    ``error`` and no line number.
+    A damaged or encrypted one gives the lines read before the damage and one row
+    with the ``error`` and no line number.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
     return files.mapInPandas(_unzip, ZIP_LINE)

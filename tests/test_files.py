@@ -105,3 +105,40 @@ def test_zipped_lists(spark, scratch):
     got = sorted(map(tuple, files.read_zipped_lists(spark, f"{scratch}/zips").collect()))
     name = "tranco-2025-02-16.zip"
     assert got == [("broken.zip", None, None, None, "File is not a zip file"), (name, 1, "1", "a.com", None), (name, 2, "2", "b.com", None)]
+
+
+def test_lines_keep_their_numbers_across_splits(spark, scratch):
+    """Made-up files, one of them cut into many splits; the numbers are those of a plain reader."""
+    texts = {
+        "a+b long%20 list.csv": "".join(f"{i},site{i * i}.com\r\n" for i in range(4000)),
+        "b.csv": "1,a.com\n\n3,c.com",
+        "empty.csv": "",
+    }
+    for name, text in texts.items():
+        _write(f"{scratch}/lines", name, text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = files.read_landed_lines(spark, f"{scratch}/lines")
+        got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+        tasks = lines.where("file_name like 'a+b%'").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(name, n, line) for name, text in texts.items() for n, line in enumerate(text.splitlines(), 1)]
+    assert got == sorted(want) and tasks > 5
+
+
+def test_utf16_files_and_bad_bytes(spark, scratch):
+    _write(f"{scratch}/wide", "a.csv", "1,caf\u00e9.fr\n2,b.com\n", encoding="utf-16")
+    assert [r.line for r in files.read_landed_lines(spark, f"{scratch}/wide", encoding="UTF-16").orderBy("line_no").collect()] == ["1,caf\u00e9.fr", "2,b.com"]
+    os.makedirs(f"{scratch}/bad")
+    with open(f"{scratch}/bad/a.csv", "wb") as out:
+        out.write(b"1,caf\xe9.fr\n")
+    assert files.read_landed_lines(spark, f"{scratch}/bad").first().line == "1,caf\ufffd.fr"
+
+
+def test_profiles_are_in_order_of_files(spark, scratch):
+    for name, day in (("b.csv", "2020"), ("a.csv", "2019"), ("c.csv", "2021")):
+        _write(f"{scratch}/profiles", name, f'domain,index_date,about,own\nx.com,{day},"two\nlines",w\ny.com,{day},,\n')
+    rows = files.read_source_profiles(spark, f"{scratch}/profiles").orderBy("line_no").collect()
+    assert [(r.line_no, r.domain, r.index_date) for r in rows] == [(i + 1, d, y) for i, (y, d) in enumerate((y, d) for y in ("2019", "2020", "2021") for d in ("x.com", "y.com"))]
