@@ -12,7 +12,6 @@ stand for their script, since a sample cannot show them all.
 
 from __future__ import annotations
 
-import functools
 import unicodedata
 from dataclasses import dataclass
 from pathlib import Path
@@ -30,9 +29,14 @@ SPACE = ord(" ")
 UNSEEN = 0.1
 
 
-@functools.cache
+# The table of ``_folding`` once made. A plain dictionary travels to workers, a caching decorator doesn't.
+_MADE: dict[str, np.ndarray] = {}
+
+
 def _folding() -> np.ndarray:
     """What each character counts as: its lower case, its script's first character, or a space if it is no letter."""
+    if "table" in _MADE:
+        return _MADE["table"]
     table = np.full(0x10000, SPACE, dtype=np.int64)
     for code in range(0x10000):
         if unicodedata.category(chr(code))[0] in "LM":
@@ -40,6 +44,7 @@ def _folding() -> np.ndarray:
             table[code] = ord(low) if len(low) == 1 else code
     for first, last in LARGE_ALPHABETS:
         table[ord(first) : ord(last) + 1] = ord(first)
+    _MADE["table"] = table
     return table
 
 

@@ -80,3 +80,18 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == want == datetime.date(2025, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_language_model_works_where_the_package_is_missing():
+    """Executors have no copy of the package: whatever the scores need must travel with them."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from domainlens.functions.language import language_model
+
+    code = "import pickle, sys; m = pickle.load(sys.stdin.buffer); print(m.languages[m.scores('the house and the garden').argmax()])"
+    sent = cloudpickle.dumps(language_model(("de", "en", "fr")))
+    done = subprocess.run([sys.executable, "-P", "-c", code], input=sent, capture_output=True, cwd="/", env={}, timeout=60)
+    assert done.stdout.strip() == b"en", done.stderr
