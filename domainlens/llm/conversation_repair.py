@@ -15,9 +15,8 @@ the costs, block by block.
 
 from __future__ import annotations
 
-import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +52,26 @@ def _choices(symbol: str, state: int) -> Iterator[tuple[str, int, int]]:
     yield "R", RETYPE + extra, FOLLOWING[NEXT_ROLE[state][0]][state]
 
 
-@functools.lru_cache(maxsize=4096)
+def remembered(most: int):
+    """Keep up to ``most`` results of a function, then start anew. Unlike the standard caches it travels to workers."""
+
+    def wrap(work: Callable) -> Callable:
+        known: dict[tuple, object] = {}
+
+        def ask(*args):
+            if args not in known:
+                result = work(*args)
+                if len(known) >= most:
+                    known.clear()
+                known[args] = result
+            return known[args]
+
+        return ask
+
+    return wrap
+
+
+@remembered(4096)
 def _power(symbol: str, power: int) -> tuple[tuple[float, ...], ...]:
     """Cheapest cost from state to state over ``2 ** power`` equal turns, insertions before them included."""
     if power:
@@ -70,7 +88,7 @@ def _power(symbol: str, power: int) -> tuple[tuple[float, ...], ...]:
     return tuple(rows)
 
 
-@functools.lru_cache(maxsize=65536)
+@remembered(65536)
 def _before(symbol: str, power: int, after: Costs) -> tuple[Costs, int]:
     """Costs to the end from before ``2 ** power`` turns: relative to the least one, and that one."""
     costs = [min(step + rest for step, rest in zip(row, after)) for row in _power(symbol, power)]
@@ -78,7 +96,7 @@ def _before(symbol: str, power: int, after: Costs) -> tuple[Costs, int]:
     return tuple(int(c - least) for c in costs), int(least)
 
 
-@functools.lru_cache(maxsize=65536)
+@remembered(65536)
 def _unroll(symbol: str, power: int, state: int, after: Costs) -> tuple[str, int]:
     """The cheapest edits of ``2 ** power`` equal turns, of equal ones the first by alphabet, and the state they lead to."""
     if power:

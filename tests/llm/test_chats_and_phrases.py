@@ -133,3 +133,17 @@ def test_collocations_match_plain_counts(spark, monkeypatch):
         got = sorted(map(tuple, collocations.collocations(table, least, percent, top).collect()))
         assert got == all_collocations(rows, least, percent, top) and len(got) > 40
     assert collocations.collocations(table.limit(0)).count() == 0
+
+
+def test_repair_works_where_the_package_is_missing():
+    """Executors have no copy of the package."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from domainlens.llm.conversation_repair import cheapest_edits
+
+    code = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('uuauaa'))"
+    done = subprocess.run([sys.executable, "-P", "-c", code], input=cloudpickle.dumps(cheapest_edits), capture_output=True, cwd="/", env={}, timeout=60)
+    assert done.stdout.decode().strip() == str(cheapest_edits("uuauaa")), done.stderr
