@@ -4,7 +4,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from domainlens.functions.html import parse_page
+from domainlens.functions.html import parse_page, parse_pages
 from domainlens.functions.language import detect_language
 from domainlens.operators import pricing as P
 from domainlens.plans import pricing as plans
@@ -78,6 +78,13 @@ def test_plan_block_tokens(spark):
     assert df.select(P.plan_blocks(F.col("b"), F.col("c"))).first()[0] == ["Pro pricing € 9 month"]
 
 
+def test_pages_reach_python_in_small_batches(spark):
+    pages = spark.range(0, 2000, 1, 1).select("id", F.concat(F.lit("<html><body>"), F.repeat(F.lit("word "), 2000), F.lit("</body>")).alias("body"))
+    assert parse_pages(pages, fields=["text"]).where("length(text) = 9999").count() == 2000
+    sizes = pages.mapInPandas(lambda batches: (b[["id"]].assign(size=b["body"].str.len().sum())[:1] for b in batches), "id bigint, size bigint")
+    assert sizes.agg(F.max("size"), F.sum("size")).first()[0] < 5_000_000
+
+
 def test_language_detection_held_out_labels(spark, sf001):
     pages = plans.page_language(spark, sf001)
     labels = (
