@@ -67,6 +67,16 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def in_partitions_of(existing: DataFrame, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Stored rows of the partitions that ``rows`` has rows for.
+
+    There are no more partitions than folders, so their names are broadcast and
+    the stored rows stay where they are read; dealt out by partition, all rows of
+    a large one would meet in one task.
+    """
+    return existing.join(F.broadcast(rows.select(*partition_by).distinct()), partition_by, "left_semi")
+
+
 def upsert_partitioned(
     spark: SparkSession,
     incoming: DataFrame,
@@ -80,8 +90,7 @@ def upsert_partitioned(
     if existing is None:
         incoming.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    touched = incoming.select(*partition_by).distinct()
-    old = existing.join(touched, partition_by, "left_semi")
+    old = in_partitions_of(existing, incoming, partition_by)
     kept = old.join(incoming.select(*keys), keys, "left_anti")
     merged = kept.select(*existing.columns).unionByName(incoming.select(*existing.columns))
     staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"

@@ -93,8 +93,7 @@ def merge_history(spark: SparkSession, rows: DataFrame, history_path: str) -> No
     keys = ["provider", "data_date", "domain"]
     existing = sinks.read_parquet_or_none(spark, history_path)
     if existing is not None:
-        touched = rows.select("provider", "data_date").distinct()
-        old = existing.join(touched, ["provider", "data_date"], "left_semi").join(rows.select(*keys), keys, "left_semi")
+        old = sinks.in_partitions_of(existing, rows, ["provider", "data_date"]).join(rows.select(*keys), keys, "left_semi")
         both = old.select(*rows.columns).unionByName(rows)
         order = F.struct(*[F.col(f"_{c}") for c in ORDER_COLUMNS])
         best = both.groupBy(*keys).agg(F.max(F.struct(order.alias("o"), *[F.col(c) for c in rows.columns if c not in keys])).alias("b"))

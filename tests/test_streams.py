@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from domainlens.operators import ranks as R
-from domainlens.sources import files
+from domainlens.sources import files, sinks
 from domainlens.streaming import ranks as SR
 
 # made-up daily lists: a late file, a repeated line and a dirty rank
@@ -90,3 +90,17 @@ def test_rows_in_buckets_are_replaced_and_removed(spark, scratch):
         sinks.replace_in_buckets(spark, rows, path, ["k"], spark.createDataFrame([(k,) for k in gone], "k string"), buckets=4)
         want = {k: v for k, v in want.items() if k not in gone} | new
         assert {r.k: r.v for r in spark.read.schema(schema).parquet(path).collect()} == want
+
+
+def test_stored_rows_are_not_dealt_out_by_partition(spark):
+    stored = spark.range(1000).selectExpr("id", "if(id < 900, 'large', 'small') kind", "id % 2 day")
+    rows = spark.createDataFrame([("large", 1), ("large", 1), ("new", 0)], "kind string, day bigint")
+    touched = sinks.in_partitions_of(stored, rows, ["kind", "day"])
+    assert sorted(r.id for r in touched.collect()) == list(range(1, 900, 2))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = touched.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
