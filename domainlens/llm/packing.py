@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from domainlens.llm.token_ids import PieceTokenizer
 from domainlens.operators.common import ensure_checkpoint_dir
+from domainlens.session import small_python_batches
 
 # Pieces packed together by one task.
 GROUP = 10_000
@@ -41,6 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: st
                 columns = list(zip(*out)) if out else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.int64()] * 3))], names=["id", "piece", "start", "length", "ids_crc32"])
 
+    small_python_batches(docs.sparkSession)
     fed = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     return fed.mapInArrow(run, "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint").withColumnRenamed("id", id_col)
 

@@ -258,3 +258,11 @@ def test_pipeline_mixes_by_row_and_takes_any_further_column(spark, sf001):
     for _, stage in corpus_pipeline.STAGES[:3]:
         after = stage(spark, docs, sf001)
         assert after.columns == docs.columns and after.where("_text = 'x' and row = 'x'").count() > 0
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    packing.token_pieces(docs, tokenizer_path(), 2048)
+    sizes = docs.mapInPandas(lambda batches: (b[["doc_id"]].assign(size=b["text"].str.len().sum())[:1] for b in batches), "doc_id bigint, size bigint")
+    assert sizes.agg(F.max("size")).first()[0] < 5_000_000
