@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -18,12 +19,12 @@ _MARK = "\x00"
 class PieceTokenizer:
     """Ids of texts under a tokenizer that drops white space and never joins text across it.
 
-    Texts are cut at spaces and line ends. The ids of each piece are looked up,
-    and pieces not seen before are encoded many at a time, with a marker between
-    them. Words in Latin letters go straight to the tokenizer's merge model, lower-cased,
-    which skips normalising and splitting them; this is used only where it
-    gives the same ids. The result equals encoding the whole text at once. Ids
-    are returned as little-endian bytes of ``dtype``.
+    Texts are cut at spaces and line ends. The ids of each piece are looked up.
+    Words in Latin letters not seen before go straight to the tokenizer's merge
+    model, lower-cased, which skips normalising and splitting them; this is used
+    only where it gives the same ids. Other new pieces are encoded many at a
+    time, with a marker between them. The result equals encoding the whole text
+    at once. Ids are returned as little-endian bytes of ``dtype``.
     """
 
     def __init__(self, path: str, dtype: str = "<u4"):
@@ -31,48 +32,49 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.dtype = dtype
-        self.known: dict[str, bytes] = {"": b""}
         self.mark = self._encode(_MARK)
         if len(self.mark) != 1 or len(self._encode("a b")) != len(self._encode("a\nb")):
             raise ValueError(f"{path} does not drop white space")
-        self.ends = {end: self._encode(end).tobytes() if end else b"" for end in ("", ",", ".")}
-        self.cores: dict[str, bytes] = {}
+        self._forget()
         self.pack = {n: struct.Struct(f"<{n}{'H' if dtype == '<u2' else 'I'}").pack for n in range(1, 64)}
         # Byte-level models write each byte as a letter: printable ones as themselves, others from U+0100 on, in order.
         shifted = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
         self.bytes = {b: 256 + i for i, b in enumerate(shifted)}
-        samples = ("a", "Sample", "sample,", "INTERNATIONALISATION.", "\u00c9t\u00e9", "stra\u00dfe,", "\u0160koda")
-        self.direct = all(self._plain(s) == self._encode(s).tobytes() for s in samples)
+        samples = ("a", "Sample", "sample,", "INTERNATIONALISATION.", "sample.)", "a***", "\u00c9t\u00e9", "stra\u00dfe,", "\u0160koda")
+        if any(self._plain(s) != self._encode(s).tobytes() for s in samples):
+            self._plain = lambda piece: None
+
+    def _forget(self) -> None:
+        """Start with an empty memory."""
+        self.known: dict[str, bytes] = {"": b""}
+        self.cores: dict[str, bytes] = {}
+        self.ends: dict[str, bytes] = {}
 
     def _plain(self, piece: str) -> bytes | None:
-        """Ids of a word in Latin letters with at most one comma or full stop after it; None for other pieces."""
-        end = piece[-1] if piece[-1] in ",." else ""
-        core = piece[:-1].lower() if end else piece.lower()
+        """Ids of a word in Latin letters with any ASCII punctuation after it; None for other pieces."""
+        word = piece.rstrip(punctuation)
+        end, core = piece[len(word) :], word.lower()
         if (ids := self.cores.get(core)) is None:
             if not core.isalpha() or len(core) > 30:
                 return None
-            word = core
             if not core.isascii():
                 if max(core) >= "\u0250" or "\u0130" in piece or not is_normalized("NFC", piece):
                     return None
                 word = core.encode().decode("latin-1").translate(self.bytes)
-            found = [t.id for t in self.tokenizer.model.tokenize(word)]
+            else:
+                word = core
+            found = [t.id for t in self.merge(word)]
             ids = self.cores[core] = self.pack[len(found)](*found)
-        return ids + self.ends[end]
+        if end and end not in self.ends:
+            self.ends[end] = self._encode(end).tobytes()
+        return ids + self.ends[end] if end else ids
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
 
     def _learn(self, pieces: list[str]) -> None:
-        if self.direct:
-            plain, other = self._plain, []
-            for piece in pieces:
-                if (ids := plain(piece)) is None:
-                    other.append(piece)
-                else:
-                    self.known[piece] = ids
-            pieces = other
         plain = [p for p in pieces if _MARK not in p]
         for at in range(0, len(plain), BATCH):
             some = plain[at : at + BATCH]
@@ -88,10 +90,23 @@ class PieceTokenizer:
         self.known.update((p, self._encode(p).tobytes()) for p in pieces if _MARK in p)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > MEMORY:
-            self.known, self.cores = {"": b""}, {}
-        missing = set().union(*cut).difference(self.known)
-        self._learn(list(missing))
-        look = self.known.__getitem__
-        return [b"".join(map(look, pieces)) for pieces in cut]
+            self._forget()
+        known, plain, out = self.known, self._plain, []
+        waiting: list[tuple[int, list[str]]] = []
+        for text in texts:
+            pieces = (text or "").replace("\n", " ").split(" ")
+            ids = list(map(known.get, pieces))
+            if None in ids:
+                for place in [i for i, x in enumerate(ids) if x is None]:
+                    ids[place] = new = plain(pieces[place])
+                    if new is not None:
+                        known[pieces[place]] = new
+                if None in ids:
+                    waiting.append((len(out), pieces))
+                    ids = []
+            out.append(b"".join(ids))
+        self._learn(list({piece for _, pieces in waiting for piece in pieces if piece not in known}))
+        for at, pieces in waiting:
+            out[at] = b"".join(map(known.__getitem__, pieces))
+        return out

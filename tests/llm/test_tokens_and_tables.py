@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from domainlens.llm import mixing, near_vectors, packing, render, training_order, url_filter
 from domainlens.llm.queries import URL_RULES, rising_weights, tokenizer_path
+from domainlens.llm.token_ids import PieceTokenizer
 
 TEXTS = {1: None, 2: "", 3: "A plain text, it's SHORT.", 4: "Été à l'école   42 café \x00 !", 5: "word and more " * 3000, 6: "<|endoftext|> x"}
 
@@ -39,6 +40,15 @@ def test_packed_pieces_hold_all_tokens(docs):
         assert at <= 2048
 
 
+def test_words_before_punctuation_skip_the_whole_tokenizer():
+    tokenize, asked = PieceTokenizer(tokenizer_path()), []
+    learn = tokenize._learn
+    tokenize._learn = lambda pieces: (asked.extend(pieces), learn(pieces))
+    texts = ["Plain words*** and more!?\nÉté&&&, dogs' (tail).)", "it's 42. <|endoftext|> Word word, WORD.", None, "no<|endoftext|>w e\u0301t\u0130. ok..."]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenize(texts)] == [ids_of(t)[:-1] for t in texts]
+    assert sorted(asked) == sorted(["(tail).)", "it's", "42.", "<|endoftext|>", "no<|endoftext|>w", "e\u0301t\u0130."])
+
+
 def test_packing_beats_best_fit_by_exchanges():
     # Best fit in falling size leaves 5+4, 3+3+3 and 2; only exchanging 4 and 3 makes room for the 2.
     assert len(packing.pack([5, 4, 3, 3, 3, 2], 10)) == 2
