@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domainlens.operators.common import ensure_checkpoint_dir
+from domainlens.operators.common import broadcast_if_small, ensure_checkpoint_dir
 
 # Items on either side of one block of comparisons.
 BLOCK = 512
@@ -17,6 +17,8 @@ BLOCK = 512
 SHARED = 64
 # Groups of at least this part of all rows are joined by broadcast; there can't be more of them than this.
 LARGE_GROUPS = 1000
+# Up to so many links, the ends of links meet by broadcast (at most about 10 MB), which saves most shuffles of a pass.
+FEW_LINKS = 100_000
 
 # Tells which items of one short array match which of another, as a matrix.
 Matcher = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -32,18 +34,22 @@ def components(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    count = links.count()
     while True:
-        both = links.union(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        few = count <= FEW_LINKS
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).withColumnRenamed("a", "b")
+        large = links.join(broadcast_if_small(lowest, small=few), "b").select("a", F.col("low").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(
+        small = large.join(broadcast_if_small(lowest, small=few), "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
         )
         links = small.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
-        ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
-        ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
-        if ends.where("up > 1 or up = 1 and down = 1").isEmpty():
+        ends = links.select(F.inline(F.array(*[F.struct(F.col(end).alias("id"), F.lit(up).alias("up"), F.lit(1 - up).alias("down")) for end, up in (("a", 1), ("b", 0))])))
+        ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        # Every link goes up from one end, so these add up to the number of links.
+        unsettled, count = ends.agg(F.count_if(F.expr("up > 1 or up = 1 and down = 1")), F.coalesce(F.sum("up"), F.lit(0))).first()
+        if not unsettled:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
 
 

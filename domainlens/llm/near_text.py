@@ -153,7 +153,8 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 80, width: int = 5, i
     alone = signed.where("n_shingles = 0 or id is null")
     members = join_groups(filled, sets, ["tag_1", "tag_2"], "copies").unionByName(alone, allowMissingColumns=True).drop("bands", "sketch").checkpoint()
     firsts = members.where("id = first").select("id", "tag_1", "tag_2").distinct()
-    chosen = filled.join(firsts, ["id", "tag_1", "tag_2"], "left_semi")
+    # Read by every step below, so it is made once.
+    chosen = filled.join(firsts, ["id", "tag_1", "tag_2"], "left_semi").select("id", "bands", "sketch").checkpoint()
     buckets = chosen.select(F.explode("bands").alias("key"), "id")
 
     def shingles_of(ids: DataFrame) -> DataFrame:
